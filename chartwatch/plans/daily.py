@@ -109,12 +109,32 @@ def backfill_popularity(pages: DataFrame, watched_df: DataFrame, fetches: DataFr
             .select("artist_id", "artist_name", "date", "popularity"))
 
 
-def write_backfill(rows: DataFrame, store_path: str, id_order: list, start: int, columns: list) -> None:
-    """Append rebuilt rows of many runs at once, ids above ``start``, one new generation per run."""
+def write_runs(rows: DataFrame, store_path: str, runs: list, id_order: list, start: int,
+               columns: list) -> int:
+    """Write the rows of several runs as one new generation of each, ids above ``start``.
+
+    ``runs`` lists every run being written (a few timestamps); a run without
+    rows still gets an empty generation, so it replaces any older rows.
+    Returns the generation.
+    """
+    spark = rows.sparkSession
     gen = store.write_generation()
     with_ids = store.assign_row_ids(rows, id_order, start, "id").select(*columns)
     (with_ids.withColumn("run_id", store.run_id("date")).withColumn("gen", F.lit(gen))
      .repartition("run_id").write.mode("append").partitionBy("run_id", "gen").parquet(store_path))
+    written = store.generations(spark, store_path)
+    stamps = spark.createDataFrame([(r,) for r in runs], "run_ts timestamp").select(
+        "run_ts", store.run_id("run_ts").alias("rid")).collect()
+    schema = rows.sparkSession.createDataFrame([], with_ids.schema)
+    for run_ts, rid in stamps:
+        if written.get(rid) != gen:
+            store.write_run(schema, store_path, run_ts)
+    return gen
+
+
+def run_list(runs: DataFrame) -> list:
+    """The distinct run timestamps of a small run frame, in time order."""
+    return sorted(r[0] for r in runs.select("run_ts").distinct().collect())
 
 
 # Jobs over a folder of tables.
@@ -173,8 +193,8 @@ def membership_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = backfill_membership(table(spark, base_dir, "landed_pages"), watched(spark, base_dir),
                                history, runs)
     path = _stores(spark, base_dir, popularity=False)["membership"]
-    write_backfill(rows, path, ["date"] + ID_ORDER_MEMBERSHIP, store.max_id(history),
-                   schemas.MEMBERSHIP_COLUMNS)
+    write_runs(rows, path, run_list(runs), ["date"] + ID_ORDER_MEMBERSHIP, store.max_id(history),
+               schemas.MEMBERSHIP_COLUMNS)
     written = store.read_store(spark, path, schemas.MEMBERSHIP).join(
         F.broadcast(runs), F.col("date") == F.col("run_ts"), "left_semi")
     return written.select("playlist_id", "playlist_name", "artist_id", "artist_name", "date", "status")
@@ -187,8 +207,8 @@ def popularity_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = backfill_popularity(table(spark, base_dir, "landed_pages"), watched(spark, base_dir),
                                table(spark, base_dir, "artist_fetches"), runs)
     path = _stores(spark, base_dir, membership=False)["popularity"]
-    write_backfill(rows, path, ["date"] + ID_ORDER_POPULARITY, store.max_id(history),
-                   schemas.POPULARITY_COLUMNS)
+    write_runs(rows, path, run_list(runs), ["date"] + ID_ORDER_POPULARITY, store.max_id(history),
+               schemas.POPULARITY_COLUMNS)
     written = store.read_store(spark, path, schemas.POPULARITY).join(
         F.broadcast(runs), F.col("date") == F.col("run_ts"), "left_semi")
     return written.select("artist_id", "artist_name", "date", "popularity")
