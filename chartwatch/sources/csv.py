@@ -31,9 +31,18 @@ def write_csv_table(df: DataFrame, path: str) -> None:
     df.write.options(**_COMMON).mode("errorifexists").csv(path)
 
 
+# Readers map an unquoted empty field to this marker, and the marker to null, so
+# that a quoted empty field stays an empty text.
+_NULL_MARK = "\u0000"
+
+
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Read delimited text with a header, every column as text, quoted newlines allowed."""
+    """Read delimited text with a header, every column as text, quoted newlines allowed.
+
+    An empty unquoted field is null; a quoted empty field is an empty text.
+    """
     return (spark.read.options(**_COMMON).option("multiLine", "true").option("inferSchema", "false")
+            .option("nullValue", _NULL_MARK).option("emptyValue", "")
             .option("mode", "FAILFAST").csv(path))
 
 

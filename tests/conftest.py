@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 import os
 import tempfile
 
@@ -85,11 +86,14 @@ def duck_rows(con, sql: str) -> list:
     return bag(con.execute(sql).fetchall())
 
 
-def assert_same_bag(df, con, sql: str):
-    got = spark_rows(df)
-    want = duck_rows(con, sql)
+def assert_bags_equal(got: list, want: list):
     if got != want:
-        extra = [r for r in got if r not in want][:5]
-        missing = [r for r in want if r not in got][:5]
+        g, w = Counter(got), Counter(want)
+        extra = list((g - w).elements())[:5]
+        missing = list((w - g).elements())[:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
                              f"unexpected {extra}; missing {missing}")
+
+
+def assert_same_bag(df, con, sql: str):
+    assert_bags_equal(spark_rows(df), duck_rows(con, sql))
