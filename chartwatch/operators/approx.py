@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwatch.operators.fetches import current_readings
+from chartwatch.sources.store import materialize
 
 
 def approx_distinct_artists_daily(fetches: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -35,7 +36,7 @@ def top_credited_artists(credit_rows: DataFrame, share: float = 0.01) -> DataFra
     only ids at or above the share are kept. The counts are exact, so they
     meet any error bound an estimate would.
     """
-    counts = credit_rows.groupBy("artist_id").agg(F.count(F.lit(1)).alias("credits_est")).persist()
+    counts = materialize(credit_rows.groupBy("artist_id").agg(F.count(F.lit(1)).alias("credits_est")))
     total = counts.agg(F.sum("credits_est")).first()[0] or 0
     result = counts.where(F.col("artist_id").isNotNull() & (F.col("credits_est") >= F.lit(share * total)))
     return result.select("artist_id", "credits_est")

@@ -22,20 +22,26 @@ from chartwatch.plans.common import (
     CREDITS_SQL, ITEMS_SQL, PAGES_SQL, READINGS_SQL, WATCHED_SQL,
     earliest_landed_run, earliest_manifest_run, table, watched,
 )
-from chartwatch.plans.membership import run_diff
+from chartwatch.plans.membership import diff_sql, run_diff
 from chartwatch.sources import store
 
 ID_ORDER_MEMBERSHIP = ["playlist_id", "artist_id", "artist_name", "playlist_name", "status"]
 ID_ORDER_POPULARITY = ["artist_id", "artist_name"]
 
 
-def _prior(spark: SparkSession, path: str, schema, run_ts) -> DataFrame:
-    """Stored rows before ``run_ts``; refuses a run older than the latest stored one."""
+def _prior(spark: SparkSession, path: str, schema, run_ts) -> tuple[DataFrame, int]:
+    """Stored rows before ``run_ts`` and their greatest id, in one scan.
+
+    Refuses a run older than the latest stored one: ids and the latest batch
+    are taken from earlier rows only, so a rerun of the latest run reproduces
+    its rows, but an older run would need the backfill.
+    """
     rows = store.read_store(spark, path, schema)
-    later = rows.where(F.col("date") > F.lit(run_ts)).limit(1).count()
-    if later:
+    d = F.col("date")
+    stats = rows.agg(F.max(F.when(d > F.lit(run_ts), 1)), F.max(F.when(d < F.lit(run_ts), F.col("id")))).first()
+    if stats[0]:
         raise ValueError(f"run {run_ts} is older than the latest stored run; use the backfill")
-    return rows.where(F.col("date") < F.lit(run_ts))
+    return rows.where(d < F.lit(run_ts)), stats[1] or 0
 
 
 def popularity_rows(pages: DataFrame, watched_df: DataFrame, fetches: DataFrame, run_ts) -> DataFrame:
@@ -48,8 +54,7 @@ def popularity_rows(pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,
 def append_popularity_run(spark: SparkSession, pages: DataFrame, watched_df: DataFrame,
                           fetches: DataFrame, store_path: str, run_ts) -> DataFrame:
     """Append the run's popularity readings with ids above the stored ones; return them."""
-    prior = _prior(spark, store_path, schemas.POPULARITY, run_ts)
-    start = store.max_id(prior)
+    _, start = _prior(spark, store_path, schemas.POPULARITY, run_ts)
     rows = popularity_rows(pages, watched_df, fetches, run_ts)
     rows = store.assign_row_ids(rows, ID_ORDER_POPULARITY, start, "id").select(*schemas.POPULARITY_COLUMNS)
     store.write_run(rows, store_path, run_ts)
@@ -59,8 +64,7 @@ def append_popularity_run(spark: SparkSession, pages: DataFrame, watched_df: Dat
 def append_membership_run(spark: SparkSession, pages: DataFrame, watched_df: DataFrame,
                           store_path: str, run_ts, reentry: str = "stay") -> DataFrame:
     """Append the run's in/out/stay rows with ids above the stored ones; return them."""
-    prior = _prior(spark, store_path, schemas.MEMBERSHIP, run_ts)
-    start = store.max_id(prior)
+    prior, start = _prior(spark, store_path, schemas.MEMBERSHIP, run_ts)
     diff = run_diff(pages, prior, watched_df, run_ts, reentry)
     rows = store.assign_row_ids(diff, ID_ORDER_MEMBERSHIP, start, "id").select(*schemas.MEMBERSHIP_COLUMNS)
     store.write_run(rows, store_path, run_ts)
@@ -87,16 +91,27 @@ def ensure_store(spark: SparkSession, path: str, seed: DataFrame) -> str:
 
 def backfill_membership(pages: DataFrame, watched_df: DataFrame, history: DataFrame, runs: DataFrame,
                         reentry: str = "stay") -> DataFrame:
-    """The rows one daily run per run of ``runs`` (a ``run_ts`` frame) would append, in time order."""
+    """The rows one daily run per run of ``runs`` (a ``run_ts`` frame) would append, in time order.
+
+    The landings are resolved once into compact facts (one row per complete
+    landing plus its distinct playlist-artist rows), which are checkpointed
+    with the start state before the replay reads them several times.
+    """
     first = runs.agg(F.min("run_ts")).first()[0]
     landed = pages.join(F.broadcast(runs.select("run_ts").distinct()), "run_ts", "left_semi")
     resolved = landing_ops.complete_pages(landed, watched_df)
-    complete_runs = resolved.select("playlist_id", "run_ts").distinct()
+    landings = (resolved.select("playlist_id", "run_ts").distinct()
+                .select("playlist_id", F.lit(None).cast("string").alias("playlist_name"),
+                        F.lit(None).cast("string").alias("artist_id"),
+                        F.lit(None).cast("string").alias("artist_name"), "run_ts", F.lit(False).alias("member")))
     snapshot = (snap_ops.membership_snapshot(landing_ops.credits(resolved))
                 .select("playlist_id", "playlist_name", "artist_id", "artist_name",
-                        F.col("date").alias("run_ts")))
-    start = hist_ops.latest_batch(history, watched_df, before=first)
-    return replay_ops.replay_membership(complete_runs, snapshot, start, reentry)
+                        F.col("date").alias("run_ts"), F.lit(True).alias("member")))
+    facts = store.materialize(snapshot.unionByName(landings))
+    start = store.materialize(hist_ops.latest_batch(history, watched_df, before=first))
+    complete_runs = facts.where(~F.col("member")).select("playlist_id", "run_ts")
+    members = facts.where(F.col("member")).drop("member")
+    return replay_ops.replay_membership(complete_runs, members, start, reentry)
 
 
 def backfill_popularity(pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,
@@ -121,7 +136,7 @@ def write_runs(rows: DataFrame, store_path: str, runs: list, id_order: list, sta
     gen = store.write_generation()
     with_ids = store.assign_row_ids(rows, id_order, start, "id").select(*columns)
     (with_ids.withColumn("run_id", store.run_id("date")).withColumn("gen", F.lit(gen))
-     .repartition("run_id").write.mode("append").partitionBy("run_id", "gen").parquet(store_path))
+     .write.mode("append").partitionBy("run_id", "gen").parquet(store_path))
     written = store.generations(spark, store_path)
     stamps = spark.createDataFrame([(r,) for r in runs], "run_ts timestamp").select(
         "run_ts", store.run_id("run_ts").alias("rid")).collect()
@@ -241,3 +256,27 @@ SELECT (SELECT max(id) FROM popularity_history)
        + row_number() OVER (ORDER BY artist_id NULLS FIRST, artist_name NULLS FIRST) AS id,
        artist_id, artist_name, date, popularity
 FROM ({_popularity_rows_sql("SELECT min(run_ts) AS run_ts FROM landing_manifest")})"""
+
+
+def _numbered(rows_sql: str, table_name: str, order: str, columns: str) -> str:
+    return f"""
+SELECT (SELECT max(id) FROM {table_name}) + row_number() OVER (ORDER BY {order}) AS id, {columns}
+FROM ({rows_sql})"""
+
+
+_MEMBERSHIP_ORDER = ("playlist_id NULLS FIRST, artist_id NULLS FIRST, artist_name NULLS FIRST, "
+                     "playlist_name NULLS FIRST, status NULLS FIRST")
+_MEMBERSHIP_COLUMNS = "playlist_id, playlist_name, artist_id, artist_name, date, status"
+
+# The first announced run's diff rows, numbered after the stored ids.
+DAILY_MEMBERSHIP_RUN_SQL = _numbered(diff_sql(run_source="landing_manifest"), "membership_history",
+                                     _MEMBERSHIP_ORDER, _MEMBERSHIP_COLUMNS)
+
+# The stored membership table plus the earliest landed run's numbered diff rows.
+APPEND_MEMBERSHIP_SQL = (f"SELECT * FROM membership_history UNION ALL "
+                         f"{_numbered(diff_sql(), 'membership_history', _MEMBERSHIP_ORDER, _MEMBERSHIP_COLUMNS)}")
+
+# The stored popularity table plus the earliest landed run's numbered readings.
+APPEND_POPULARITY_SQL = ("SELECT * FROM popularity_history UNION ALL " + _numbered(
+    _popularity_rows_sql("SELECT min(run_ts) AS run_ts FROM landed_pages"), "popularity_history",
+    "artist_id NULLS FIRST, artist_name NULLS FIRST", "artist_id, artist_name, date, popularity"))

@@ -13,6 +13,7 @@ from chartwatch.operators import quality as quality_ops
 from chartwatch.operators import reach as reach_ops
 from chartwatch.operators import snapshots as snap_ops
 from chartwatch.functions import watch_line_to_id
+from chartwatch.sources import store
 from chartwatch.plans.common import (
     COMPLETE_CREDITS_SQL, CREDITS_SQL, ITEMS_SQL, LANDINGS_SQL, PAGES_SQL, READINGS_SQL, WATCHED_SQL,
     latest_landed_run, table, watched, with_ctes,
@@ -143,7 +144,7 @@ def artist_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     latest = latest_landed_run(pages)
     resolved = landing_ops.complete_pages(pages.where(F.col("run_ts") == F.lit(latest)), watched(spark, base_dir))
     members = reach_ops.member_sets(landing_ops.credits(resolved)).select("playlist_id", "artist_id")
-    return overlap_ops.artist_cooccurrence(members, 2)
+    return overlap_ops.artist_cooccurrence(store.materialize(members), 2)
 
 
 def playlist_artist_jaccard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,7 +153,7 @@ def playlist_artist_jaccard(spark: SparkSession, base_dir: str) -> DataFrame:
     latest = latest_landed_run(pages)
     resolved = landing_ops.complete_pages(pages.where(F.col("run_ts") == F.lit(latest)), watched(spark, base_dir))
     members = reach_ops.member_sets(landing_ops.credits(resolved)).select("playlist_id", "artist_id")
-    return overlap_ops.playlist_jaccard(members, 3, 10)
+    return overlap_ops.playlist_jaccard(store.materialize(members), 3, 10)
 
 
 def approx_distinct_artists_daily(spark: SparkSession, base_dir: str) -> DataFrame:

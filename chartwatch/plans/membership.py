@@ -83,7 +83,7 @@ def current_members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 _FIRST_RUN = """
-r AS (SELECT min(run_ts) AS r FROM landed_pages),
+r AS (SELECT min(run_ts) AS r FROM {run_source}),
 compared AS (
   SELECT l.playlist_id FROM landings l, r
   WHERE l.run_ts = r.r AND l.complete AND l.playlist_id IN (SELECT playlist_id FROM watched)),
@@ -98,9 +98,10 @@ old_all AS (
   USING (playlist_id, date))"""
 
 
-def _diff_sql(old_filter: str) -> str:
+def diff_sql(old_filter: str = "TRUE", run_source: str = "landed_pages") -> str:
+    """The diff of the earliest run of ``run_source`` as DuckDB SQL; ``old_filter`` limits the old rows."""
     return with_ctes(WATCHED_SQL, PAGES_SQL, LANDINGS_SQL, ITEMS_SQL, CREDITS_SQL,
-                     COMPLETE_CREDITS_SQL, _FIRST_RUN, f"""
+                     COMPLETE_CREDITS_SQL, _FIRST_RUN.format(run_source=run_source), f"""
 old AS (SELECT * FROM old_all WHERE {old_filter}),
 labelled AS (
   SELECT n.artist_id, n.artist_name, n.playlist_id, n.playlist_name,
@@ -119,10 +120,10 @@ SELECT artist_id, artist_name, playlist_id, playlist_name, r.r AS date, status F
 
 
 # The diff of the earliest landed run (old side: any status).
-DIFF_MEMBERSHIP_SQL = _diff_sql("TRUE")
+DIFF_MEMBERSHIP_SQL = diff_sql("TRUE")
 
 # The same with stored departures ignored on the old side.
-DIFF_MEMBERSHIP_REENTRY_IN_SQL = _diff_sql("status IS DISTINCT FROM 'out'")
+DIFF_MEMBERSHIP_REENTRY_IN_SQL = diff_sql("status IS DISTINCT FROM 'out'")
 
 ARTISTS_IN_SQL = f"SELECT * FROM ({DIFF_MEMBERSHIP_SQL}) WHERE status = 'in'"
 ARTISTS_STAY_SQL = f"SELECT * FROM ({DIFF_MEMBERSHIP_SQL}) WHERE status = 'stay'"

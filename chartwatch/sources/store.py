@@ -80,11 +80,15 @@ def read_plain(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def create_from(df: DataFrame, path: str, ts_col: str = "date") -> None:
-    """Create a store table from existing rows, one run per distinct ``ts_col`` value."""
+    """Create a store table from existing rows, one run per distinct ``ts_col`` value.
+
+    Rows are not shuffled by run first: a run can hold a large share of the
+    rows, so every task writes its own files into each run folder it touches.
+    """
     if generations(df.sparkSession, path):
         raise FileExistsError(f"table {path} already exists")
     (df.withColumn("run_id", run_id(ts_col)).withColumn("gen", F.lit(0).cast("long"))
-     .repartition("run_id").write.mode("errorifexists").partitionBy("run_id", "gen").parquet(path))
+     .write.mode("errorifexists").partitionBy("run_id", "gen").parquet(path))
 
 
 def write_generation() -> int:
@@ -133,6 +137,16 @@ def assign_row_ids(df: DataFrame, order_by: list, start: int, id_col: str = "row
     return out.drop("_mono", "_part", "_pos", "_offset")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a reused intermediate once and cut its lineage with a reliable checkpoint.
+
+    The rows go to the session's shared checkpoint folder, so a lost executor
+    costs a re-read, not a recomputation from the raw landings.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def max_id(df: DataFrame, col: str = "id") -> int:
     """The greatest id of a table, 0 when empty."""
     return df.agg(F.max(col)).first()[0] or 0

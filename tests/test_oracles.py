@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chartwatch.plans import daily, history_reports, landing_reports, membership, popularity, storage
+from chartwatch.plans import common, daily, history_reports, landing_reports, membership, popularity, storage
 from conftest import assert_same_bag, data_dir, duck
 
 MODULES = [membership, history_reports, popularity, landing_reports, storage, daily]
@@ -14,7 +14,7 @@ def _cases():
     cases = []
     for mod in MODULES:
         for name in dir(mod):
-            if not name.endswith("_SQL") or name.startswith("_"):
+            if not name.endswith("_SQL") or name.startswith("_") or hasattr(common, name):
                 continue
             job = name[:-4].lower()
             if callable(getattr(mod, job, None)):
