@@ -3,6 +3,7 @@
 All of them are built-in Spark expressions, so they stay inside whole-stage
 code generation. ANSI mode is on by default, so lookups use ``get`` (null on a
 missing field) and parsing uses ``try_to_timestamp`` (null on bad text).
+Patterns end in ``\\z``: a Java ``$`` would also match before a final newline.
 """
 
 from __future__ import annotations
@@ -12,16 +13,16 @@ from pyspark.sql import functions as F
 
 # A whole stamp: date, 'T' or one space, time, up to six fraction digits, then
 # 'Z' or a signed HH:MM offset.
-INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # The stamp shape the stored exports use, checked at the end of the text only.
-STAMP_SUFFIX_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\+[0-9]{2}:[0-9]{2}$"
+STAMP_SUFFIX_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\+[0-9]{2}:[0-9]{2}\z"
 
 # An ISO instant in UTC written with a 'Z': date 'T' time, optional fraction, 'Z'.
-ZULU_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+ZULU_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 
 # The same without a fraction, the form the track list uses for added dates.
-ZULU_SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+ZULU_SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 _PARSE_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"
 

@@ -37,9 +37,9 @@ def latest_batch(history: DataFrame, watched: DataFrame | None = None,
     h = history
     if before is not None:
         h = h.where(F.col("date") < F.lit(before))
-    if watched is not None:
-        h = h.join(watched.select("playlist_id"), "playlist_id", "left_semi")
     last = h.groupBy("playlist_id").agg(F.max("date").alias("date"))
+    if watched is not None:
+        last = last.join(watched.select("playlist_id"), "playlist_id", "left_semi")
     return h.join(last, ["playlist_id", "date"], "left_semi").select(*history.columns)
 
 
