@@ -5,10 +5,12 @@ URI and page number) count once, the latest ``landed_at`` winning. A landing
 is complete when its page numbers are exactly 0..n-1 and page n-1 is the only
 one without a ``next`` link; departures are judged only on complete landings.
 
-All landing-level facts are computed with windows over one hash partitioning
-on (playlist_id, run_ts), so copies, completeness and the later per-landing
-distincts share a single shuffle of the page rows. A landing is one playlist's
-track list for one day, so its size is bounded by the longest playlist.
+Copies are collapsed by an aggregate keyed by the page (the copy with the
+greatest landed_at wins), which Spark combines map-side, so even a page landed
+a great many times reaches the shuffle about once per task. Landing-level
+facts are then windows over one hash partitioning on (playlist_id, run_ts),
+which the later per-landing distincts reuse. A landing is one playlist's track
+list for one day, so a window group is bounded by the longest playlist.
 """
 
 from __future__ import annotations
@@ -43,10 +45,9 @@ def resolve_pages(pages: DataFrame, watched: DataFrame | None = None) -> DataFra
     p = keyed_pages(pages)
     if watched is not None:
         p = p.join(watched.select("playlist_id"), "playlist_id", "left_semi")
-    p = p.repartition(*LANDING_KEY)
-    copy_order = Window.partitionBy(*LANDING_KEY, "uri", "page_no").orderBy(
-        F.col("landed_at").desc(), F.col("next").asc_nulls_first())
-    p = p.withColumn("_copy", F.row_number().over(copy_order)).where(F.col("_copy") == 1).drop("_copy")
+    latest = F.max(F.struct("landed_at", "next", "page_name", "items")).alias("_copy")
+    p = (p.groupBy(*LANDING_KEY, "uri", "page_no").agg(latest)
+         .select(*LANDING_KEY, "uri", "page_no", "_copy.*"))
     landing = Window.partitionBy(*LANDING_KEY)
     p = p.withColumns({
         "landing_pages": F.size(F.collect_set("page_no").over(landing)).cast("long"),
