@@ -159,6 +159,11 @@ def history_integrity_check(history: DataFrame) -> DataFrame:
 
 
 def history_rerun_cleanup(history: DataFrame) -> DataFrame:
-    """Keep only each playlist's earliest batch per UTC calendar day."""
-    day_first = F.min("date").over(Window.partitionBy("playlist_id", F.to_date("date")))
-    return history.withColumn("_first", day_first).where(F.col("date") == F.col("_first")).drop("_first")
+    """Keep only each playlist's earliest batch per UTC calendar day.
+
+    The earliest date per (playlist, day) is an aggregate combined map-side and
+    joined back, so no task buffers a whole playlist-day of rows.
+    """
+    first = (history.groupBy("playlist_id", F.to_date("date").alias("_day"))
+             .agg(F.min("date").alias("date")).drop("_day"))
+    return history.join(first, ["playlist_id", "date"], "left_semi").select(*history.columns)

@@ -65,11 +65,15 @@ def credit_quality_daily(items: DataFrame) -> DataFrame:
 
 
 def unmatched_credit_fetches(credit_rows: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Per (run, artist id) credited without any look-up that run: number of credits."""
+    """Per (run, artist id) credited without any look-up that run: number of credits.
+
+    Credits are counted per (run, artist) before the anti-join, so the most
+    credited artist reaches the join as one row per run.
+    """
     looked = fetches.select("run_ts", F.col("id").alias("artist_id")).distinct()
-    return (credit_rows.where(F.col("artist_id").isNotNull())
-            .join(looked, ["run_ts", "artist_id"], "left_anti")
-            .groupBy("run_ts", "artist_id").agg(F.count(F.lit(1)).alias("credits")))
+    counts = (credit_rows.where(F.col("artist_id").isNotNull())
+              .groupBy("run_ts", "artist_id").agg(F.count(F.lit(1)).alias("credits")))
+    return counts.join(looked, ["run_ts", "artist_id"], "left_anti")
 
 
 def fetch_reading_conflicts(fetches: DataFrame) -> DataFrame:

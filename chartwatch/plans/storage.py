@@ -10,7 +10,9 @@ from chartwatch.operators import fetches as fetch_ops
 from chartwatch.operators import landing as landing_ops
 from chartwatch.operators import popularity as pop_ops
 from chartwatch.operators import quality as quality_ops
-from chartwatch.plans.common import table, watched
+from chartwatch.plans.common import (
+    CREDITS_SQL, ITEMS_SQL, PAGES_SQL, READINGS_SQL, WATCHED_SQL, table, watched, with_ctes,
+)
 from chartwatch.sources import csv as csv_io
 from chartwatch.sources import store
 
@@ -110,3 +112,14 @@ SELECT (SELECT max(id) FROM membership_history) + row_number() OVER (
                   artist_name NULLS FIRST, playlist_name NULLS FIRST, idx NULLS FIRST) AS row_id,
        idx, artist_id, artist_name, playlist_id, playlist_name, date, status
 FROM export_rows"""
+
+# Wide credit rows of watched playlists' latest page copies, with the run's current popularity.
+FLAT_EXTRACT_EXPORT_SQL = with_ctes(WATCHED_SQL, PAGES_SQL, ITEMS_SQL, CREDITS_SQL, READINGS_SQL) + """
+SELECT c.run_ts, c.playlist_id, c.page_name AS playlist_name, c.track_id, c.track_name,
+       CASE WHEN regexp_full_match(c.added_at,
+                 '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?Z')
+            THEN CAST(c.added_at AS TIMESTAMPTZ) END AS track_added_at,
+       c.track_popularity, c.album_name, c.artist.id AS artist_id, c.artist.name AS artist_name,
+       r.popularity AS artist_popularity
+FROM credits c LEFT JOIN readings r ON r.run_ts = c.run_ts AND r.id = c.artist.id
+WHERE c.playlist_id IN (SELECT playlist_id FROM watched)"""

@@ -16,10 +16,11 @@ import brute
 from chartwatch import schemas
 from chartwatch.plans import daily
 from chartwatch.plans.common import table, watched
+from chartwatch.plans.membership import run_diff
 from chartwatch.sources import store
 from chartwatch.sources.watchlist import watched_ids
 from chartwatch.streaming import runs as stream_runs
-from conftest import assert_bags_equal, bag, data_dir
+from conftest import assert_bags_equal, bag, data_dir, duck, duck_rows, spark_rows
 from fixtures import fetches_df, history_df, history_row, members_page, pages_df, ts, watch_df
 
 
@@ -42,7 +43,6 @@ def test_backfill_of_one_run_equals_the_daily_diff(spark):
     runs = spark.createDataFrame([(first,)], "run_ts timestamp")
     history = table(spark, base, "membership_history")
     replayed = daily.backfill_membership(pages, watched(spark, base), history, runs)
-    from chartwatch.plans.membership import run_diff
     direct = run_diff(pages, history, watched(spark, base), first)
     assert bag(tuple(r) for r in replayed.collect()) == bag(tuple(r) for r in direct.collect())
 
@@ -113,3 +113,16 @@ def test_stream_handles_late_and_repeated_announcements(spark):
     pops = store.read_store(spark, popularity_path, schemas.POPULARITY)
     assert pops.count() == pops.select("artist_id", "date").distinct().count()
     assert sorted({r.date.day for r in pops.collect()}) == [1, 2, 3, 4]
+
+
+def test_registered_backfill_and_stream_jobs_equal_run_by_run(spark):
+    base = data_dir("sf0.001")
+    want = bag(brute.backfill(base))
+    assert bag(tuple(r) for r in daily.membership_backfill(spark, base).collect()) == want
+    assert bag(tuple(r) for r in stream_runs.stream_landed_runs(spark, base).collect()) == want
+
+
+def test_stream_popularity_equals_the_backfill(spark):
+    base = data_dir("sf0.001")
+    got = spark_rows(stream_runs.stream_popularity_runs(spark, base))
+    assert got == duck_rows(duck(base), daily.POPULARITY_BACKFILL_SQL)
