@@ -5,7 +5,8 @@ emitting every pair inside a group. Members of each set are sorted by one
 global order that puts frequent elements last; a pair that meets the
 threshold must share an element among the first few of both sets (the
 prefix), so candidate pairs are generated from prefixes only and then
-verified exactly. The hottest group (the most popular artist, or the largest
+verified exactly. The set members and the candidate pairs are checkpointed,
+since each is read several times. The hottest group (the most popular artist, or the largest
 playlist) sorts last and is never used to generate candidates, so no task
 enumerates all pairs of a hot group.
 """
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartwatch.sources.store import materialize
+
 
 def _ranked(members: DataFrame, set_col: str, elem_col: str) -> DataFrame:
     """Members with set size and each element's position in its set (rare elements first)."""
@@ -51,7 +54,7 @@ def artist_cooccurrence(members: DataFrame, min_shared: int = 2) -> DataFrame:
     freq = by_artist.groupBy("_elem").agg(F.count(F.lit(1)).alias("_freq"))
     ranked = by_artist.join(freq, "_elem")
     sizes = ranked.groupBy("_set").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= min_shared)
-    ranked = ranked.join(sizes, "_set")
+    ranked = materialize(ranked.join(sizes, "_set"))
     if min_shared == 2:
         # The prefix is every playlist but the artist's last one in the global order:
         # one aggregate per artist, combined map-side, instead of a window over its rows.
@@ -64,8 +67,9 @@ def artist_cooccurrence(members: DataFrame, min_shared: int = 2) -> DataFrame:
                   .where(F.col("_pos") <= F.col("_size") - (min_shared - 1)).select("_set", "_elem"))
     left = prefix.select(F.col("_set").alias("artist_a"), "_elem")
     right = prefix.select(F.col("_set").alias("artist_b"), "_elem")
-    candidates = (left.join(right, "_elem").where(F.col("artist_a") < F.col("artist_b"))
-                  .select("artist_a", "artist_b").distinct())
+    candidates = materialize(left.join(right, "_elem").where(F.col("artist_a") < F.col("artist_b"))
+                             .select("artist_a", "artist_b").distinct())
+    sizes = ranked.select("_set", "_size").distinct()
     verified = _verify(candidates, ranked.select("_set", "_elem"), "artist_a", "artist_b", "_set", "_elem", sizes)
     return verified.where(F.col("shared") >= min_shared).select("artist_a", "artist_b", "shared")
 
@@ -77,8 +81,8 @@ def playlist_jaccard(members: DataFrame, num: int = 3, den: int = 10) -> DataFra
     prefix of n - ceil(t n) + 1 artists, artists ordered by how many playlists
     hold them (most frequent last); sizes outside [t n, n / t] are skipped.
     """
-    ranked = _ranked(members.select(F.col("playlist_id").alias("_set"), F.col("artist_id").alias("_elem")),
-                     "_set", "_elem")
+    ranked = materialize(_ranked(members.select(F.col("playlist_id").alias("_set"),
+                                                F.col("artist_id").alias("_elem")), "_set", "_elem"))
     need = F.floor((F.col("_size") * num + den - 1) / den)
     prefix = ranked.where(F.col("_pos") <= F.col("_size") - need + 1).select("_set", "_elem", "_size")
     left = prefix.select(F.col("_set").alias("playlist_a"), "_elem", F.col("_size").alias("_na"))
@@ -88,6 +92,7 @@ def playlist_jaccard(members: DataFrame, num: int = 3, den: int = 10) -> DataFra
                          & (F.col("_na") * num <= F.col("_nb") * den)
                          & (F.col("_nb") * num <= F.col("_na") * den))
                   .select("playlist_a", "playlist_b").distinct())
+    candidates = materialize(candidates)
     sizes = ranked.select("_set", "_size").distinct()
     verified = _verify(candidates, ranked.select("_set", "_elem"), "playlist_a", "playlist_b",
                        "_set", "_elem", sizes)
