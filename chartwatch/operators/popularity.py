@@ -95,6 +95,13 @@ def as_of(history: DataFrame, ts: dt.datetime) -> DataFrame:
                        F.col("b.date").alias("date"), F.col("b.popularity").alias("popularity"))
 
 
+def series(history: DataFrame, artist_ids: list[str] | None = None) -> DataFrame:
+    """The stored readings as they are, optionally for some artists only (pushed to the scan)."""
+    if artist_ids is not None:
+        history = history.where(F.col("artist_id").isin(list(artist_ids)))
+    return history
+
+
 def observation_dates(history: DataFrame) -> DataFrame:
     return history.select("artist_id", "date").distinct()
 
@@ -111,15 +118,14 @@ def as_of_lookup(keys: DataFrame, history: DataFrame) -> DataFrame:
     """
     per_date = (history.where(F.col("artist_id").isNotNull())
                 .groupBy("artist_id", "date").agg(F.max("popularity").alias("popularity")))
-    series = per_date.select("artist_id", "date", F.lit(0).alias("_side"),
-                             F.col("date").alias("_rd"), F.struct("date", "popularity").alias("_r"))
+    dated = per_date.select("artist_id", "date", F.lit(0).alias("_side"),
+                            F.struct("date", "popularity").alias("_r"))
     k = keys.where(F.col("artist_id").isNotNull()).select(
         "artist_id", "date", F.lit(1).alias("_side"),
-        F.lit(None).cast("timestamp").alias("_rd"),
-        F.lit(None).cast(series.schema["_r"].dataType).alias("_r"))
+        F.lit(None).cast(dated.schema["_r"].dataType).alias("_r"))
     w = (Window.partitionBy("artist_id").orderBy("date", "_side")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    u = series.unionByName(k).withColumn("_last", F.last("_r", ignorenulls=True).over(w))
+    u = dated.unionByName(k).withColumn("_last", F.last("_r", ignorenulls=True).over(w))
     return u.where(F.col("_side") == 1).select(
         "artist_id", "date", F.col("_last.date").alias("reading_date"),
         F.col("_last.popularity").alias("popularity"))

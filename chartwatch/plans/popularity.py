@@ -17,7 +17,7 @@ AS_OF = dt.datetime(2026, 2, 20, tzinfo=UTC)
 
 def popularity_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored series as is: every reading row, nothing merged."""
-    return table(spark, base_dir, "popularity_history")
+    return pop_ops.series(table(spark, base_dir, "popularity_history"))
 
 
 def observation_dates(spark: SparkSession, base_dir: str) -> DataFrame:
