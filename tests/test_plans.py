@@ -60,3 +60,20 @@ def test_last_run_date_reads_two_history_columns(spark):
     for scan in history:
         schema = re.search(r"ReadSchema: struct<(.*)>", scan).group(1)
         assert sorted(f.split(":")[0] for f in schema.split(",")) == ["date", "playlist_id"]
+
+
+@pytest.mark.parametrize("job", ["latest_fetch_per_artist", "artist_playlist_reach", "unmatched_credit_fetches",
+                                 "fetch_reading_conflicts", "genre_reach_daily"])
+def test_per_artist_reductions_combine_before_the_shuffle(spark, job):
+    """The very popular artist must reach each shuffle as partial aggregates, never as raw rows
+    gathered by a window keyed on the artist."""
+    tree = plan_text(getattr(landing_reports, job)(spark, data_dir("sf0.001"))).split("\n\n")[0]
+    below_exchange = re.findall(r"Exchange \(\d+\)\n[\s+:|-]*(\w+) \(", tree)
+    assert "HashAggregate" in below_exchange or "SortAggregate" in below_exchange
+
+
+def test_page_copies_are_combined_before_the_landing_shuffle(spark):
+    tree = plan_text(landing_reports.landing_completeness(spark, data_dir("sf0.001"))).split("\n\n")[0]
+    # The deepest exchange (the first shuffle of page rows) has a partial aggregate as its child.
+    below_exchange = re.findall(r"Exchange \(\d+\)\n[\s+:|-]*(\w+) \(", tree)
+    assert below_exchange and below_exchange[-1] in ("HashAggregate", "SortAggregate")
