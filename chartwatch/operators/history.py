@@ -105,6 +105,15 @@ def membership_spells(history: DataFrame) -> DataFrame:
     return spells(pair_presence(history)).drop("last_b")
 
 
+def artist_playlist_tenure(history: DataFrame) -> DataFrame:
+    """Per pair: number of separate stays, batches present in all, the longest stay in
+    batches, and the first and last batch present."""
+    return (spells(pair_presence(history)).groupBy(*PAIR)
+            .agg(F.count(F.lit(1)).alias("stays"), F.sum("batches").alias("batches"),
+                 F.max("batches").alias("longest_stay"), F.min("spell_start").alias("first_present"),
+                 F.max("spell_end").alias("last_present")))
+
+
 def current_members(history: DataFrame, watched: DataFrame) -> DataFrame:
     """Members of each watched playlist per its latest batch, with the start of their current spell."""
     h = history.join(watched.select("playlist_id"), "playlist_id", "left_semi")

@@ -70,6 +70,11 @@ def membership_spells(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist_ops.membership_spells(table(spark, base_dir, "membership_history"))
 
 
+def artist_playlist_tenure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each artist has been placed in each playlist over the stored batches."""
+    return hist_ops.artist_playlist_tenure(table(spark, base_dir, "membership_history"))
+
+
 def reentry_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist_ops.reentry_events(table(spark, base_dir, "membership_history"))
 
@@ -148,6 +153,12 @@ isl AS (SELECT *, b - row_number() OVER (PARTITION BY playlist_id, artist_id ORD
 SELECT playlist_id, artist_id, min(date) AS spell_start, max(date) AS spell_end, count(*) AS batches
 FROM isl GROUP BY playlist_id, artist_id, island"""
 
+# Stays per pair: consecutive batches with a row not 'out', summarised per pair.
+ARTIST_PLAYLIST_TENURE_SQL = f"""
+SELECT playlist_id, artist_id, count(*) AS stays, sum(batches) AS batches, max(batches) AS longest_stay,
+       min(spell_start) AS first_present, max(spell_end) AS last_present
+FROM ({MEMBERSHIP_SPELLS_SQL}) GROUP BY playlist_id, artist_id"""
+
 REENTRY_EVENTS_SQL = """
 WITH pd AS (
   SELECT playlist_id, artist_id, date,
