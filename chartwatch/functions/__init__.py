@@ -9,11 +9,12 @@ from chartwatch.functions.columns import (
     parse_instant,
     parse_zulu_instant,
     strip_blank,
+    utc_date,
     watch_line_to_id,
 )
 
 __all__ = [
     "INSTANT_PATTERN", "STAMP_SUFFIX_PATTERN", "ZULU_PATTERN", "non_out",
     "playlist_id_from_uri", "parse_instant", "parse_zulu_instant", "strip_blank",
-    "watch_line_to_id",
+    "utc_date", "watch_line_to_id",
 ]

@@ -64,6 +64,11 @@ def parse_zulu_instant(text, with_fraction: bool = True) -> Column:
                                                         F.lit(_PARSE_FORMAT)))
 
 
+def utc_date(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
 def non_out(status) -> Column:
     """True unless the status is exactly 'out'; a null status counts as present."""
     return ~F.coalesce(_col(status) == "out", F.lit(False))

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartwatch.functions import non_out
+from chartwatch.functions import non_out, utc_date
 
 PAIR = ["playlist_id", "artist_id"]
 
@@ -173,6 +173,6 @@ def history_rerun_cleanup(history: DataFrame) -> DataFrame:
     The earliest date per (playlist, day) is an aggregate combined map-side and
     joined back, so no task buffers a whole playlist-day of rows.
     """
-    first = (history.groupBy("playlist_id", F.to_date("date").alias("_day"))
+    first = (history.groupBy("playlist_id", utc_date("date").alias("_day"))
              .agg(F.min("date").alias("date")).drop("_day"))
     return history.join(first, ["playlist_id", "date"], "left_semi").select(*history.columns)

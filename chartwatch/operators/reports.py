@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartwatch.functions import utc_date
+
 
 def _status_counts(status_col="status"):
     s = F.col(status_col)
@@ -37,7 +39,7 @@ def top_churn_playlists(history: DataFrame, k: int = 10) -> DataFrame:
 
 def status_counts_by_day(history: DataFrame) -> DataFrame:
     """Rows per UTC day and status; a null status is its own group."""
-    return (history.groupBy(F.to_date("date").alias("day"), "status")
+    return (history.groupBy(utc_date("date").alias("day"), "status")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
