@@ -1,4 +1,4 @@
-"""Shared loading steps of the jobs, and the SQL building blocks of their reference queries.
+"""Shared loading steps of the jobs, and the SQL building blocks that restate them for DuckDB.
 
 Each job takes the folder holding the tables (``<name>.parquet``) and returns
 a DataFrame. The SQL constants restate, for DuckDB over the same tables, what

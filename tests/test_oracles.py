@@ -1,4 +1,4 @@
-"""Every job that has reference SQL, compared as a bag with DuckDB over the same tables."""
+"""Every job that has an SQL restatement, compared as a bag with DuckDB over the same tables."""
 
 from __future__ import annotations
 
