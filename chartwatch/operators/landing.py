@@ -119,7 +119,11 @@ def credits(resolved: DataFrame, name_from: str = "landing") -> DataFrame:
 
 
 def credits_last_artist(resolved: DataFrame) -> DataFrame:
-    """The original flattening: every credit row of a track carries its last listed artist."""
+    """Credit rows in which every row of a track carries the track's last listed artist.
+
+    Extracts flattened this way repeat one artist per track; this rebuilds them
+    for reconciliation. ``credits`` is the flattening to use otherwise.
+    """
     items = page_items(resolved).where(F.col("track").isNotNull())
     last = F.element_at(F.col("track.artists"), -1)
     return (items

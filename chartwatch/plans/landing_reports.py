@@ -58,7 +58,8 @@ def flatten_credits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flatten_credits_last(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The original flattening, each credit row carrying the track's last listed artist."""
+    """Credit rows in which every row of a track carries the track's last listed artist,
+    to reconcile with extracts that were flattened that way."""
     return landing_ops.credits_last_artist(_watched_resolved(spark, base_dir))
 
 
