@@ -110,7 +110,9 @@ def assign_row_ids(df: DataFrame, order_by: list, start: int, id_col: str = "row
                    partitions: int | None = None) -> DataFrame:
     """Give rows the consecutive ids ``start + 1 .. start + n`` in ``order_by`` order.
 
-    A distributed zip-with-index: rows are range partitioned and sorted, and the
+    A distributed zip-with-index: the input is checkpointed once (range
+    partitioning reads it twice: to sample bounds, then to shuffle), rows are
+    range partitioned and sorted, and the
     result is checkpointed to the shared folder so partition contents and order
     are fixed. Each row's id is then its partition's offset (from per-partition
     counts, one small row per partition) plus its position within the partition,
@@ -120,7 +122,8 @@ def assign_row_ids(df: DataFrame, order_by: list, start: int, id_col: str = "row
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_dir(spark)
+    # The input is computed once: range partitioning samples it before shuffling it.
+    df = materialize(df)
     ordered = (df.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by)
                .withColumn("_mono", F.monotonically_increasing_id())
                .checkpoint(eager=True))
