@@ -73,9 +73,9 @@ def landing_status(pages: DataFrame) -> DataFrame:
     """One row per (playlist_id, run_ts) landing: distinct pages, items, completeness."""
     r = resolve_pages(pages)
     return (r.groupBy(*LANDING_KEY)
-            .agg(F.first("landing_pages").alias("pages"),
-                 F.first("landing_items").alias("items"),
-                 F.first("complete").alias("complete")))
+            .agg(F.max("landing_pages").alias("pages"),
+                 F.max("landing_items").alias("items"),
+                 F.max("complete").alias("complete")))
 
 
 def complete_pages(pages: DataFrame, watched: DataFrame | None = None) -> DataFrame:

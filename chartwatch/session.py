@@ -14,8 +14,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, runtime re-planning (coalescing,
-# skew splitting and size-checked broadcast conversion) and no web UI.
+# skew splitting and size-checked broadcast conversion), no web UI, and
+# checkpoint files removed by Spark once the session no longer references them.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
