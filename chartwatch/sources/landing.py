@@ -14,8 +14,12 @@ from chartwatch.sources.tables import conform
 
 
 def read_landed_pages_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed pages from JSON Lines with the declared nested schema."""
-    return spark.read.schema(schemas.LANDED_PAGES).option("mode", "PERMISSIVE").json(path)
+    """Read landed pages from JSON Lines with the declared nested schema.
+
+    A malformed document fails the read instead of becoming a page of nulls,
+    which would otherwise look like a landing with a missing page.
+    """
+    return spark.read.schema(schemas.LANDED_PAGES).option("mode", "FAILFAST").json(path)
 
 
 def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:

@@ -64,3 +64,12 @@ def test_series_filter_reaches_the_scan(spark, tmp_path):
     with contextlib.redirect_stdout(out):
         df.explain(mode="formatted")
     assert re.search(r"PushedFilters: \[.*artist_id.*\]", out.getvalue())
+
+
+def test_malformed_landing_fails_the_read(spark, tmp_path):
+    import pytest
+    # Made-up, deliberately truncated JSON document.
+    path = tmp_path / "bad.jsonl"
+    path.write_text('{"run_ts": "2026-03-01T05:00:00Z", "page_no": 0, "items": [\n', encoding="utf-8")
+    with pytest.raises(Exception):
+        read_landed_pages_json(spark, str(path)).count()
