@@ -8,6 +8,8 @@ import io
 import json
 import re
 
+import pytest
+
 from chartwatch.operators import landing as landing_ops
 from chartwatch.operators import popularity as pop_ops
 from chartwatch.sources.landing import read_landed_pages_json
@@ -67,7 +69,6 @@ def test_series_filter_reaches_the_scan(spark, tmp_path):
 
 
 def test_malformed_landing_fails_the_read(spark, tmp_path):
-    import pytest
     # Made-up, deliberately truncated JSON document.
     path = tmp_path / "bad.jsonl"
     path.write_text('{"run_ts": "2026-03-01T05:00:00Z", "page_no": 0, "items": [\n', encoding="utf-8")
