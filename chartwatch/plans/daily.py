@@ -154,7 +154,8 @@ def run_list(runs: DataFrame) -> list:
 
 # Jobs over a folder of tables.
 
-def _stores(spark: SparkSession, base_dir: str, membership: bool = True, popularity: bool = True):
+def seed_stores(spark: SparkSession, base_dir: str, membership: bool = True, popularity: bool = True):
+    """New store tables seeded with the stored history of a folder of tables; returns their paths."""
     paths = {}
     if membership:
         paths["membership"] = ensure_store(spark, store.new_table_dir(spark, "membership"),
@@ -169,7 +170,7 @@ def daily_membership_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily job for the first announced run; returns the membership rows it appended."""
     manifest = table(spark, base_dir, "landing_manifest")
     run_ts = earliest_manifest_run(manifest)
-    paths = _stores(spark, base_dir)
+    paths = seed_stores(spark, base_dir)
     return run_daily(spark, table(spark, base_dir, "landed_pages"), watched(spark, base_dir),
                      table(spark, base_dir, "artist_fetches"), paths["membership"], paths["popularity"], run_ts)
 
@@ -177,7 +178,7 @@ def daily_membership_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_popularity_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The popularity half of the daily job for the first announced run; returns the rows appended."""
     run_ts = earliest_manifest_run(table(spark, base_dir, "landing_manifest"))
-    paths = _stores(spark, base_dir, membership=False)
+    paths = seed_stores(spark, base_dir, membership=False)
     return append_popularity_run(spark, table(spark, base_dir, "landed_pages"), watched(spark, base_dir),
                                  table(spark, base_dir, "artist_fetches"), paths["popularity"], run_ts)
 
@@ -186,7 +187,7 @@ def append_membership(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the earliest landed run's diff to a copy of the membership table; return the table."""
     pages = table(spark, base_dir, "landed_pages")
     run_ts = earliest_landed_run(pages)
-    path = _stores(spark, base_dir, popularity=False)["membership"]
+    path = seed_stores(spark, base_dir, popularity=False)["membership"]
     append_membership_run(spark, pages, watched(spark, base_dir), path, run_ts)
     return store.read_store(spark, path, schemas.MEMBERSHIP)
 
@@ -195,7 +196,7 @@ def append_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the earliest landed run's readings to a copy of the popularity table; return the table."""
     pages = table(spark, base_dir, "landed_pages")
     run_ts = earliest_landed_run(pages)
-    path = _stores(spark, base_dir, membership=False)["popularity"]
+    path = seed_stores(spark, base_dir, membership=False)["popularity"]
     append_popularity_run(spark, pages, watched(spark, base_dir), table(spark, base_dir, "artist_fetches"),
                           path, run_ts)
     return store.read_store(spark, path, schemas.POPULARITY)
@@ -207,7 +208,7 @@ def membership_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = table(spark, base_dir, "landing_manifest").select("run_ts").distinct()
     rows = backfill_membership(table(spark, base_dir, "landed_pages"), watched(spark, base_dir),
                                history, runs)
-    path = _stores(spark, base_dir, popularity=False)["membership"]
+    path = seed_stores(spark, base_dir, popularity=False)["membership"]
     write_runs(rows, path, run_list(runs), ["date"] + ID_ORDER_MEMBERSHIP, store.max_id(history),
                schemas.MEMBERSHIP_COLUMNS)
     written = store.read_store(spark, path, schemas.MEMBERSHIP).join(
@@ -221,7 +222,7 @@ def popularity_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = table(spark, base_dir, "landing_manifest").select("run_ts").distinct()
     rows = backfill_popularity(table(spark, base_dir, "landed_pages"), watched(spark, base_dir),
                                table(spark, base_dir, "artist_fetches"), runs)
-    path = _stores(spark, base_dir, membership=False)["popularity"]
+    path = seed_stores(spark, base_dir, membership=False)["popularity"]
     write_runs(rows, path, run_list(runs), ["date"] + ID_ORDER_POPULARITY, store.max_id(history),
                schemas.POPULARITY_COLUMNS)
     written = store.read_store(spark, path, schemas.POPULARITY).join(

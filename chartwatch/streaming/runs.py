@@ -113,7 +113,7 @@ def landed_rows(spark: SparkSession, path: str, schema, manifest: DataFrame) ->
 
 
 def _stream_tables(spark: SparkSession, base_dir: str, membership: bool, popularity: bool):
-    paths = daily._stores(spark, base_dir, membership=membership, popularity=popularity)
+    paths = daily.seed_stores(spark, base_dir, membership=membership, popularity=popularity)
     query = start_stream(spark, base_dir.rstrip("/"), "landing_manifest.parquet",
                          table(spark, base_dir, "landed_pages"), watched(spark, base_dir),
                          table(spark, base_dir, "artist_fetches"), paths.get("membership"),
