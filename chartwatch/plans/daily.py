@@ -18,6 +18,7 @@ from chartwatch.operators import history as hist_ops
 from chartwatch.operators import landing as landing_ops
 from chartwatch.operators import replay as replay_ops
 from chartwatch.operators import snapshots as snap_ops
+from chartwatch.operators.fetches import current_readings
 from chartwatch.plans.common import (
     CREDITS_SQL, ITEMS_SQL, PAGES_SQL, READINGS_SQL, WATCHED_SQL,
     earliest_landed_run, earliest_manifest_run, table, watched,
@@ -89,39 +90,61 @@ def ensure_store(spark: SparkSession, path: str, seed: DataFrame) -> str:
     return path
 
 
-def backfill_membership(pages: DataFrame, watched_df: DataFrame, history: DataFrame, runs: DataFrame,
-                        reentry: str = "stay") -> DataFrame:
-    """The rows one daily run per run of ``runs`` (a ``run_ts`` frame) would append, in time order.
+def landing_facts(pages: DataFrame, watched_df: DataFrame, runs: DataFrame) -> DataFrame:
+    """Compact, checkpointed facts of the landed pages of watched playlists at ``runs``.
 
-    The landings are resolved once into compact facts (one row per complete
-    landing plus its distinct playlist-artist rows), which are checkpointed
-    with the start state before the replay reads them several times.
+    One row per distinct (playlist_id, landing name, artist_id, artist_name,
+    run_ts) credit with the landing's ``complete`` flag (``member`` true), plus
+    one marker row per complete landing, empty ones included (``member``
+    false). The landed pages, the largest input, are resolved once; the
+    membership replay and the popularity readings both read these facts.
     """
-    first = runs.agg(F.min("run_ts")).first()[0]
     landed = pages.join(F.broadcast(runs.select("run_ts").distinct()), "run_ts", "left_semi")
-    resolved = landing_ops.complete_pages(landed, watched_df)
-    landings = (resolved.select("playlist_id", "run_ts").distinct()
-                .select("playlist_id", F.lit(None).cast("string").alias("playlist_name"),
-                        F.lit(None).cast("string").alias("artist_id"),
-                        F.lit(None).cast("string").alias("artist_name"), "run_ts", F.lit(False).alias("member")))
-    snapshot = (snap_ops.membership_snapshot(landing_ops.credits(resolved))
-                .select("playlist_id", "playlist_name", "artist_id", "artist_name",
-                        F.col("date").alias("run_ts"), F.lit(True).alias("member")))
-    facts = store.materialize(snapshot.unionByName(landings))
+    resolved = landing_ops.resolve_pages(landed, watched_df)
+    credit_rows = (landing_ops.credits(resolved)
+                   .select("playlist_id", "playlist_name", "artist_id", "artist_name", "run_ts", "complete")
+                   .distinct().withColumn("member", F.lit(True)))
+    markers = (resolved.where(F.col("complete")).select("playlist_id", "run_ts").distinct()
+               .select("playlist_id", F.lit(None).cast("string").alias("playlist_name"),
+                       F.lit(None).cast("string").alias("artist_id"),
+                       F.lit(None).cast("string").alias("artist_name"), "run_ts",
+                       F.lit(True).alias("complete"), F.lit(False).alias("member")))
+    return store.materialize(credit_rows.unionByName(markers))
+
+
+def replay_from_facts(facts: DataFrame, history: DataFrame, watched_df: DataFrame, first,
+                      reentry: str = "stay") -> DataFrame:
+    """The membership rows of the facts' complete landings, replayed from the stored state before ``first``."""
+    complete = facts.where(F.col("complete"))
+    complete_runs = complete.where(~F.col("member")).select("playlist_id", "run_ts")
+    members = complete.where(F.col("member")).select(
+        "playlist_id", "playlist_name", "artist_id", "artist_name", "run_ts")
     start = store.materialize(hist_ops.latest_batch(history, watched_df, before=first))
-    complete_runs = facts.where(~F.col("member")).select("playlist_id", "run_ts")
-    members = facts.where(F.col("member")).drop("member")
     return replay_ops.replay_membership(complete_runs, members, start, reentry)
 
 
+def popularity_from_facts(facts: DataFrame, fetches: DataFrame, runs: DataFrame) -> DataFrame:
+    """One reading per credited (artist_id, artist_name) per run of the facts, complete or not."""
+    spellings = (facts.where(F.col("member") & F.col("artist_id").isNotNull())
+                 .select("run_ts", "artist_id", "artist_name").distinct())
+    run_fetches = fetches.join(F.broadcast(runs.select("run_ts").distinct()), "run_ts", "left_semi")
+    readings = current_readings(run_fetches).select(
+        "run_ts", F.col("id").alias("artist_id"), "popularity")
+    return (spellings.join(readings, ["run_ts", "artist_id"], "left")
+            .select("artist_id", "artist_name", F.col("run_ts").alias("date"), "popularity"))
+
+
+def backfill_membership(pages: DataFrame, watched_df: DataFrame, history: DataFrame, runs: DataFrame,
+                        reentry: str = "stay") -> DataFrame:
+    """The rows one daily run per run of ``runs`` (a ``run_ts`` frame) would append, in time order."""
+    first = runs.agg(F.min("run_ts")).first()[0]
+    return replay_from_facts(landing_facts(pages, watched_df, runs), history, watched_df, first, reentry)
+
+
 def backfill_popularity(pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,
                         runs: DataFrame) -> DataFrame:
     """The popularity rows every run of ``runs`` would append (columns without ids)."""
-    run_set = F.broadcast(runs.select("run_ts").distinct())
-    landed = pages.join(run_set, "run_ts", "left_semi")
-    resolved = landing_ops.resolve_pages(landed, watched_df)
-    return (snap_ops.popularity_snapshot(landing_ops.credits(resolved), fetches.join(run_set, "run_ts", "left_semi"))
-            .select("artist_id", "artist_name", "date", "popularity"))
+    return popularity_from_facts(landing_facts(pages, watched_df, runs), fetches, runs)
 
 
 def write_runs(rows: DataFrame, store_path: str, runs: list, id_order: list, start: int,

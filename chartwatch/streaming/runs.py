@@ -48,41 +48,46 @@ def _frame(spark: SparkSession, run_ids: list) -> DataFrame:
         F.timestamp_micros("run_id").alias("run_ts"))
 
 
-def apply_popularity_runs(spark: SparkSession, runs: list, pages: DataFrame, watched_df: DataFrame,
-                          fetches: DataFrame, popularity_path: str) -> None:
-    """Append, in one job, the readings of every announced run not yet in the popularity table."""
-    present = store.generations(spark, popularity_path)
-    ids = _run_ids(spark, runs)
-    fresh = sorted({ids[r] for r in runs if ids[r] not in present})
-    if not fresh:
-        return
-    run_frame = _frame(spark, fresh)
-    history = store.read_store(spark, popularity_path, schemas.POPULARITY)
-    rows = daily.backfill_popularity(pages, watched_df, fetches, run_frame)
-    daily.write_runs(rows, popularity_path, daily.run_list(run_frame), ["date"] + daily.ID_ORDER_POPULARITY,
-                     store.max_id(history), schemas.POPULARITY_COLUMNS)
-
-
-def apply_membership_runs(spark: SparkSession, runs: list, pages: DataFrame, watched_df: DataFrame,
-                          membership_path: str) -> None:
-    """Write the membership rows of newly announced runs, recomputing later runs if one came late.
-
-    Which runs are already written is read from the table itself, so a restart
-    knows them as well as the running job does.
+def apply_runs(spark: SparkSession, runs: list, pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,
+               membership_path: str | None, popularity_path: str | None) -> None:
+    """Bring both tables up to date with a batch of announced runs.
+
+    Popularity: every announced run not yet in the table is appended.
+    Membership: the runs not yet written are replayed from the stored state
+    before the earliest of them, together with every later run already
+    written, which a late announcement changes. Which runs are written is read
+    from the tables themselves, so a restart knows them as well as the running
+    job does. The landed pages of all those runs are resolved once.
     """
-    present = store.generations(spark, membership_path)
     ids = _run_ids(spark, runs)
-    fresh = [r for r in runs if ids[r] not in present]
-    if not fresh:
+    pop_fresh = set()
+    if popularity_path:
+        present = store.generations(spark, popularity_path)
+        pop_fresh = {ids[r] for r in runs if ids[r] not in present}
+    redo = set()
+    first = None
+    if membership_path:
+        present = store.generations(spark, membership_path)
+        fresh = [r for r in runs if ids[r] not in present]
+        if fresh:
+            first = min(fresh)
+            redo = {rid for rid in present if rid > ids[first]} | {ids[r] for r in fresh}
+    if not pop_fresh and not redo:
         return
-    first = min(fresh)
-    later = [rid for rid in present if rid > ids[first]]
-    run_frame = _frame(spark, sorted(set(later) | {ids[r] for r in fresh}))
-    history = store.read_store(spark, membership_path, schemas.MEMBERSHIP)
-    before = history.where(F.col("date") < F.lit(first))
-    rows = daily.backfill_membership(pages, watched_df, before, run_frame)
-    daily.write_runs(rows, membership_path, daily.run_list(run_frame), ["date"] + daily.ID_ORDER_MEMBERSHIP,
-                     store.max_id(before), schemas.MEMBERSHIP_COLUMNS)
+    facts = daily.landing_facts(pages, watched_df, _frame(spark, sorted(pop_fresh | redo)))
+    if pop_fresh:
+        pop_runs = _frame(spark, sorted(pop_fresh))
+        history = store.read_store(spark, popularity_path, schemas.POPULARITY)
+        rows = daily.popularity_from_facts(facts.join(pop_runs, "run_ts", "left_semi"), fetches, pop_runs)
+        daily.write_runs(rows, popularity_path, daily.run_list(pop_runs), ["date"] + daily.ID_ORDER_POPULARITY,
+                         store.max_id(history), schemas.POPULARITY_COLUMNS)
+    if redo:
+        redo_runs = _frame(spark, sorted(redo))
+        history = store.read_store(spark, membership_path, schemas.MEMBERSHIP)
+        before = history.where(F.col("date") < F.lit(first))
+        rows = daily.replay_from_facts(facts.join(redo_runs, "run_ts", "left_semi"), before, watched_df, first)
+        daily.write_runs(rows, membership_path, daily.run_list(redo_runs), ["date"] + daily.ID_ORDER_MEMBERSHIP,
+                         store.max_id(before), schemas.MEMBERSHIP_COLUMNS)
 
 
 def start_stream(spark: SparkSession, manifest_dir: str, manifest_glob: str, pages: DataFrame,
@@ -94,12 +99,8 @@ def start_stream(spark: SparkSession, manifest_dir: str, manifest_glob: str, pag
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         runs = _announced(batch)
-        if not runs:
-            return
-        if popularity_path:
-            apply_popularity_runs(spark, runs, pages, watched_df, fetches, popularity_path)
-        if membership_path:
-            apply_membership_runs(spark, runs, pages, watched_df, membership_path)
+        if runs:
+            apply_runs(spark, runs, pages, watched_df, fetches, membership_path, popularity_path)
 
     return (manifests.writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint)
