@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwatch import schemas
+from chartwatch.operators import diff as diff_ops
 from chartwatch.operators import history as hist_ops
 from chartwatch.operators import landing as landing_ops
 from chartwatch.operators import replay as replay_ops
@@ -52,21 +53,42 @@ def popularity_rows(pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,
     return snap_ops.popularity_snapshot(landing_ops.credits(resolved), run_fetches)
 
 
+def diff_from_facts(facts: DataFrame, history: DataFrame, run_ts, reentry: str = "stay") -> DataFrame:
+    """The diff of one run from its landing facts (see ``landing_facts``)."""
+    complete = facts.where(F.col("complete") & (F.col("run_ts") == F.lit(run_ts)))
+    new = complete.where(F.col("member")).select("playlist_id", "playlist_name", "artist_id", "artist_name")
+    compared = complete.where(~F.col("member")).select("playlist_id")
+    old = hist_ops.latest_batch(history, compared, before=run_ts)
+    return diff_ops.diff_membership(old, new, run_ts, reentry)
+
+
 def append_popularity_run(spark: SparkSession, pages: DataFrame, watched_df: DataFrame,
-                          fetches: DataFrame, store_path: str, run_ts) -> DataFrame:
-    """Append the run's popularity readings with ids above the stored ones; return them."""
+                          fetches: DataFrame, store_path: str, run_ts,
+                          rows: DataFrame | None = None) -> DataFrame:
+    """Append the run's popularity readings with ids above the stored ones; return them.
+
+    ``rows`` may carry readings already derived (``popularity_from_facts``).
+    """
     _, start = _prior(spark, store_path, schemas.POPULARITY, run_ts)
-    rows = popularity_rows(pages, watched_df, fetches, run_ts)
+    if rows is None:
+        rows = popularity_rows(pages, watched_df, fetches, run_ts)
     rows = store.assign_row_ids(rows, ID_ORDER_POPULARITY, start, "id").select(*schemas.POPULARITY_COLUMNS)
     store.write_run(rows, store_path, run_ts)
     return store.read_store(spark, store_path, schemas.POPULARITY).where(F.col("date") == F.lit(run_ts))
 
 
 def append_membership_run(spark: SparkSession, pages: DataFrame, watched_df: DataFrame,
-                          store_path: str, run_ts, reentry: str = "stay") -> DataFrame:
-    """Append the run's in/out/stay rows with ids above the stored ones; return them."""
+                          store_path: str, run_ts, reentry: str = "stay",
+                          facts: DataFrame | None = None) -> DataFrame:
+    """Append the run's in/out/stay rows with ids above the stored ones; return them.
+
+    With ``facts`` (``landing_facts`` of the run) the landed pages are not resolved again.
+    """
     prior, start = _prior(spark, store_path, schemas.MEMBERSHIP, run_ts)
-    diff = run_diff(pages, prior, watched_df, run_ts, reentry)
+    if facts is None:
+        diff = run_diff(pages, prior, watched_df, run_ts, reentry)
+    else:
+        diff = diff_from_facts(facts, prior, run_ts, reentry)
     rows = store.assign_row_ids(diff, ID_ORDER_MEMBERSHIP, start, "id").select(*schemas.MEMBERSHIP_COLUMNS)
     store.write_run(rows, store_path, run_ts)
     return store.read_store(spark, store_path, schemas.MEMBERSHIP).where(F.col("date") == F.lit(run_ts))
@@ -74,13 +96,16 @@ def append_membership_run(spark: SparkSession, pages: DataFrame, watched_df: Dat
 
 def run_daily(spark: SparkSession, pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,
               membership_path: str, popularity_path: str, run_ts, reentry: str = "stay") -> DataFrame:
-    """One daily run: popularity readings first, then the membership diff. Returns the diff rows."""
-    pages = pages.where(F.col("run_ts") == F.lit(run_ts)).persist()
-    try:
-        append_popularity_run(spark, pages, watched_df, fetches, popularity_path, run_ts)
-        return append_membership_run(spark, pages, watched_df, membership_path, run_ts, reentry)
-    finally:
-        pages.unpersist()
+    """One daily run: popularity readings first, then the membership diff. Returns the diff rows.
+
+    The run's landed pages are resolved once into checkpointed landing facts
+    that both halves read.
+    """
+    run = spark.createDataFrame([(run_ts,)], "run_ts timestamp")
+    facts = landing_facts(pages.where(F.col("run_ts") == F.lit(run_ts)), watched_df, run)
+    append_popularity_run(spark, pages, watched_df, fetches, popularity_path, run_ts,
+                          rows=popularity_from_facts(facts, fetches, run))
+    return append_membership_run(spark, pages, watched_df, membership_path, run_ts, reentry, facts=facts)
 
 
 def ensure_store(spark: SparkSession, path: str, seed: DataFrame) -> str:
