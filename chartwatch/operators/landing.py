@@ -8,9 +8,11 @@ one without a ``next`` link; departures are judged only on complete landings.
 Copies are collapsed by an aggregate keyed by the page (the copy with the
 greatest landed_at wins), which Spark combines map-side, so even a page landed
 a great many times reaches the shuffle about once per task. Landing-level
-facts are then windows over one hash partitioning on (playlist_id, run_ts),
-which the later per-landing distincts reuse. A landing is one playlist's track
-list for one day, so a window group is bounded by the longest playlist.
+facts (page count, completeness, page 0's name) are another aggregate over
+narrow columns, joined back to the pages on (playlist_id, run_ts): no task
+ever gathers a whole landing, however large one playlist's landing grows. The
+facts hold one small row per landing, so adaptive execution broadcasts them
+when they are small and splits a skewed landing when they are not.
 """
 
 from __future__ import annotations
@@ -34,48 +36,55 @@ def keyed_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def resolve_pages(pages: DataFrame, watched: DataFrame | None = None) -> DataFrame:
-    """One row per landed page (latest copy), tagged with facts about its landing.
+def latest_copies(pages: DataFrame, watched: DataFrame | None = None) -> DataFrame:
+    """One row per landed page (run_ts, uri, page_no): the copy with the greatest landed_at.
 
-    Adds ``playlist_name`` (page 0's name, null without a page 0),
-    ``landing_pages`` (distinct page numbers), ``landing_items`` and
-    ``complete``. With ``watched`` (a ``playlist_id`` frame), pages of other
-    playlists are dropped before the shuffle.
+    With ``watched`` (a ``playlist_id`` frame), pages of other playlists are
+    dropped before the shuffle.
     """
     p = keyed_pages(pages)
     if watched is not None:
         p = p.join(watched.select("playlist_id"), "playlist_id", "left_semi")
     latest = F.max(F.struct("landed_at", "next", "page_name", "items")).alias("_copy")
-    p = (p.groupBy(*LANDING_KEY, "uri", "page_no").agg(latest)
-         .select(*LANDING_KEY, "uri", "page_no", "_copy.*"))
-    landing = Window.partitionBy(*LANDING_KEY)
-    p = p.withColumns({
-        "landing_pages": F.size(F.collect_set("page_no").over(landing)).cast("long"),
-        "_rows": F.count(F.lit(1)).over(landing),
-        "_min_page": F.min("page_no").over(landing),
-        "_max_page": F.max("page_no").over(landing),
-        "_null_next": F.sum(F.col("next").isNull().cast("int")).over(landing),
-        "landing_items": F.sum(F.coalesce(F.size("items"), F.lit(0))).over(landing).cast("long"),
-        "playlist_name": F.max(F.when(F.col("page_no") == 0, F.col("page_name"))).over(landing),
-    })
-    p = p.withColumn("_last_open", F.max(
-        F.when(F.col("page_no") == F.col("_max_page"), F.col("next").isNotNull())).over(landing))
+    return (p.groupBy(*LANDING_KEY, "uri", "page_no").agg(latest)
+            .select(*LANDING_KEY, "uri", "page_no", "_copy.*"))
+
+
+def landing_facts(pages_once: DataFrame) -> DataFrame:
+    """One row per (playlist_id, run_ts) landing: distinct pages, items, page 0's name, completeness."""
+    facts = pages_once.groupBy(*LANDING_KEY).agg(
+        F.count_distinct("page_no").alias("landing_pages"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("page_no").alias("_min_page"),
+        F.max("page_no").alias("_max_page"),
+        F.sum(F.col("next").isNull().cast("int")).alias("_null_next"),
+        F.sum(F.coalesce(F.size("items"), F.lit(0))).cast("long").alias("landing_items"),
+        F.max(F.when(F.col("page_no") == 0, F.col("page_name"))).alias("playlist_name"),
+        F.max(F.struct(F.col("page_no"), F.col("next").isNotNull().alias("open"))).alias("_last"))
     complete = ((F.col("_min_page") == 0)
                 & (F.col("landing_pages") == F.col("_rows"))
                 & (F.col("_max_page") == F.col("_rows") - 1)
                 & (F.col("_null_next") == 1)
-                & ~F.col("_last_open"))
-    return p.withColumn("complete", complete).drop("_rows", "_min_page", "_max_page",
-                                                   "_null_next", "_last_open")
+                & ~F.col("_last.open"))
+    return facts.select(*LANDING_KEY, "landing_pages", "landing_items", "playlist_name",
+                        complete.alias("complete"))
+
+
+def resolve_pages(pages: DataFrame, watched: DataFrame | None = None) -> DataFrame:
+    """One row per landed page (latest copy), tagged with facts about its landing.
+
+    Adds ``playlist_name`` (page 0's name, null without a page 0),
+    ``landing_pages`` (distinct page numbers), ``landing_items`` and
+    ``complete``.
+    """
+    pages_once = latest_copies(pages, watched)
+    return pages_once.join(landing_facts(pages_once), LANDING_KEY)
 
 
 def landing_status(pages: DataFrame) -> DataFrame:
     """One row per (playlist_id, run_ts) landing: distinct pages, items, completeness."""
-    r = resolve_pages(pages)
-    return (r.groupBy(*LANDING_KEY)
-            .agg(F.max("landing_pages").alias("pages"),
-                 F.max("landing_items").alias("items"),
-                 F.max("complete").alias("complete")))
+    return landing_facts(latest_copies(pages)).select(
+        *LANDING_KEY, F.col("landing_pages").alias("pages"), F.col("landing_items").alias("items"), "complete")
 
 
 def complete_pages(pages: DataFrame, watched: DataFrame | None = None) -> DataFrame:

@@ -54,7 +54,7 @@ def popularity_rows(pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,
 
 
 def diff_from_facts(facts: DataFrame, history: DataFrame, run_ts, reentry: str = "stay") -> DataFrame:
-    """The diff of one run from its landing facts (see ``landing_facts``)."""
+    """The diff of one run from its landing facts (see ``credit_facts``)."""
     complete = facts.where(F.col("complete") & (F.col("run_ts") == F.lit(run_ts)))
     new = complete.where(F.col("member")).select("playlist_id", "playlist_name", "artist_id", "artist_name")
     compared = complete.where(~F.col("member")).select("playlist_id")
@@ -82,7 +82,7 @@ def append_membership_run(spark: SparkSession, pages: DataFrame, watched_df: Dat
                           facts: DataFrame | None = None) -> DataFrame:
     """Append the run's in/out/stay rows with ids above the stored ones; return them.
 
-    With ``facts`` (``landing_facts`` of the run) the landed pages are not resolved again.
+    With ``facts`` (``credit_facts`` of the run) the landed pages are not resolved again.
     """
     prior, start = _prior(spark, store_path, schemas.MEMBERSHIP, run_ts)
     if facts is None:
@@ -102,7 +102,7 @@ def run_daily(spark: SparkSession, pages: DataFrame, watched_df: DataFrame, fetc
     that both halves read.
     """
     run = spark.createDataFrame([(run_ts,)], "run_ts timestamp")
-    facts = landing_facts(pages.where(F.col("run_ts") == F.lit(run_ts)), watched_df, run)
+    facts = credit_facts(pages.where(F.col("run_ts") == F.lit(run_ts)), watched_df, run)
     append_popularity_run(spark, pages, watched_df, fetches, popularity_path, run_ts,
                           rows=popularity_from_facts(facts, fetches, run))
     return append_membership_run(spark, pages, watched_df, membership_path, run_ts, reentry, facts=facts)
@@ -115,7 +115,7 @@ def ensure_store(spark: SparkSession, path: str, seed: DataFrame) -> str:
     return path
 
 
-def landing_facts(pages: DataFrame, watched_df: DataFrame, runs: DataFrame) -> DataFrame:
+def credit_facts(pages: DataFrame, watched_df: DataFrame, runs: DataFrame) -> DataFrame:
     """Compact, checkpointed facts of the landed pages of watched playlists at ``runs``.
 
     One row per distinct (playlist_id, landing name, artist_id, artist_name,
@@ -163,13 +163,13 @@ def backfill_membership(pages: DataFrame, watched_df: DataFrame, history: DataFr
                         reentry: str = "stay") -> DataFrame:
     """The rows one daily run per run of ``runs`` (a ``run_ts`` frame) would append, in time order."""
     first = runs.agg(F.min("run_ts")).first()[0]
-    return replay_from_facts(landing_facts(pages, watched_df, runs), history, watched_df, first, reentry)
+    return replay_from_facts(credit_facts(pages, watched_df, runs), history, watched_df, first, reentry)
 
 
 def backfill_popularity(pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,
                         runs: DataFrame) -> DataFrame:
     """The popularity rows every run of ``runs`` would append (columns without ids)."""
-    return popularity_from_facts(landing_facts(pages, watched_df, runs), fetches, runs)
+    return popularity_from_facts(credit_facts(pages, watched_df, runs), fetches, runs)
 
 
 def write_runs(rows: DataFrame, store_path: str, runs: list, id_order: list, start: int,

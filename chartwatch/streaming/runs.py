@@ -74,7 +74,7 @@ def apply_runs(spark: SparkSession, runs: list, pages: DataFrame, watched_df: Da
             redo = {rid for rid in present if rid > ids[first]} | {ids[r] for r in fresh}
     if not pop_fresh and not redo:
         return
-    facts = daily.landing_facts(pages, watched_df, _frame(spark, sorted(pop_fresh | redo)))
+    facts = daily.credit_facts(pages, watched_df, _frame(spark, sorted(pop_fresh | redo)))
     if pop_fresh:
         pop_runs = _frame(spark, sorted(pop_fresh))
         history = store.read_store(spark, popularity_path, schemas.POPULARITY)
