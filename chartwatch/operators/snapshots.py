@@ -13,8 +13,8 @@ def membership_snapshot(complete_credits: DataFrame) -> DataFrame:
 
     The distinct uses all four texts exactly, so one id with two spellings gives
     two rows, and a null artist id is a value. ``date`` is the run, ``status``
-    the placeholder 'stay'. The input is partitioned by (playlist_id, run_ts),
-    which already clusters this distinct, so it adds no shuffle.
+    the placeholder 'stay'. The distinct is combined map-side, so only distinct
+    rows reach its shuffle.
     """
     return (complete_credits
             .select("playlist_id", "playlist_name", "artist_id", "artist_name",
