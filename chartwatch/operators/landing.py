@@ -92,13 +92,22 @@ def complete_pages(pages: DataFrame, watched: DataFrame | None = None) -> DataFr
     return resolve_pages(pages, watched).where(F.col("complete"))
 
 
+def _landing_columns(pages: DataFrame) -> list[str]:
+    """Landing-level columns present on ``pages`` (resolved pages have them, latest copies not)."""
+    return [c for c in ("playlist_name", "complete") if c in pages.columns]
+
+
 def page_items(resolved: DataFrame) -> DataFrame:
-    """One row per item of each page, with its 0-based position; null tracks kept."""
+    """One row per item of each page, with its 0-based position; null tracks kept.
+
+    Works on resolved pages and on bare latest copies (``latest_copies``),
+    which lack the landing-level columns.
+    """
+    extra = _landing_columns(resolved)
     return (resolved
-            .select("run_ts", "playlist_id", "playlist_name", "page_name", "page_no",
-                    "complete", F.posexplode("items").alias("item_pos", "item"))
-            .select("run_ts", "playlist_id", "playlist_name", "page_name", "page_no",
-                    "complete", "item_pos",
+            .select("run_ts", "playlist_id", *extra, "page_name", "page_no",
+                    F.posexplode("items").alias("item_pos", "item"))
+            .select("run_ts", "playlist_id", *extra, "page_name", "page_no", "item_pos",
                     F.col("item.added_at").alias("added_at"),
                     F.col("item.track").alias("track")))
 
@@ -106,17 +115,18 @@ def page_items(resolved: DataFrame) -> DataFrame:
 def credits(resolved: DataFrame, name_from: str = "landing") -> DataFrame:
     """One row per artist credit of each available track, every credit kept.
 
-    ``playlist_name`` is page 0's name of the landing (``name_from='landing'``)
-    or the name on the page itself (``name_from='page'``). Items with a null
+    ``playlist_name`` is page 0's name of the landing (``name_from='landing'``,
+    resolved pages only) or the name on the page itself (``name_from='page'``). Items with a null
     track and tracks with an empty artist list give no rows.
     """
     items = page_items(resolved).where(F.col("track").isNotNull())
     name = F.col("playlist_name") if name_from == "landing" else F.col("page_name")
+    flags = [c for c in _landing_columns(resolved) if c == "complete"]
     return (items
-            .select("run_ts", "playlist_id", name.alias("playlist_name"), "page_no", "complete",
+            .select("run_ts", "playlist_id", name.alias("playlist_name"), "page_no", *flags,
                     "item_pos", "added_at", "track",
                     F.posexplode("track.artists").alias("credit_pos", "artist"))
-            .select("run_ts", "playlist_id", "playlist_name", "page_no", "complete",
+            .select("run_ts", "playlist_id", "playlist_name", "page_no", *flags,
                     "item_pos", "credit_pos",
                     F.col("track.id").alias("track_id"),
                     F.col("track.name").alias("track_name"),

@@ -48,9 +48,9 @@ def _prior(spark: SparkSession, path: str, schema, run_ts) -> tuple[DataFrame, i
 
 def popularity_rows(pages: DataFrame, watched_df: DataFrame, fetches: DataFrame, run_ts) -> DataFrame:
     """One reading per credited (artist_id, artist_name) of the run's landed watched pages."""
-    resolved = landing_ops.resolve_pages(pages.where(F.col("run_ts") == F.lit(run_ts)), watched_df)
+    copies = landing_ops.latest_copies(pages.where(F.col("run_ts") == F.lit(run_ts)), watched_df)
     run_fetches = fetches.where(F.col("run_ts") == F.lit(run_ts))
-    return snap_ops.popularity_snapshot(landing_ops.credits(resolved), run_fetches)
+    return snap_ops.popularity_snapshot(landing_ops.credits(copies, name_from="page"), run_fetches)
 
 
 def diff_from_facts(facts: DataFrame, history: DataFrame, run_ts, reentry: str = "stay") -> DataFrame:
@@ -168,8 +168,16 @@ def backfill_membership(pages: DataFrame, watched_df: DataFrame, history: DataFr
 
 def backfill_popularity(pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,
                         runs: DataFrame) -> DataFrame:
-    """The popularity rows every run of ``runs`` would append (columns without ids)."""
-    return popularity_from_facts(credit_facts(pages, watched_df, runs), fetches, runs)
+    """The popularity rows every run of ``runs`` would append (columns without ids).
+
+    Readings need neither completeness nor landing names, so the latest page
+    copies are flattened directly.
+    """
+    run_set = F.broadcast(runs.select("run_ts").distinct())
+    copies = landing_ops.latest_copies(pages.join(run_set, "run_ts", "left_semi"), watched_df)
+    run_fetches = fetches.join(run_set, "run_ts", "left_semi")
+    return (snap_ops.popularity_snapshot(landing_ops.credits(copies, name_from="page"), run_fetches)
+            .select("artist_id", "artist_name", "date", "popularity"))
 
 
 def write_runs(rows: DataFrame, store_path: str, runs: list, id_order: list, start: int,

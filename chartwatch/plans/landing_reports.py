@@ -29,13 +29,18 @@ def _watched_resolved(spark, base_dir, complete_only=False):
     return resolved.where(F.col("complete")) if complete_only else resolved
 
 
+def _watched_copies(spark, base_dir):
+    """Latest copies of watched playlists' pages, for reports that need no landing facts."""
+    return landing_ops.latest_copies(_pages(spark, base_dir), watched(spark, base_dir))
+
+
 def _complete_credits(spark, base_dir):
     return landing_ops.credits(_watched_resolved(spark, base_dir, complete_only=True))
 
 
 def landed_page_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every item of every latest page copy of watched playlists, null tracks included."""
-    items = landing_ops.page_items(_watched_resolved(spark, base_dir))
+    items = landing_ops.page_items(_watched_copies(spark, base_dir))
     artists = F.col("track.artists")
     return items.select(
         "run_ts", "playlist_id", F.col("page_name").alias("playlist_name"), "page_no", "item_pos",
@@ -51,7 +56,7 @@ def landing_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flatten_credits(spark: SparkSession, base_dir: str) -> DataFrame:
     """One wide row per artist credit of each available track of watched playlists."""
-    c = landing_ops.credits(_watched_resolved(spark, base_dir), name_from="page")
+    c = landing_ops.credits(_watched_copies(spark, base_dir), name_from="page")
     return c.select("run_ts", "playlist_id", "playlist_name", "page_no", "item_pos", "credit_pos",
                     "track_id", "track_name", "track_added_at", "track_popularity", "album_name",
                     "artist_id", "artist_name")
@@ -60,12 +65,12 @@ def flatten_credits(spark: SparkSession, base_dir: str) -> DataFrame:
 def flatten_credits_last(spark: SparkSession, base_dir: str) -> DataFrame:
     """Credit rows in which every row of a track carries the track's last listed artist,
     to reconcile with extracts that were flattened that way."""
-    return landing_ops.credits_last_artist(_watched_resolved(spark, base_dir))
+    return landing_ops.credits_last_artist(_watched_copies(spark, base_dir))
 
 
 def enrich_credit_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every credit with the same run's current popularity of its artist."""
-    c = landing_ops.credits(_watched_resolved(spark, base_dir))
+    c = landing_ops.credits(_watched_copies(spark, base_dir), name_from="page")
     return fetch_ops.enrich_credits(c, table(spark, base_dir, "artist_fetches")).select(
         "run_ts", "playlist_id", "page_no", "item_pos", "credit_pos", "artist_id", "artist_name",
         "artist_popularity")
@@ -73,7 +78,7 @@ def enrich_credit_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def popularity_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run: one reading per credited artist spelling over all landed watched pages."""
-    c = landing_ops.credits(_watched_resolved(spark, base_dir))
+    c = landing_ops.credits(_watched_copies(spark, base_dir), name_from="page")
     return snap_ops.popularity_snapshot(c, table(spark, base_dir, "artist_fetches"))
 
 
@@ -116,7 +121,7 @@ def popularity_reach_correlation(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def track_popularity_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    items = landing_ops.page_items(landing_ops.resolve_pages(_pages(spark, base_dir)))
+    items = landing_ops.page_items(landing_ops.latest_copies(_pages(spark, base_dir)))
     return reach_ops.track_popularity_series(items)
 
 
@@ -136,7 +141,7 @@ def playlist_renames(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def track_additions_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reach_ops.track_additions_daily(landing_ops.page_items(_watched_resolved(spark, base_dir)))
+    return reach_ops.track_additions_daily(landing_ops.page_items(_watched_copies(spark, base_dir)))
 
 
 def artist_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,7 +171,7 @@ def approx_popularity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def approx_top_credited_artists(spark: SparkSession, base_dir: str) -> DataFrame:
-    credit_rows = landing_ops.credits(landing_ops.resolve_pages(_pages(spark, base_dir)))
+    credit_rows = landing_ops.credits(landing_ops.latest_copies(_pages(spark, base_dir)), name_from="page")
     return approx_ops.top_credited_artists(credit_rows, 0.01)
 
 
@@ -185,11 +190,11 @@ def page_landing_issues(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def credit_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality_ops.credit_quality_daily(landing_ops.page_items(_watched_resolved(spark, base_dir)))
+    return quality_ops.credit_quality_daily(landing_ops.page_items(_watched_copies(spark, base_dir)))
 
 
 def unmatched_credit_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
-    credit_rows = landing_ops.credits(landing_ops.resolve_pages(_pages(spark, base_dir)))
+    credit_rows = landing_ops.credits(landing_ops.latest_copies(_pages(spark, base_dir)), name_from="page")
     return quality_ops.unmatched_credit_fetches(credit_rows, table(spark, base_dir, "artist_fetches"))
 
 

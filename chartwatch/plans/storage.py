@@ -69,7 +69,7 @@ def popularity_fixes_upsert(spark: SparkSession, base_dir: str, out_dir: str | N
 
 def flat_extract(pages: DataFrame, watched_df: DataFrame, fetches: DataFrame) -> DataFrame:
     """Wide credit rows of every latest page copy of watched playlists, with artist popularity."""
-    credit_rows = landing_ops.credits(landing_ops.resolve_pages(pages, watched_df), name_from="page")
+    credit_rows = landing_ops.credits(landing_ops.latest_copies(pages, watched_df), name_from="page")
     return fetch_ops.enrich_credits(credit_rows, fetches).select(*[f.name for f in schemas.FLAT_WIDE.fields])
 
 
