@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from chartwatch.llm.byte_pairs import decode, encode
 from chartwatch.llm.exact_dedup import DigestIndex
+from chartwatch.llm.line_dedup import drop_repeated_lines
+from chartwatch.llm.mixing import domain_rates
+from chartwatch.llm.near_duplicates import near_duplicates
+from chartwatch.llm.nearest import nearest
 from chartwatch.llm.secret_scan import RULES, Ledger
 from chartwatch.llm.sharding import assign_shards
 from chartwatch.llm.storage import scratch_path
 from chartwatch.llm.token_counts import count_tokens
+from chartwatch.llm.toxicity import Network, fit, score, threshold
 
 #: A model's context; longer texts are reported.
 CONTEXT_TOKENS = 512
+#: Shares of words that good and poor texts should have in a training mix.
+QUALITY_TARGETS = {"good": 0.95, "poor": 0.05}
 SHARDS = [f"shard-{k:03d}" for k in range(256)]
 
 
@@ -46,7 +53,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document: how many of each kind, and where."""
     found = Ledger(spark, scratch_path(spark, "secret-ledger")).scan(table(spark, tables_dir, "documents"))
     place = F.transform("findings", lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
-    counts = [F.size(F.filter("findings", lambda x, k=rule.kind: x["kind"] == k)).cast("bigint").alias(f"n_{rule.kind}") for rule in RULES]
+    kinds = F.col("findings.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("bigint").alias(f"n_{rule.kind}") for rule in RULES]
     spans = F.array_join(place, ",")
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
 
@@ -63,3 +71,54 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents repeat another's text up to white space, and which of them stays."""
     index = DigestIndex(spark, scratch_path(spark, "digest-index"))
     return index.add(table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, and the one of each group that stays."""
+    return near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def held_out(key: str = "doc_id"):
+    """Whether a document's label is kept from training: a fifth of all, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_network(spark: SparkSession, tables_dir: str) -> Network:
+    """The classifier trained on the labelled documents that are not held out."""
+    labels = table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+    return fit(table(spark, tables_dir, "documents").select("doc_id", "text", "lang").join(labels, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; `rejected` applies the threshold of the document's language."""
+    net = toxicity_network(spark, tables_dir)
+    scored = score(table(spark, tables_dir, "documents").select("doc_id", "text", "lang"), net)
+    limit = threshold(net)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), (F.col("score") >= limit).alias("rejected"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all others."""
+    return nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without lines that repeat an earlier line of the corpus."""
+    return drop_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def quality_rates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """How often to draw each document so that good texts make up their target share of words.
+
+    The labelled documents say what good and poor texts look like.
+    """
+    domain = F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    labels = table(spark, tables_dir, "labels").select("doc_id", domain.alias("domain"))
+    labelled = table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return domain_rates(docs, labelled, QUALITY_TARGETS)
+
+
+def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality membership and sampling rate of every document."""
+    rated = quality_rates(spark, table(spark, tables_dir, "documents").select("doc_id", "source", "text"), tables_dir)
+    return rated.select("doc_id", "source", "n_words", F.col("membership")[0].alias("p_good"), "rate")
