@@ -2,8 +2,8 @@
 
 A naive Bayes classifier learns from a table of labelled documents how each domain's texts
 look, and gives every document a probability for each domain. Projected gradient steps then
-fit a rate for each document, never below zero and close to one, so that the expected tokens
-of the domains match the targets. A rate is how often the document should be seen.
+fit a rate for each document by least squares, never below zero and as close to one as can be,
+so that the expected words of the domains match the targets. A rate is how often the document should be seen.
 
 The classifier reads a few binned measures of a text. Documents that agree in all of them have
 equal probabilities and so equal rates, so the steps run over one row for each combination.
@@ -19,22 +19,31 @@ from pyspark.sql import functions as F
 
 from chartwatch.llm.storage import written
 
-#: Gradient steps at most, the relative error of every domain at which they stop, and the pull of rates towards one.
-STEPS, TOLERANCE, PULL = 60, 0.002, 0.001
+#: Gradient steps at most, and the error of every domain, relative to its size, at which they stop.
+STEPS, TOLERANCE = 60, 0.002
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """Binned measures of a text's style, each a small whole number; a null or empty text has its own bins."""
-    text = F.coalesce(text, F.lit(""))
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    count = F.size(words)
-    share = lambda part, whole, bins: F.when(whole > 0, F.least(F.floor(part * bins / whole), F.lit(bins - 1))).otherwise(-1).cast("int")
-    symbols = F.length(F.regexp_replace(text, r"[\p{L}\p{N}\s.,;:!?'()-]+", ""))
-    return {
-        "distinct_words": share(F.size(F.array_distinct(words)), count, 12),
-        "symbols": share(symbols, F.length(text), 40),
-        "word_length": F.when(count > 0, F.least(F.floor(F.length(text) / count), F.lit(15))).otherwise(-1).cast("int"),
-    }
+MEASURES = ("distinct_words", "symbols", "word_length")
+
+
+def measured(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add `_words`, the number of words, and binned measures of a text's style, each a small whole number.
+
+    A null or empty text has bins of its own.
+    """
+    body = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.withColumn("_list", F.array_remove(F.split(body, r"[\x20\x09-\x0D]+"), ""))
+    # every size is a column of its own, so that no text is cut up twice
+    rows = rows.withColumns({
+        "_words": F.size("_list"), "_distinct": F.size(F.array_distinct("_list")), "_length": F.length(body),
+        "_odd": F.length(F.regexp_replace(body, r"[\p{L}\p{N}\s.,;:!?'()-]+", "")),
+    }).drop("_list")
+    share = lambda part, whole, bins: F.when(F.col(whole) > 0, F.least(F.floor(F.col(part) * bins / F.col(whole)), F.lit(bins - 1))).otherwise(-1).cast("int")
+    rows = rows.withColumns({
+        "_distinct_words": share("_distinct", "_words", 12), "_symbols": share("_odd", "_length", 40),
+        "_word_length": F.when(F.col("_words") > 0, F.least(F.floor(F.col("_length") / F.col("_words")), F.lit(15))).otherwise(-1).cast("int"),
+    })
+    return rows.drop("_distinct", "_length", "_odd")
 
 
 def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -47,9 +56,9 @@ def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     domains are equally likely for every document.
     """
     domains, total = [*targets], sum(targets.values())
-    names = [*measures(F.lit(""))]
+    names = [f"_{m}" for m in MEASURES]
     added = ["membership", "n_words", "rate"]
-    binned = labelled.where(F.col("domain").isin(domains)).select("domain", F.array(*measures(F.col("text")).values()).alias("bins"))
+    binned = measured(labelled.where(F.col("domain").isin(domains)).select("domain", "text")).select("domain", F.array(*names).alias("bins"))
     counts = binned.select("domain", F.posexplode("bins").alias("measure", "bin")).groupBy("domain", "measure", "bin").count().collect()
     seen = {(r["domain"], r["measure"], r["bin"]): r["count"] for r in counts}
     size = {d: sum(n for (domain, measure, _), n in seen.items() if domain == d and measure == 0) for d in domains}
@@ -66,13 +75,11 @@ def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
                 found = found + (F.coalesce(F.try_element_at(F.create_map(*table), column), F.lit(0.0)) if table else F.lit(0.0))
             return found
 
-        scores = F.array(*(score(d) for d in domains))
-        likely = F.transform(scores, lambda s: F.exp(s - F.array_max(scores)))
-        return F.transform(likely, lambda x: x / F.aggregate(likely, F.lit(0.0), lambda a, b: a + b))
+        scores = F.array(F.array(*(score(d) for d in domains)))
+        share = lambda all_, s: F.lit(1.0) / F.aggregate(all_, F.lit(0.0), lambda total, other: total + F.exp(other - s))
+        return F.transform(scores, lambda all_: F.transform(all_, lambda s: share(all_, s)))[0]
 
-    own = measures(F.col(text))
-    words = F.size(F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != ""))
-    cells = docs.select(*(c.alias(n) for n, c in own.items()), words.alias("words")).groupBy(*names).agg(F.sum("words").alias("words"))
+    cells = measured(docs.select(text), text).groupBy(*names).agg(F.sum("_words").alias("words"))
     cells = written(cells.withColumn("membership", membership([F.col(n) for n in names])), "mixing-cells")
 
     def totals(rate: Column) -> list[float]:
@@ -83,15 +90,11 @@ def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     budget = min((h * total / targets[d] for h, d in zip(have, domains) if targets[d] > 0), default=0)
     goal = [budget * targets[d] / total for d in domains]
     scale = sum(have) or 1.0
-    slopes: list[list[float]] = []
+    slope = [0.0] * len(domains)
 
     def rate(member: Column) -> Column:
-        """The rate after the steps so far, which all start from one."""
-        if not slopes:
-            return F.lit(1.0)
-        dot = lambda slope: F.aggregate(F.zip_with(slope, member, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-        steps = F.array(*(F.array(*map(F.lit, s)) for s in slopes))
-        return F.aggregate(steps, F.lit(1.0), lambda r, slope: F.greatest(F.lit(0.0), r - dot(slope) - PULL * (r - 1)))
+        """Where the steps so far lead from one, projected to zero or more."""
+        return F.greatest(F.lit(0.0), sum((F.lit(-s) * member[k] for k, s in enumerate(slope)), F.lit(1.0)))
 
     for _ in range(STEPS):
         got = totals(rate(F.col("membership")))
@@ -99,10 +102,9 @@ def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
         errors = [(g - t) / max(t, h, 1e-9 * scale) for g, t, h in zip(got, goal, have)]
         if max(map(abs, errors), default=0) <= TOLERANCE:
             break
-        slopes.append([0.9 * e for e in errors])
-    rows = docs.drop(*added).withColumns({f"_{n}": c for n, c in own.items()}).withColumn("n_words", words)
-    rows = rows.withColumn("membership", membership([F.col(f"_{n}") for n in names]))
-    return rows.withColumn("rate", rate(F.col("membership"))).select(*docs.drop(*added).columns, *added)
+        slope = [s + e for s, e in zip(slope, errors)]
+    rows = measured(docs.drop(*added), text).withColumn("membership", membership([F.col(n) for n in names]))
+    return rows.select(*docs.drop(*added).columns, "membership", F.col("_words").alias("n_words"), rate(F.col("membership")).alias("rate"))
 
 
 def sample(rated: DataFrame, key: str = "doc_id", repeat: bool = True) -> DataFrame:
