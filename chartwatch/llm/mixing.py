@@ -46,14 +46,14 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     return rows.drop("_distinct", "_length", "_odd")
 
 
-def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], text: str = "text", key: str = "doc_id") -> DataFrame:
+def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add each document's domain probabilities, its size in words and its rate.
 
     `labelled` has the columns `text` and `domain`; rows with a null domain or one without a target are
     left out. `targets` are the domains' weights. The total is as large as it can be without
     repeating a domain's documents on average. Adds `membership` (a probability for each domain, in
     the order of `targets`), `n_words` and `rate`, in place of columns of these names. Without any labelled rows all
-    domains are equally likely for every document.
+    domains are equally likely for every document. With `keep_text=False` the text is dropped, and the work is less.
     """
     domains, total = [*targets], sum(targets.values())
     names = [f"_{m}" for m in MEASURES]
@@ -79,7 +79,9 @@ def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
         share = lambda all_, s: F.lit(1.0) / F.aggregate(all_, F.lit(0.0), lambda total, other: total + F.exp(other - s))
         return F.transform(scores, lambda all_: F.transform(all_, lambda s: share(all_, s)))[0]
 
-    cells = measured(docs.select(text), text).groupBy(*names).agg(F.sum("_words").alias("words"))
+    kept = [c for c in docs.columns if c not in added and (keep_text or c != text)]
+    rows = written(measured(docs.drop(*added), text).select(*kept, "_words", *names), "measured-documents")
+    cells = rows.groupBy(*names).agg(F.sum("_words").alias("words"))
     cells = written(cells.withColumn("membership", membership([F.col(n) for n in names])), "mixing-cells")
 
     def totals(rate: Column) -> list[float]:
@@ -103,8 +105,8 @@ def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
         if max(map(abs, errors), default=0) <= TOLERANCE:
             break
         slope = [s + e for s, e in zip(slope, errors)]
-    rows = measured(docs.drop(*added), text).withColumn("membership", membership([F.col(n) for n in names]))
-    return rows.select(*docs.drop(*added).columns, "membership", F.col("_words").alias("n_words"), rate(F.col("membership")).alias("rate"))
+    rows = rows.withColumn("membership", membership([F.col(n) for n in names]))
+    return rows.select(*kept, "membership", F.col("_words").alias("n_words"), rate(F.col("membership")).alias("rate"))
 
 
 def sample(rated: DataFrame, key: str = "doc_id", repeat: bool = True) -> DataFrame:

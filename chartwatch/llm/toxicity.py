@@ -1,8 +1,8 @@
 """Toxicity scores from a small convolutional text classifier.
 
-Words are known by their hashes, and each common one has a row of an embedding table. Filters of
-several widths slide over a text's words; each filter's largest response anywhere in the text, so of one word or of a short run
-of words, goes into a logistic output. The network is trained in numpy on a bounded sample of
+Words are known by their hashes, and each common one has a row of an embedding table. Filters
+of several widths slide over a text's words; each filter's largest response anywhere in the
+text goes into a logistic output. The network is trained in numpy on a bounded sample of
 labelled texts, with Adam, and ships to the tasks as its tables (a few megabytes at most).
 
 A filter over several words is a sum of one term per word, and a term depends only on the
@@ -11,6 +11,7 @@ word's row. Scoring therefore looks terms up and adds them, with no multiplicati
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartwatch.llm.storage import labelled_sample
 from chartwatch.llm.words import WordHasher, cut, slices, text_bytes
 
 #: Most labelled texts that the network is trained on, chosen by a hash of their ids.
-TRAINING_TEXTS = 12_000
+TRAINING_TEXTS = 8_000
 #: Longest part of a training text, in words. Scores read whole texts.
-TRAINING_WORDS = 4_096
+TRAINING_WORDS = 2_048
 #: Words with rows of their own: those in at least this many training texts, the most frequent first. Others share row 0.
 ROWS, LEAST_TEXTS = 1 << 15, 4
 DIMENSIONS, WIDTHS, FILTERS = 8, (1, 2, 3), 8
@@ -98,7 +100,7 @@ class Network:
                 sums[ends[(ends >= 0) & (ends < count)]] = -np.inf
             top = np.maximum.reduceat(sums, first[texts], 0) + self.bias[columns]
             best[texts, columns] = np.maximum(top, 0)
-            if at is not None and self.tracing:
+            if self.tracing:
                 for i, t in enumerate(texts.tolist()):
                     at[t, columns] = np.where(top[i] > 0, first[t] + sums[first[t] : min(first[t + 1], count)].argmax(0), -1)
         return best, at
@@ -167,24 +169,40 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 4, batch: int = 64,
     return net
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", language: str = "lang", key: str = "doc_id") -> Network:
-    """Train on labelled documents and calibrate a threshold for each language.
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", language: str = "lang", key: str = "doc_id") -> Network:
+    """Train on documents with a label and calibrate a threshold for each language.
 
-    At most `TRAINING_TEXTS` rows are used, those with the smallest hashes of their keys. Rows without a
-    label or text are left out. A language's threshold is the score that all but `CLEAN_REJECTED` of
+    At most `TRAINING_TEXTS` labels are used, those with the smallest hashes of their keys. Null labels and
+    texts are left out. A language's threshold is the score that all but `CLEAN_REJECTED` of
     its clean texts stay below, and 0.5 at least; it never changes a score. Without both labels
     the network scores every text the same.
     """
-    rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    rows = rows.orderBy(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.xxhash64(text)).limit(TRAINING_TEXTS)
+    labels = labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("_label"))
+    rows = labelled_sample(docs.select(key, text, language), labels, TRAINING_TEXTS, key).where(F.col(text).isNotNull())
     # only the part of a text that training reads travels to the driver
     part = F.substring(text, 1, 8 * TRAINING_WORDS)
-    table = rows.select(part.alias("text"), F.col(label).cast("int").alias("label"), F.coalesce(F.col(language).cast("string"), F.lit("")).alias("language")).toArrow()
+    rows = rows.select(
+        F.col(key).cast("string").alias("key"), part.alias("text"), F.col("_label").cast("int").alias("label"),
+        F.coalesce(F.col(language).cast("string"), F.lit("")).alias("language"),
+    )
+    # the sample is bounded, so one task trains on it, and the driver receives only the network
+    trained = rows.orderBy("key", "text", "label").limit(TRAINING_TEXTS).groupBy().applyInArrow(_fitted, "network BINARY").collect()
+    return pickle.loads(trained[0]["network"]) if trained else _undecided(-4)
+
+
+def _undecided(level: float) -> Network:
+    """A network that scores all texts alike."""
+    net = Network.fresh(np.zeros(0, np.uint64), np.zeros(0))
+    net.out[:-1], net.out[-1] = 0, level
+    return net
+
+
+def _fitted(table: pa.Table) -> pa.Table:
+    """Train on a table of `key`, `text`, `label` and `language`, and calibrate; the result is pickled."""
+    table = table.sort_by([("key", "ascending"), ("text", "ascending"), ("label", "ascending")])
     labels, languages = table.column("label").to_numpy().astype(np.float32), np.array(table.column("language").to_pylist(), object)
     if not 0 < labels.sum() < len(labels):
-        net = Network.fresh(np.zeros(0, np.uint64), np.zeros(0))
-        net.out[:-1], net.out[-1] = 0, 4 if labels.sum() else -4
-        return net
+        return pa.table({"network": [pickle.dumps(_undecided(4 if labels.sum() else -4))]})
     texts = table.column("text").combine_chunks()
     net, hasher = train(texts, labels), WordHasher()
     terms = net.terms()
@@ -193,7 +211,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", language:
         clean = scores[(languages == name) & (labels == 0)]
         if len(clean):
             net.thresholds[name] = float(max(0.5, np.quantile(clean, 1 - CLEAN_REJECTED)))
-    return net
+    return pa.table({"network": [pickle.dumps(net)]})
 
 
 def score(docs: DataFrame, net: Network, text: str = "text", column: str = "score") -> DataFrame:
