@@ -50,18 +50,21 @@ def page_landing_issues(pages: DataFrame) -> DataFrame:
     return out.where((F.col("extra_copies") > 0) | (F.col("missing_pages") > 0) | F.col("open_end"))
 
 
-def credit_quality_daily(items: DataFrame) -> DataFrame:
-    """Per run: items, unavailable tracks, tracks without artists, null artist ids, missing added dates."""
-    track = F.col("track")
-    artists = F.col("track.artists")
-    null_ids = F.when(track.isNotNull(),
-                      F.size(F.filter(F.coalesce(artists, F.array()), lambda a: a["id"].isNull())))
-    return items.groupBy("run_ts").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.count(F.when(track.isNull(), 1)).alias("null_tracks"),
-        F.count(F.when(track.isNotNull() & (F.coalesce(F.size(artists), F.lit(0)) == 0), 1)).alias("no_artists"),
-        F.coalesce(F.sum(null_ids), F.lit(0)).cast("long").alias("null_artist_ids"),
-        F.count(F.when(F.col("added_at").isNull(), 1)).alias("null_added_at"))
+def credit_quality_daily(pages: DataFrame) -> DataFrame:
+    """Per run with pages: items, unavailable tracks, tracks without artists, null artist ids, missing added dates.
+
+    Counted page by page, so a run whose pages hold no items has a row of zeros.
+    """
+    items = F.coalesce(F.col("items"), F.array())
+    tracks = F.transform(F.filter(items, lambda i: i["track"].isNotNull()), lambda i: F.coalesce(i["track"]["artists"], F.array()))
+    counts = {
+        "items": F.size(items),
+        "null_tracks": F.size(F.filter(items, lambda i: i["track"].isNull())),
+        "no_artists": F.size(F.filter(tracks, lambda artists: F.size(artists) == 0)),
+        "null_artist_ids": F.size(F.filter(F.flatten(tracks), lambda a: a["id"].isNull())),
+        "null_added_at": F.size(F.filter(items, lambda i: i["added_at"].isNull())),
+    }
+    return pages.groupBy("run_ts").agg(*(F.sum(c).cast("long").alias(n) for n, c in counts.items()))
 
 
 def unmatched_credit_fetches(credit_rows: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -148,6 +148,34 @@ def replay_from_facts(facts: DataFrame, history: DataFrame, watched_df: DataFram
     return replay_ops.replay_membership(complete_runs, members, start, reentry)
 
 
+def replay_runs(facts: DataFrame, history: DataFrame, watched_df: DataFrame, runs: list,
+                reentry: str = "stay") -> DataFrame:
+    """The membership rows of ``runs``, in time order, with stored batches dated between them.
+
+    A stored batch is part of the state of the runs after it. The runs are
+    replayed in stretches with no stored date inside, each from the latest
+    state that the stored rows and the earlier stretches leave. Stored rows at
+    a replayed run's own date are ignored, since the run replaces them.
+    """
+    spark = facts.sparkSession
+    frame = lambda stamps: spark.createDataFrame([(r,) for r in stamps], "run_ts timestamp")
+    columns = [c for c in schemas.MEMBERSHIP_COLUMNS if c != "id"]
+    kept = history.join(frame(runs), F.col("date") == F.col("run_ts"), "left_anti").select(*columns)
+    inside = kept.where((F.col("date") > F.lit(runs[0])) & (F.col("date") < F.lit(runs[-1])))
+    stored = [r[0] for r in inside.select("date").distinct().collect()]
+    stretches: dict[int, list] = {}
+    for run in runs:
+        stretches.setdefault(sum(s < run for s in stored), []).append(run)
+    rows = None
+    for stretch in stretches.values():
+        known = kept if rows is None else kept.unionByName(rows)
+        part = replay_from_facts(facts.join(frame(stretch), "run_ts", "left_semi"), known, watched_df, stretch[0], reentry)
+        if len(stretches) > 1:
+            part = store.materialize(part)
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
+
+
 def popularity_from_facts(facts: DataFrame, fetches: DataFrame, runs: DataFrame) -> DataFrame:
     """One reading per credited (artist_id, artist_name) per run of the facts, complete or not."""
     spellings = (facts.where(F.col("member") & F.col("artist_id").isNotNull())
@@ -162,8 +190,7 @@ def popularity_from_facts(facts: DataFrame, fetches: DataFrame, runs: DataFrame)
 def backfill_membership(pages: DataFrame, watched_df: DataFrame, history: DataFrame, runs: DataFrame,
                         reentry: str = "stay") -> DataFrame:
     """The rows one daily run per run of ``runs`` (a ``run_ts`` frame) would append, in time order."""
-    first = runs.agg(F.min("run_ts")).first()[0]
-    return replay_from_facts(credit_facts(pages, watched_df, runs), history, watched_df, first, reentry)
+    return replay_runs(credit_facts(pages, watched_df, runs), history, watched_df, run_list(runs), reentry)
 
 
 def backfill_popularity(pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,

@@ -190,7 +190,7 @@ def page_landing_issues(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def credit_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality_ops.credit_quality_daily(landing_ops.page_items(_watched_copies(spark, base_dir)))
+    return quality_ops.credit_quality_daily(_watched_copies(spark, base_dir))
 
 
 def unmatched_credit_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -403,13 +403,17 @@ SELECT * FROM (
 WHERE extra_copies > 0 OR missing_pages > 0 OR open_end"""
 
 CREDIT_QUALITY_DAILY_SQL = _sql(f"""
+SELECT run_ts, coalesce(items, 0) AS items, coalesce(null_tracks, 0) AS null_tracks, coalesce(no_artists, 0) AS no_artists,
+       coalesce(null_artist_ids, 0) AS null_artist_ids, coalesce(null_added_at, 0) AS null_added_at
+FROM (SELECT DISTINCT run_ts FROM pages WHERE playlist_id IN (SELECT playlist_id FROM watched))
+LEFT JOIN (
 SELECT run_ts, count(*) AS items,
        count(*) FILTER (WHERE item.track IS NULL) AS null_tracks,
        count(*) FILTER (WHERE item.track IS NOT NULL AND coalesce(len(item.track.artists), 0) = 0) AS no_artists,
        coalesce(sum(CASE WHEN item.track IS NOT NULL
                          THEN len(list_filter(item.track.artists, lambda x: x.id IS NULL)) END), 0) AS null_artist_ids,
        count(*) FILTER (WHERE item.added_at IS NULL) AS null_added_at
-FROM {_WATCHED_ITEMS} GROUP BY run_ts""")
+FROM {_WATCHED_ITEMS} GROUP BY run_ts) USING (run_ts)""")
 
 UNMATCHED_CREDIT_FETCHES_SQL = _sql("""
 SELECT run_ts, artist.id AS artist_id, count(*) AS credits FROM credits c

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartwatch.functions import parse_instant
+
 # Timestamp text of exports: ISO date and time with microseconds and an offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -50,8 +52,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Read an export into ``schema``, matching columns by header name, not position.
 
     An unnamed leading index column (a pandas export) is ignored, as is any
-    other column the schema does not name. Timestamps are parsed from the
-    export format; a missing column is an error.
+    other column the schema does not name. Timestamps are ISO dates and times with
+    a `T` or a space between and an offset or `Z`; any other text, or a missing
+    column, is an error.
     """
     raw = read_csv_strings(spark, path)
     present = set(raw.columns)
@@ -61,7 +64,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
             raise ValueError(f"export at {path} has no column {field.name!r}")
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.TimestampType):
-            c = F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT))
+            unreadable = F.raise_error(F.concat(F.lit(f"{field.name} is not a date and time: "), c))
+            c = F.when(c.isNotNull(), F.coalesce(parse_instant(c), unreadable.cast("timestamp")))
         elif not isinstance(field.dataType, T.StringType):
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))

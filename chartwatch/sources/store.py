@@ -48,7 +48,9 @@ def generations(spark: SparkSession, path: str) -> dict[int, int]:
     """The newest write generation of every run in a table folder (empty if none)."""
     try:
         files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return {}
     newest: dict[int, int] = {}
     for f in files:

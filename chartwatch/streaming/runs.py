@@ -7,9 +7,10 @@ history tables up to date:
 * popularity: each newly announced run appends its readings once;
 * membership: the newly announced runs are replayed in time order from the
   latest stored state before the earliest of them. When a run is announced
-  late, after later runs were written, those later runs are recomputed and
-  written as a new generation, so the history equals one daily run per run in
-  time order whatever the arrival order.
+  late, the later runs that this job wrote are recomputed and written as a new
+  generation, so the history equals one daily run per run in time order
+  whatever the arrival order. Batches that others stored are never rewritten;
+  they count as state for the runs after them.
 
 A departure is an absence, so it can only be decided on a complete landing;
 the history tables are the state, so no watermark or state store is needed.
@@ -49,15 +50,15 @@ def _frame(spark: SparkSession, run_ids: list) -> DataFrame:
 
 
 def apply_runs(spark: SparkSession, runs: list, pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,
-               membership_path: str | None, popularity_path: str | None) -> None:
+               membership_path: str | None, popularity_path: str | None, log_path: str) -> None:
     """Bring both tables up to date with a batch of announced runs.
 
+    ``log_path`` lists the membership runs that this job writes, each before it is written.
+
     Popularity: every announced run not yet in the table is appended.
     Membership: the runs not yet written are replayed from the stored state
-    before the earliest of them, together with every later run already
-    written, which a late announcement changes. Which runs are written is read
-    from the tables themselves, so a restart knows them as well as the running
-    job does. The landed pages of all those runs are resolved once.
+    before the earliest of them, together with every later run that this job
+    wrote, which a late announcement changes. All other batches stay as they are. The landed pages of all those runs are resolved once.
     """
     ids = _run_ids(spark, runs)
     pop_fresh = set()
@@ -71,7 +72,10 @@ def apply_runs(spark: SparkSession, runs: list, pages: DataFrame, watched_df: Da
         fresh = [r for r in runs if ids[r] not in present]
         if fresh:
             first = min(fresh)
-            redo = {rid for rid in present if rid > ids[first]} | {ids[r] for r in fresh}
+            log = spark.createDataFrame([(ids[r],) for r in fresh], "run_id long")
+            log.write.mode("append").parquet(log_path)
+            own = {r[0] for r in spark.read.parquet(log_path).distinct().collect()}
+            redo = {rid for rid in own if rid in present and rid > ids[first]} | {ids[r] for r in fresh}
     if not pop_fresh and not redo:
         return
     facts = daily.credit_facts(pages, watched_df, _frame(spark, sorted(pop_fresh | redo)))
@@ -84,23 +88,28 @@ def apply_runs(spark: SparkSession, runs: list, pages: DataFrame, watched_df: Da
     if redo:
         redo_runs = _frame(spark, sorted(redo))
         history = store.read_store(spark, membership_path, schemas.MEMBERSHIP)
-        before = history.where(F.col("date") < F.lit(first))
-        rows = daily.replay_from_facts(facts.join(redo_runs, "run_ts", "left_semi"), before, watched_df, first)
+        kept = history.join(redo_runs, F.col("date") == F.col("run_ts"), "left_anti")
+        rows = daily.replay_runs(facts, kept, watched_df, daily.run_list(redo_runs))
         daily.write_runs(rows, membership_path, daily.run_list(redo_runs), ["date"] + daily.ID_ORDER_MEMBERSHIP,
-                         store.max_id(before), schemas.MEMBERSHIP_COLUMNS)
+                         store.max_id(kept), schemas.MEMBERSHIP_COLUMNS)
 
 
-def start_stream(spark: SparkSession, manifest_dir: str, manifest_glob: str, pages: DataFrame,
+def start_stream(spark: SparkSession, manifest_path: str, pages: DataFrame,
                  watched_df: DataFrame, fetches: DataFrame, membership_path: str | None,
                  popularity_path: str | None, checkpoint: str):
-    """Start the manifest stream; each batch updates the given tables. Returns the query."""
-    manifests = (spark.readStream.schema(schemas.LANDING_MANIFEST)
-                 .option("pathGlobFilter", manifest_glob).parquet(manifest_dir))
+    """Start the manifest stream; each batch updates the given tables. Returns the query.
+
+    ``manifest_path`` is a folder of manifest files, or one file.
+    """
+    # a pattern that only the path itself matches, because a stream takes a single file by pattern only
+    folder, _, name = manifest_path.rstrip("/").rpartition("/")
+    manifests = spark.readStream.schema(schemas.LANDING_MANIFEST).parquet(f"{folder}/{{{name}}}")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         runs = _announced(batch)
         if runs:
-            apply_runs(spark, runs, pages, watched_df, fetches, membership_path, popularity_path)
+            apply_runs(spark, runs, pages, watched_df, fetches, membership_path, popularity_path,
+                       f"{checkpoint.rstrip('/')}-runs")
 
     return (manifests.writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint)
@@ -115,7 +124,7 @@ def landed_rows(spark: SparkSession, path: str, schema, manifest: DataFrame) ->
 
 def _stream_tables(spark: SparkSession, base_dir: str, membership: bool, popularity: bool):
     paths = daily.seed_stores(spark, base_dir, membership=membership, popularity=popularity)
-    query = start_stream(spark, base_dir.rstrip("/"), "landing_manifest.parquet",
+    query = start_stream(spark, f"{base_dir.rstrip('/')}/landing_manifest.parquet",
                          table(spark, base_dir, "landed_pages"), watched(spark, base_dir),
                          table(spark, base_dir, "artist_fetches"), paths.get("membership"),
                          paths.get("popularity"), work_dir(spark, "manifest-stream-checkpoint"))

@@ -84,7 +84,7 @@ def test_stream_handles_late_and_repeated_announcements(spark):
     checkpoint = f"{work}/checkpoint"
 
     def run_stream():
-        q = stream_runs.start_stream(spark, manifests, "*.parquet", pages, watch, fetches,
+        q = stream_runs.start_stream(spark, manifests, pages, watch, fetches,
                                      membership_path, popularity_path, checkpoint)
         q.awaitTermination()
 
@@ -115,6 +115,50 @@ def test_stream_handles_late_and_repeated_announcements(spark):
     assert sorted({r.date.day for r in pops.collect()}) == [1, 2, 3, 4]
 
 
+def _rows(df):
+    return bag(tuple(r) for r in df.select("playlist_id", "playlist_name", "artist_id", "artist_name", "date", "status").collect())
+
+
+@pytest.mark.parametrize("reentry", ["stay", "in"])
+def test_backfill_uses_batches_stored_between_runs(spark, reentry):
+    pages = pages_df(spark, [members_page(ts(d), "P", a) for d, a in {1: ["A", "B"], 3: ["A"], 5: ["A", "B", "X"]}.items()])
+    watch = watched_ids(watch_df(spark, ["P"]))
+    history = history_df(spark, [history_row(1, "P", "A", OLD, "in"), history_row(2, "P", "X", ts(2), "in"),
+                                 history_row(3, "P", "B", ts(4), "out"), history_row(4, "P", "C", ts(4), "in")])
+    want, known = [], history
+    for d in (1, 3, 5):
+        rows = run_diff(pages, known.where(F.col("date") < F.lit(ts(d))), watch, ts(d), reentry)
+        want += _rows(rows)
+        known = known.unionByName(rows.withColumn("id", F.lit(None).cast("long"))).checkpoint()
+    runs = spark.createDataFrame([(ts(d),) for d in (1, 3, 5)], "run_ts timestamp")
+    assert_bags_equal(_rows(daily.backfill_membership(pages, watch, history, runs, reentry)), sorted(want, key=repr))
+    # the run of day 3 follows the stored batch of day 2, which held X only
+    assert any(r[2][1] == "X" and r[5][1] == "out" and "2026-03-03" in r[4][1] for r in want)
+
+
+def test_a_late_run_leaves_batches_of_others_unchanged(spark):
+    work = tempfile.mkdtemp(prefix="chartwatch-stream-")
+    pages = pages_df(spark, [members_page(ts(1), "P", ["A"])])
+    stored = history_df(spark, [history_row(k, "P", a, ts(3), "in") for k, a in enumerate("ABC", 1)])
+    store.create_from(stored, f"{work}/membership")
+    _write_manifest(spark, f"{work}/manifests", [1], "m1")
+    stream_runs.start_stream(spark, f"{work}/manifests", pages, watched_ids(watch_df(spark, ["P"])), fetches_df(spark, []),
+                             f"{work}/membership", None, f"{work}/checkpoint").awaitTermination()
+    after = store.read_store(spark, f"{work}/membership", schemas.MEMBERSHIP)
+    assert spark_rows(after.where(F.col("date") == F.lit(ts(3)))) == spark_rows(stored)
+    assert after.where(F.col("date") == F.lit(ts(1))).count() == 1
+
+
+def test_manifest_tables_may_be_files_or_folders(spark):
+    work, base = tempfile.mkdtemp(prefix="chartwatch-folder-"), data_dir("sf0.001")
+    for name in os.listdir(base):
+        if name != "landing_manifest.parquet":
+            os.symlink(f"{base}/{name}", f"{work}/{name}")
+    table(spark, base, "landing_manifest").repartition(3).write.parquet(f"{work}/landing_manifest.parquet")
+    got = spark_rows(stream_runs.stream_popularity_runs(spark, work))
+    assert got and got == spark_rows(stream_runs.stream_popularity_runs(spark, base))
+
+
 def test_registered_backfill_and_stream_jobs_equal_run_by_run(spark):
     base = data_dir("sf0.001")
     want = bag(brute.backfill(base))
