@@ -25,9 +25,9 @@ from chartwatch.llm.pieces import Splitter
 from chartwatch.llm.words import cut, slices, take_runs
 
 #: Texts whose new pieces are merged together, in bytes. More means fewer passes over the ranks and more memory.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 #: Pieces whose ids a Python worker keeps before it starts afresh; bounds memory, never results.
-KEPT_PIECES = 3 << 18
+KEPT_PIECES = 1 << 18
 _NONE = np.iinfo(np.int64).max
 
 
@@ -36,8 +36,9 @@ class Vocabulary:
 
     def __init__(self, lines: bytes) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
-        pairs = [(ranks[t[:k]] << 32 | ranks[t[k:]], rank) for t, rank in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
-        self.pairs, self.merged = np.array(sorted(pairs), np.int64).reshape(-1, 2).T.copy()
+        pairs = (x for t, rank in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks for x in (ranks[t[:k]] << 32 | ranks[t[k:]], rank))
+        table = np.fromiter(pairs, np.int64).reshape(-1, 2)
+        self.pairs, self.merged = table[np.argsort(table[:, 0])].T.copy()
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -120,7 +121,7 @@ class _Encoder:
         if len(self.known) > KEPT_PIECES:
             self.forget()
         read, new, sizes = [], [], []
-        for _, part, at in cut(data, offsets):
+        for _, part, at in cut(data, offsets, 1 << 19):
             starts = self.split.starts(part, at)
             hashes, first, which = np.unique(self.split.hashes(part, starts), return_index=True, return_inverse=True)
             places = np.array([self.known.setdefault(h, len(self.known)) for h in hashes.tolist()], np.int64)

@@ -42,9 +42,11 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with their number and whether they decode to the same bytes."""
     ranks = queries.tokenizer_file("byte_bpe_50k.tiktoken")
-    rows = decode(encode(docs, ranks), ranks)
-    same = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return rows.select("doc_id", "source", "lang", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    # the text itself is not needed after encoding; its digest shows whether the ids decode to it
+    ids = written(encode(docs.select("doc_id", "source", "lang", "text", digest.alias("digest")), ranks).drop("text"), "ids")
+    same = F.sha2("decoded", 256) == F.col("digest")
+    return decode(ids, ranks).select("doc_id", "source", "lang", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [
