@@ -13,6 +13,7 @@ Everything is a DataFrame expression; the driver sees sums for each domain or me
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,9 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     A null or empty text has bins of its own.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.withColumn("_list", F.array_remove(F.split(body, r"[\x20\x09-\x0D]+"), ""))
+    # a cut at one fixed character is several times cheaper than one at a pattern
+    spaced = reduce(lambda rest, space: F.replace(rest, F.lit(space), F.lit(" ")), "\t\n\v\f\r", body)
+    rows = docs.withColumn("_list", F.array_remove(F.split(spaced, " "), ""))
     # every size is a column of its own, so that no text is cut up twice
     rows = rows.withColumns({
         "_words": F.size("_list"), "_distinct": F.size(F.array_distinct("_list")), "_length": F.length(body),
@@ -46,19 +49,23 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     return rows.drop("_distinct", "_length", "_odd")
 
 
-def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], text: str = "text", keep_text: bool = True) -> DataFrame:
+def domain_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float], key: str = "doc_id", text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add each document's domain probabilities, its size in words and its rate.
 
-    `labelled` has the columns `text` and `domain`; rows with a null domain or one without a target are
-    left out. `targets` are the domains' weights. The total is as large as it can be without
+    `labels` has the columns `key` and `domain` for some of the documents; rows with a null key, a null domain or
+    one without a target are left out. `targets` are the domains' weights. The total is as large as it can be without
     repeating a domain's documents on average. Adds `membership` (a probability for each domain, in
-    the order of `targets`), `n_words` and `rate`, in place of columns of these names. Without any labelled rows all
+    the order of `targets`), `n_words` and `rate`, in place of columns of these names. Without any labelled documents all
     domains are equally likely for every document. With `keep_text=False` the text is dropped, and the work is less.
     """
     domains, total = [*targets], sum(targets.values())
     names = [f"_{m}" for m in MEASURES]
     added = ["membership", "n_words", "rate"]
-    binned = measured(labelled.where(F.col("domain").isin(domains)).select("domain", "text")).select("domain", F.array(*names).alias("bins"))
+    kept = [c for c in docs.columns if c not in added and (keep_text or c != text)]
+    rows = written(measured(docs.drop(*added), text).select(*kept, "_words", *names), "measured-documents")
+    # the measures of labelled documents are joined, not their texts
+    known = labels.where(F.col("domain").isin(domains)).select(F.col(key), F.col("domain").alias("_domain"))
+    binned = rows.select(key, F.array(*names).alias("bins")).join(known, key).select(F.col("_domain").alias("domain"), "bins")
     counts = binned.select("domain", F.posexplode("bins").alias("measure", "bin")).groupBy("domain", "measure", "bin").count().collect()
     seen = {(r["domain"], r["measure"], r["bin"]): r["count"] for r in counts}
     size = {d: sum(n for (domain, measure, _), n in seen.items() if domain == d and measure == 0) for d in domains}
@@ -79,8 +86,6 @@ def domain_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
         share = lambda all_, s: F.lit(1.0) / F.aggregate(all_, F.lit(0.0), lambda total, other: total + F.exp(other - s))
         return F.transform(scores, lambda all_: F.transform(all_, lambda s: share(all_, s)))[0]
 
-    kept = [c for c in docs.columns if c not in added and (keep_text or c != text)]
-    rows = written(measured(docs.drop(*added), text).select(*kept, "_words", *names), "measured-documents")
     cells = rows.groupBy(*names).agg(F.sum("_words").alias("words"))
     cells = written(cells.withColumn("membership", membership([F.col(n) for n in names])), "mixing-cells")
 

@@ -15,7 +15,7 @@ from chartwatch.llm.near_duplicates import near_duplicates
 from chartwatch.llm.nearest import nearest
 from chartwatch.llm.secret_scan import RULES, Ledger
 from chartwatch.llm.sharding import assign_shards
-from chartwatch.llm.storage import labelled_sample, scratch_path
+from chartwatch.llm.storage import scratch_path
 from chartwatch.llm.token_counts import count_tokens
 from chartwatch.llm.toxicity import Network, fit, score, threshold
 
@@ -23,8 +23,6 @@ from chartwatch.llm.toxicity import Network, fit, score, threshold
 CONTEXT_TOKENS = 512
 #: Shares of words that good and poor texts should have in a training mix.
 QUALITY_TARGETS = {"good": 0.95, "poor": 0.05}
-#: Most labels that the quality classifier learns from.
-QUALITY_LABELS = 20_000
 SHARDS = [f"shard-{k:03d}" for k in range(256)]
 
 
@@ -111,12 +109,11 @@ def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rates(spark: SparkSession, docs: DataFrame, tables_dir: str, keep_text: bool = True) -> DataFrame:
     """How often to draw each document so that good texts make up their target share of words.
 
-    The labelled documents say what good and poor texts look like.
+    Those of `docs` that have a label say what good and poor texts look like.
     """
     domain = F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
     labels = table(spark, tables_dir, "labels").select("doc_id", domain.alias("domain"))
-    labelled = labelled_sample(table(spark, tables_dir, "documents").select("doc_id", "text"), labels, QUALITY_LABELS)
-    return domain_rates(docs, labelled, QUALITY_TARGETS, keep_text=keep_text)
+    return domain_rates(docs, labels, QUALITY_TARGETS, keep_text=keep_text)
 
 
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

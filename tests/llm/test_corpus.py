@@ -228,14 +228,21 @@ def test_rates_meet_the_targets(spark, documents):
     plain = lambda i: " ".join(f"w{(i * 7 + k) % 97}" for k in range(30))
     junk = lambda i: f"buy{i % 3}### " * 30
     docs = documents([*((i, plain(i) if i % 4 else junk(i)) for i in range(400)), (900, None), (901, ""), (None, "x")])
-    labelled = spark.createDataFrame([(plain(i), "good") for i in range(50)] + [(junk(i), "poor") for i in range(50)] + [(None, None)], "text STRING, domain STRING")
-    rated = mixing.domain_rates(docs, labelled, {"good": 0.9, "poor": 0.1})
+    labels = [(i, "good" if i % 4 else "poor") for i in range(150)] + [(None, "good"), (150, None), (151, "unknown"), (5000, "poor")]
+    labels = spark.createDataFrame(labels, "doc_id BIGINT, domain STRING")
+    rated = mixing.domain_rates(docs, labels, {"good": 0.9, "poor": 0.1})
     total = [rated.agg(F.sum(F.col("n_words") * F.col("rate") * F.col("membership")[k])).first()[0] for k in (0, 1)]
     assert total[0] / sum(total) == pytest.approx(0.9, abs=0.01)
     assert rated.where("rate < 0").isEmpty() and rated.count() == 403
     drawn = mixing.sample(rated, repeat=False)
     assert drawn.where(F.col("doc_id") % 4 != 0).count() >= 295
-    assert mixing.domain_rates(documents([]), labelled, {"good": 1.0}).count() == 0
+    assert mixing.domain_rates(documents([]), labels, {"good": 1.0}).count() == 0
+
+
+def test_any_white_space_separates_words(spark, documents):
+    texts = ["a b\tc\nd\x0be\x0cf\rg", " \n a  a\r\n", "a\u00a0b c", "", None]
+    got = mixing.measured(documents(enumerate(texts))).orderBy("doc_id").select("_words").collect()
+    assert [r._words for r in got] == [7, 2, 2, 0, 0]
 
 
 def test_pipeline_keeps_clean_documents(spark, tokenizers_dir):
