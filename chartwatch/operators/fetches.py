@@ -8,7 +8,7 @@ hot artist sends one row per map task, not all of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,3 +68,22 @@ def enrich_credits(credit_rows: DataFrame, fetches: DataFrame) -> DataFrame:
     readings = current_readings(fetches).select(
         "run_ts", F.col("id").alias("artist_id"), F.col("popularity").alias("artist_popularity"))
     return credit_rows.join(readings, ["run_ts", "artist_id"], "left")
+
+
+def popularity_movers(fetches: DataFrame) -> DataFrame:
+    """Per run: artists whose reading differs from the one at their previous run with a reading.
+
+    ``rank`` orders a run's artists by the size of the change, equal sizes
+    sharing a rank (1, 2, 2, 4). It is found from the number of artists per
+    size, so no task sorts all artists of a run. Null ids are left out.
+    """
+    readings = current_readings(fetches).where(F.col("id").isNotNull() & F.col("popularity").isNotNull())
+    by_artist = Window.partitionBy("id").orderBy("run_ts")
+    moved = (readings.select(
+                "run_ts", F.col("id").alias("artist_id"), F.lag("run_ts").over(by_artist).alias("prev_run_ts"),
+                "popularity", (F.col("popularity") - F.lag("popularity").over(by_artist)).alias("change"))
+             .where(F.col("change") != 0).withColumn("_size", F.abs("change")))
+    larger = Window.partitionBy("run_ts").orderBy(F.desc("_size")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (moved.groupBy("run_ts", "_size").agg(F.count(F.lit(1)).alias("_n"))
+             .select("run_ts", "_size", (F.coalesce(F.sum("_n").over(larger), F.lit(0)) + 1).cast("int").alias("rank")))
+    return moved.join(ranks, ["run_ts", "_size"]).drop("_size")

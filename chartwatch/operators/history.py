@@ -176,3 +176,19 @@ def history_rerun_cleanup(history: DataFrame) -> DataFrame:
     first = (history.groupBy("playlist_id", utc_date("date").alias("_day"))
              .agg(F.min("date").alias("date")).drop("_day"))
     return history.join(first, ["playlist_id", "date"], "left_semi").select(*history.columns)
+
+
+def membership_timeline(history: DataFrame, landed: DataFrame) -> DataFrame:
+    """Members of each playlist before and after every stored batch and complete landing.
+
+    ``landed`` has ``playlist_id``, ``run_ts`` and ``artist_id``, with a row of
+    null ``artist_id`` for each complete landing, so that empty ones count. A batch and
+    a landing at one instant are one state with the members of both.
+    ``members_before`` is null at a playlist's first state.
+    """
+    stored = history.where(F.col("date").isNotNull()).select(
+        "playlist_id", F.col("date").alias("run_ts"), F.when(non_out("status"), F.col("artist_id")).alias("artist_id"))
+    states = (stored.unionByName(landed.select(*stored.columns)).groupBy("playlist_id", "run_ts")
+              .agg(F.array_sort(F.collect_set("artist_id")).alias("members_after")))
+    before = F.lag("members_after").over(Window.partitionBy("playlist_id").orderBy("run_ts"))
+    return states.select("playlist_id", "run_ts", before.alias("members_before"), "members_after")

@@ -25,27 +25,35 @@ from chartwatch.functions import parse_zulu_instant, playlist_id_from_uri
 LANDING_KEY = ["playlist_id", "run_ts"]
 
 
-def keyed_pages(pages: DataFrame) -> DataFrame:
-    """Pages with the playlist id (third ':' field of the URI) and flat playlist fields."""
+def keyed_pages(pages: DataFrame, keep: str | None = "items") -> DataFrame:
+    """Pages with the playlist id (third ':' field of the URI), flat playlist fields and the number of items.
+
+    ``keep`` says what else of the items is needed: ``'items'`` keeps them whole,
+    ``'artists'`` keeps only the credited artists of each item's track, None
+    nothing. What is not kept is not read from the files either.
+    """
+    kept = {"items": [F.col("items")], "artists": [F.col("items.track.artists").alias("artists")], None: []}[keep]
+    counted = {"items": F.col("items"), "artists": F.col("items.track.artists"), None: F.col("items.added_at")}[keep]
     return pages.select(
         "run_ts", "landed_at",
         F.col("playlist.uri").alias("uri"),
         playlist_id_from_uri("playlist.uri").alias("playlist_id"),
         F.col("playlist.name").alias("page_name"),
-        "page_no", "next", "items",
+        "page_no", "next", F.coalesce(F.size(counted), F.lit(0)).alias("page_items"), *kept,
     )
 
 
-def latest_copies(pages: DataFrame, watched: DataFrame | None = None) -> DataFrame:
+def latest_copies(pages: DataFrame, watched: DataFrame | None = None, keep: str | None = "items") -> DataFrame:
     """One row per landed page (run_ts, uri, page_no): the copy with the greatest landed_at.
 
     With ``watched`` (a ``playlist_id`` frame), pages of other playlists are
-    dropped before the shuffle.
+    dropped before the shuffle. ``keep`` is that of ``keyed_pages``; pages are
+    cut down to it before the copies are compared.
     """
-    p = keyed_pages(pages)
+    p = keyed_pages(pages, keep)
     if watched is not None:
         p = p.join(watched.select("playlist_id"), "playlist_id", "left_semi")
-    latest = F.max(F.struct("landed_at", "next", "page_name", "items")).alias("_copy")
+    latest = F.max(F.struct("landed_at", "next", "page_name", "page_items", *([keep] if keep else []))).alias("_copy")
     return (p.groupBy(*LANDING_KEY, "uri", "page_no").agg(latest)
             .select(*LANDING_KEY, "uri", "page_no", "_copy.*"))
 
@@ -58,7 +66,7 @@ def landing_facts(pages_once: DataFrame) -> DataFrame:
         F.min("page_no").alias("_min_page"),
         F.max("page_no").alias("_max_page"),
         F.sum(F.col("next").isNull().cast("int")).alias("_null_next"),
-        F.sum(F.coalesce(F.size("items"), F.lit(0))).cast("long").alias("landing_items"),
+        F.sum("page_items").cast("long").alias("landing_items"),
         F.max(F.when(F.col("page_no") == 0, F.col("page_name"))).alias("playlist_name"),
         F.max(F.struct(F.col("page_no"), F.col("next").isNotNull().alias("open"))).alias("_last"))
     complete = ((F.col("_min_page") == 0)
@@ -70,26 +78,26 @@ def landing_facts(pages_once: DataFrame) -> DataFrame:
                         complete.alias("complete"))
 
 
-def resolve_pages(pages: DataFrame, watched: DataFrame | None = None) -> DataFrame:
+def resolve_pages(pages: DataFrame, watched: DataFrame | None = None, keep: str | None = "items") -> DataFrame:
     """One row per landed page (latest copy), tagged with facts about its landing.
 
     Adds ``playlist_name`` (page 0's name, null without a page 0),
     ``landing_pages`` (distinct page numbers), ``landing_items`` and
     ``complete``.
     """
-    pages_once = latest_copies(pages, watched)
+    pages_once = latest_copies(pages, watched, keep)
     return pages_once.join(landing_facts(pages_once), LANDING_KEY)
 
 
 def landing_status(pages: DataFrame) -> DataFrame:
     """One row per (playlist_id, run_ts) landing: distinct pages, items, completeness."""
-    return landing_facts(latest_copies(pages)).select(
+    return landing_facts(latest_copies(pages, keep=None)).select(
         *LANDING_KEY, F.col("landing_pages").alias("pages"), F.col("landing_items").alias("items"), "complete")
 
 
-def complete_pages(pages: DataFrame, watched: DataFrame | None = None) -> DataFrame:
+def complete_pages(pages: DataFrame, watched: DataFrame | None = None, keep: str | None = "items") -> DataFrame:
     """Latest copies of the pages of complete landings (of watched playlists)."""
-    return resolve_pages(pages, watched).where(F.col("complete"))
+    return resolve_pages(pages, watched, keep).where(F.col("complete"))
 
 
 def _landing_columns(pages: DataFrame) -> list[str]:
@@ -137,6 +145,20 @@ def credits(resolved: DataFrame, name_from: str = "landing") -> DataFrame:
                     F.col("artist.name").alias("artist_name")))
 
 
+def artist_credits(pages_once: DataFrame) -> DataFrame:
+    """Every artist credit of each available track, with the artist only.
+
+    For pages resolved with ``keep='artists'``; reports that need no track
+    fields use it instead of ``credits``. Null tracks give no rows.
+    """
+    extra = _landing_columns(pages_once)
+    return (pages_once
+            .select(*LANDING_KEY, *extra, F.explode("artists").alias("_credited"))
+            .select(*LANDING_KEY, *extra, F.explode("_credited").alias("_artist"))
+            .select(*LANDING_KEY, *extra, F.col("_artist.id").alias("artist_id"),
+                    F.col("_artist.name").alias("artist_name")))
+
+
 def credits_last_artist(resolved: DataFrame) -> DataFrame:
     """Credit rows in which every row of a track carries the track's last listed artist.
 

@@ -119,9 +119,9 @@ def watchlist_coverage(watch_ids_per_line: DataFrame, landings: DataFrame, histo
                     F.coalesce("complete_runs", zero).alias("complete_runs"), "last_landed", "last_stored"))
 
 
-def unwatched_landings(resolved: DataFrame, watched: DataFrame) -> DataFrame:
+def unwatched_landings(pages_once: DataFrame, watched: DataFrame) -> DataFrame:
     """Landed playlists no watch line names: runs landed and the page-0 name at the last run."""
-    other = resolved.join(watched, "playlist_id", "left_anti")
+    other = pages_once.join(watched, "playlist_id", "left_anti")
     return (other.groupBy("playlist_id")
             .agg(F.count_distinct("run_ts").alias("runs"),
                  F.max(F.struct("run_ts", F.when(F.col("page_no") == 0, F.col("page_name")).alias("n")))

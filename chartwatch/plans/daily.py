@@ -48,9 +48,9 @@ def _prior(spark: SparkSession, path: str, schema, run_ts) -> tuple[DataFrame, i
 
 def popularity_rows(pages: DataFrame, watched_df: DataFrame, fetches: DataFrame, run_ts) -> DataFrame:
     """One reading per credited (artist_id, artist_name) of the run's landed watched pages."""
-    copies = landing_ops.latest_copies(pages.where(F.col("run_ts") == F.lit(run_ts)), watched_df)
+    copies = landing_ops.latest_copies(pages.where(F.col("run_ts") == F.lit(run_ts)), watched_df, "artists")
     run_fetches = fetches.where(F.col("run_ts") == F.lit(run_ts))
-    return snap_ops.popularity_snapshot(landing_ops.credits(copies, name_from="page"), run_fetches)
+    return snap_ops.popularity_snapshot(landing_ops.artist_credits(copies), run_fetches)
 
 
 def diff_from_facts(facts: DataFrame, history: DataFrame, run_ts, reentry: str = "stay") -> DataFrame:
@@ -125,8 +125,8 @@ def credit_facts(pages: DataFrame, watched_df: DataFrame, runs: DataFrame) -> Da
     membership replay and the popularity readings both read these facts.
     """
     landed = pages.join(F.broadcast(runs.select("run_ts").distinct()), "run_ts", "left_semi")
-    resolved = landing_ops.resolve_pages(landed, watched_df)
-    credit_rows = (landing_ops.credits(resolved)
+    resolved = landing_ops.resolve_pages(landed, watched_df, "artists")
+    credit_rows = (landing_ops.artist_credits(resolved)
                    .select("playlist_id", "playlist_name", "artist_id", "artist_name", "run_ts", "complete")
                    .distinct().withColumn("member", F.lit(True)))
     markers = (resolved.where(F.col("complete")).select("playlist_id", "run_ts").distinct()
@@ -201,9 +201,9 @@ def backfill_popularity(pages: DataFrame, watched_df: DataFrame, fetches: DataFr
     copies are flattened directly.
     """
     run_set = F.broadcast(runs.select("run_ts").distinct())
-    copies = landing_ops.latest_copies(pages.join(run_set, "run_ts", "left_semi"), watched_df)
+    copies = landing_ops.latest_copies(pages.join(run_set, "run_ts", "left_semi"), watched_df, "artists")
     run_fetches = fetches.join(run_set, "run_ts", "left_semi")
-    return (snap_ops.popularity_snapshot(landing_ops.credits(copies, name_from="page"), run_fetches)
+    return (snap_ops.popularity_snapshot(landing_ops.artist_credits(copies), run_fetches)
             .select("artist_id", "artist_name", "date", "popularity"))
 
 

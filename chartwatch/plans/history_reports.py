@@ -42,6 +42,13 @@ def playlist_history(spark: SparkSession, base_dir: str, playlist_id: str | None
     return hist_ops.playlist_history(h, playlist_id)
 
 
+def playlist_batch_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One playlist's rows at one exact instant: those of the row with the smallest id."""
+    h = table(spark, base_dir, "membership_history")
+    first = h.agg(F.min_by(F.struct("playlist_id", "date"), "id").alias("row")).select("row.*").first()
+    return hist_ops.playlist_history(h, first["playlist_id"], at=first["date"])
+
+
 def _changes(spark, base_dir, inclusive):
     h = table(spark, base_dir, "membership_history")
     a, b = snap_bounds(h, REPORT_START, REPORT_END)
@@ -118,6 +125,10 @@ PLAYLIST_HISTORY_SQL = """
 SELECT * FROM membership_history
 WHERE playlist_id = (SELECT playlist_id FROM membership_history ORDER BY id LIMIT 1)"""
 
+PLAYLIST_BATCH_AT_SQL = """
+SELECT * FROM membership_history
+WHERE (playlist_id, date) = (SELECT (playlist_id, date) FROM membership_history ORDER BY id LIMIT 1)"""
+
 _BOUNDS = """
 WITH bounds AS (
   SELECT min(date) FILTER (WHERE date >= TIMESTAMPTZ '2026-02-15 00:00:00+00') AS a,

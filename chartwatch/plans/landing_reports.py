@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartwatch.operators import approx as approx_ops
 from chartwatch.operators import fetches as fetch_ops
+from chartwatch.operators import history as hist_ops
 from chartwatch.operators import landing as landing_ops
 from chartwatch.operators import overlap as overlap_ops
 from chartwatch.operators import quality as quality_ops
@@ -24,18 +25,17 @@ def _pages(spark, base_dir):
     return table(spark, base_dir, "landed_pages")
 
 
-def _watched_resolved(spark, base_dir, complete_only=False):
-    resolved = landing_ops.resolve_pages(_pages(spark, base_dir), watched(spark, base_dir))
-    return resolved.where(F.col("complete")) if complete_only else resolved
+def _watched_complete(spark, base_dir, keep="items"):
+    return landing_ops.complete_pages(_pages(spark, base_dir), watched(spark, base_dir), keep)
 
 
-def _watched_copies(spark, base_dir):
+def _watched_copies(spark, base_dir, keep="items"):
     """Latest copies of watched playlists' pages, for reports that need no landing facts."""
-    return landing_ops.latest_copies(_pages(spark, base_dir), watched(spark, base_dir))
+    return landing_ops.latest_copies(_pages(spark, base_dir), watched(spark, base_dir), keep)
 
 
 def _complete_credits(spark, base_dir):
-    return landing_ops.credits(_watched_resolved(spark, base_dir, complete_only=True))
+    return landing_ops.artist_credits(_watched_complete(spark, base_dir, "artists"))
 
 
 def landed_page_items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def enrich_credit_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def popularity_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run: one reading per credited artist spelling over all landed watched pages."""
-    c = landing_ops.credits(_watched_copies(spark, base_dir), name_from="page")
+    c = landing_ops.artist_credits(_watched_copies(spark, base_dir, "artists"))
     return snap_ops.popularity_snapshot(c, table(spark, base_dir, "artist_fetches"))
 
 
@@ -86,6 +86,20 @@ def latest_fetch_per_artist(spark: SparkSession, base_dir: str) -> DataFrame:
     return fetch_ops.latest_fetch_per_artist(table(spark, base_dir, "artist_fetches"))
 
 
+def popularity_movers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artists whose looked-up popularity moved since their previous run, ranked within each run."""
+    return fetch_ops.popularity_movers(table(spark, base_dir, "artist_fetches")).select(
+        "run_ts", "artist_id", "prev_run_ts", "popularity", "change", "rank")
+
+
+def playlist_membership_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members before and after every stored batch and complete landing, to chart a playlist's composition."""
+    complete = _watched_complete(spark, base_dir, "artists")
+    landed = landing_ops.artist_credits(complete).select("playlist_id", "run_ts", "artist_id")
+    empty = complete.select("playlist_id", "run_ts", F.lit(None).cast("string").alias("artist_id"))
+    return hist_ops.membership_timeline(table(spark, base_dir, "membership_history"), landed.unionByName(empty))
+
+
 def artist_playlist_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return reach_ops.artist_playlist_reach(_complete_credits(spark, base_dir))
 
@@ -115,8 +129,8 @@ def playlist_popularity_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def popularity_reach_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
-    complete = _watched_resolved(spark, base_dir, complete_only=True)
-    return reach_ops.popularity_reach_correlation(complete, landing_ops.credits(complete),
+    complete = _watched_complete(spark, base_dir, "artists")
+    return reach_ops.popularity_reach_correlation(complete, landing_ops.artist_credits(complete),
                                                   table(spark, base_dir, "artist_fetches"))
 
 
@@ -126,18 +140,18 @@ def track_popularity_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def playlist_size_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    complete = _watched_resolved(spark, base_dir, complete_only=True)
+    complete = _watched_complete(spark, base_dir)
     return reach_ops.playlist_size_series(complete, landing_ops.page_items(complete))
 
 
 def emptied_playlists(spark: SparkSession, base_dir: str) -> DataFrame:
-    complete = _watched_resolved(spark, base_dir, complete_only=True)
+    complete = _watched_complete(spark, base_dir, None)
     facts = complete.select("playlist_id", "run_ts", F.col("landing_items").alias("items")).distinct()
     return reach_ops.emptied_playlists(facts)
 
 
 def playlist_renames(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reach_ops.playlist_renames(landing_ops.resolve_pages(_pages(spark, base_dir)))
+    return reach_ops.playlist_renames(landing_ops.latest_copies(_pages(spark, base_dir), keep=None))
 
 
 def track_additions_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,8 +162,8 @@ def artist_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Artist pairs sharing two or more complete watched playlists at the latest landed run."""
     pages = _pages(spark, base_dir)
     latest = latest_landed_run(pages)
-    resolved = landing_ops.complete_pages(pages.where(F.col("run_ts") == F.lit(latest)), watched(spark, base_dir))
-    members = reach_ops.member_sets(landing_ops.credits(resolved)).select("playlist_id", "artist_id")
+    resolved = landing_ops.complete_pages(pages.where(F.col("run_ts") == F.lit(latest)), watched(spark, base_dir), "artists")
+    members = reach_ops.member_sets(landing_ops.artist_credits(resolved)).select("playlist_id", "artist_id")
     return overlap_ops.artist_cooccurrence(store.materialize(members), 2)
 
 
@@ -157,8 +171,8 @@ def playlist_artist_jaccard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Watched playlist pairs whose artist sets at the latest run have Jaccard >= 0.3."""
     pages = _pages(spark, base_dir)
     latest = latest_landed_run(pages)
-    resolved = landing_ops.complete_pages(pages.where(F.col("run_ts") == F.lit(latest)), watched(spark, base_dir))
-    members = reach_ops.member_sets(landing_ops.credits(resolved)).select("playlist_id", "artist_id")
+    resolved = landing_ops.complete_pages(pages.where(F.col("run_ts") == F.lit(latest)), watched(spark, base_dir), "artists")
+    members = reach_ops.member_sets(landing_ops.artist_credits(resolved)).select("playlist_id", "artist_id")
     return overlap_ops.playlist_jaccard(store.materialize(members), 3, 10)
 
 
@@ -171,7 +185,7 @@ def approx_popularity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def approx_top_credited_artists(spark: SparkSession, base_dir: str) -> DataFrame:
-    credit_rows = landing_ops.credits(landing_ops.latest_copies(_pages(spark, base_dir)), name_from="page")
+    credit_rows = landing_ops.artist_credits(landing_ops.latest_copies(_pages(spark, base_dir), keep="artists"))
     return approx_ops.top_credited_artists(credit_rows, 0.01)
 
 
@@ -194,7 +208,7 @@ def credit_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unmatched_credit_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
-    credit_rows = landing_ops.credits(landing_ops.latest_copies(_pages(spark, base_dir)), name_from="page")
+    credit_rows = landing_ops.artist_credits(landing_ops.latest_copies(_pages(spark, base_dir), keep="artists"))
     return quality_ops.unmatched_credit_fetches(credit_rows, table(spark, base_dir, "artist_fetches"))
 
 
@@ -211,8 +225,8 @@ def fetch_reading_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unwatched_landings(spark: SparkSession, base_dir: str) -> DataFrame:
-    resolved = landing_ops.resolve_pages(_pages(spark, base_dir))
-    return quality_ops.unwatched_landings(resolved, watched(spark, base_dir))
+    copies = landing_ops.latest_copies(_pages(spark, base_dir), keep=None)
+    return quality_ops.unwatched_landings(copies, watched(spark, base_dir))
 
 
 _BASE = (WATCHED_SQL, PAGES_SQL, LANDINGS_SQL, ITEMS_SQL, CREDITS_SQL, COMPLETE_CREDITS_SQL, READINGS_SQL)
@@ -440,3 +454,23 @@ UNWATCHED_LANDINGS_SQL = _sql("""
 SELECT playlist_id, count(DISTINCT run_ts) AS runs,
        arg_max_null(CASE WHEN page_no = 0 THEN page_name END, (run_ts, page_no = 0)) AS last_name
 FROM pages WHERE playlist_id NOT IN (SELECT playlist_id FROM watched) GROUP BY 1""")
+
+POPULARITY_MOVERS_DAILY_SQL = _sql("""
+SELECT run_ts, id AS artist_id, prev_run_ts, popularity, change,
+       CAST(rank() OVER (PARTITION BY run_ts ORDER BY abs(change) DESC) AS INTEGER) AS rank
+FROM (SELECT *, lag(run_ts) OVER w AS prev_run_ts, popularity - lag(popularity) OVER w AS change
+      FROM readings WHERE id IS NOT NULL AND popularity IS NOT NULL
+      WINDOW w AS (PARTITION BY id ORDER BY run_ts))
+WHERE change <> 0""")
+
+PLAYLIST_MEMBERSHIP_TIMELINE_SQL = _sql("""
+SELECT playlist_id, run_ts, lag(members) OVER (PARTITION BY playlist_id ORDER BY run_ts) AS members_before,
+       members AS members_after
+FROM (SELECT playlist_id, run_ts,
+             coalesce(list_sort(list(DISTINCT artist_id) FILTER (WHERE artist_id IS NOT NULL)), []) AS members
+      FROM (SELECT playlist_id, date AS run_ts, CASE WHEN status IS DISTINCT FROM 'out' THEN artist_id END AS artist_id
+            FROM membership_history WHERE date IS NOT NULL
+            UNION ALL SELECT playlist_id, run_ts, artist_id FROM complete_credits
+            UNION ALL SELECT playlist_id, run_ts, NULL FROM landings
+            WHERE complete AND playlist_id IN (SELECT playlist_id FROM watched))
+      GROUP BY playlist_id, run_ts)""")

@@ -23,8 +23,8 @@ from chartwatch.plans.common import (
 def run_diff(pages: DataFrame, history: DataFrame, watched_df: DataFrame, run_ts,
              reentry: str = "stay") -> DataFrame:
     """The diff of one run: complete watched snapshots against their latest stored batches."""
-    resolved = landing_ops.complete_pages(pages.where(F.col("run_ts") == F.lit(run_ts)), watched_df)
-    new = snap_ops.membership_snapshot(landing_ops.credits(resolved))
+    resolved = landing_ops.complete_pages(pages.where(F.col("run_ts") == F.lit(run_ts)), watched_df, "artists")
+    new = snap_ops.membership_snapshot(landing_ops.artist_credits(resolved))
     compared = resolved.select("playlist_id").distinct()
     old = hist_ops.latest_batch(history, compared, before=run_ts)
     return diff_ops.diff_membership(old, new, run_ts, reentry)
@@ -61,8 +61,8 @@ def artists_stay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def membership_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct playlist-artist rows of every complete watched landing, for every run."""
-    resolved = landing_ops.complete_pages(table(spark, base_dir, "landed_pages"), watched(spark, base_dir))
-    return snap_ops.membership_snapshot(landing_ops.credits(resolved)).select(
+    resolved = landing_ops.complete_pages(table(spark, base_dir, "landed_pages"), watched(spark, base_dir), "artists")
+    return snap_ops.membership_snapshot(landing_ops.artist_credits(resolved)).select(
         "playlist_id", "playlist_name", "artist_id", "artist_name", "date", "status")
 
 

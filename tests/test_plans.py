@@ -77,3 +77,18 @@ def test_page_copies_are_combined_before_the_landing_shuffle(spark):
     # The deepest exchange (the first shuffle of page rows) has a partial aggregate as its child.
     below_exchange = re.findall(r"Exchange \(\d+\)\n[\s+:|-]*(\w+) \(", tree)
     assert below_exchange and below_exchange[-1] in ("HashAggregate", "SortAggregate")
+
+
+@pytest.mark.parametrize("mod, job, unread", [
+    (landing_reports, "landing_completeness", ["track", "artists", "album"]),
+    (landing_reports, "playlist_renames", ["track", "artists", "album"]),
+    (membership, "membership_snapshot", ["added_at", "popularity", "album"]),
+    (landing_reports, "genre_reach_daily", ["added_at", "album"]),
+])
+def test_pages_are_read_without_fields_that_the_job_does_not_need(spark, mod, job, unread):
+    pages = [s for s in _scans(plan_text(getattr(mod, job)(spark, data_dir("sf0.001")))) if "landed_pages" in s]
+    assert pages
+    for scan in pages:
+        schema = re.search(r"ReadSchema: (.*)", scan).group(1)
+        assert "items" in schema and "..." not in schema
+        assert not [field for field in unread if f"{field}:" in schema]
