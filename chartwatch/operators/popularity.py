@@ -141,6 +141,36 @@ def arrivals_with_popularity(membership: DataFrame, history: DataFrame) -> DataF
                     F.col("popularity").alias("popularity_at_arrival")))
 
 
+def timeline(rows: DataFrame, runs: list) -> DataFrame:
+    """Each artist's latest reading at every run from its first reading on, without gaps.
+
+    ``rows`` has ``artist_id``, ``date`` and ``popularity``; null popularities
+    are not readings. ``runs`` lists the run stamps, one per day.
+    """
+    known = rows.where(F.col("popularity").isNotNull())
+    stamps = F.array(*[F.lit(r) for r in runs]).cast("array<timestamp>")
+    first = known.groupBy("artist_id").agg(F.min("date").alias("_first"))
+    keys = first.select("artist_id", F.explode(F.filter(stamps, lambda r: r >= F.col("_first"))).alias("date"))
+    return as_of_lookup(keys, known).select(
+        "artist_id", F.col("date").alias("run_ts"), "popularity", "reading_date")
+
+
+def lift_by_playlist(stays: DataFrame, history: DataFrame) -> DataFrame:
+    """Per playlist: its artists' stays, those with a reading at both ends, and the mean change over them.
+
+    ``stays`` has ``playlist_id``, ``artist_id``, ``spell_start`` and
+    ``spell_end``. The reading at either end is the latest non-null one by then.
+    """
+    ends = stays.select("artist_id", F.explode(F.array("spell_start", "spell_end")).alias("date")).distinct()
+    looked = as_of_lookup(ends, history.where(F.col("popularity").isNotNull()))
+    for end, name in (("spell_start", "_before"), ("spell_end", "_after")):
+        reading = looked.select("artist_id", F.col("date").alias(end), F.col("popularity").alias(name))
+        stays = stays.join(reading, ["artist_id", end], "left")
+    lift = F.col("_after") - F.col("_before")
+    return stays.groupBy("playlist_id").agg(
+        F.count(F.lit(1)).alias("stays"), F.count(lift).alias("rated"), F.avg(lift).alias("mean_lift"))
+
+
 def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``target`` whose key is not updated, plus every update row (all columns replaced)."""
     return target.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*target.columns))

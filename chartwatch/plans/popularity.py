@@ -5,9 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chartwatch.operators import history as hist_ops
 from chartwatch.operators import popularity as pop_ops
-from chartwatch.plans.common import table
+from chartwatch.operators.fetches import current_readings
+from chartwatch.plans.common import READINGS_SQL, table, with_ctes
+from chartwatch.plans.daily import run_list
+from chartwatch.plans.history_reports import MEMBERSHIP_SPELLS_SQL
+from chartwatch.plans.storage import POPULARITY_FIXES_UPSERT_SQL
 
 UTC = dt.timezone.utc
 
@@ -53,6 +59,43 @@ def arrivals_with_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
                                             table(spark, base_dir, "popularity_history"))
 
 
+def artist_popularity_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One popularity value per artist and run: corrected stored readings, then landed look-ups, ready to chart."""
+    history, fetches = table(spark, base_dir, "popularity_history"), table(spark, base_dir, "artist_fetches")
+    corrected = pop_ops.upsert_by_key(history, table(spark, base_dir, "popularity_fixes"), ["id"])
+    landed = current_readings(fetches).select(F.col("id").alias("artist_id"), F.col("run_ts").alias("date"), "popularity")
+    runs = history.select(F.col("date").alias("run_ts")).unionByName(fetches.select("run_ts"))
+    return pop_ops.timeline(corrected.select(*landed.columns).unionByName(landed), run_list(runs))
+
+
+def playlist_popularity_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much artists' popularity changed while they were in each playlist."""
+    stays = hist_ops.membership_spells(table(spark, base_dir, "membership_history"))
+    return pop_ops.lift_by_playlist(stays.where(F.col("artist_id").isNotNull()),
+                                    table(spark, base_dir, "popularity_history"))
+
+
+# Every run at or after an artist's reading, with the latest reading by then.
+ARTIST_POPULARITY_TIMELINE_SQL = with_ctes(READINGS_SQL) + f""",
+rd AS (SELECT artist_id, date, max(popularity) AS popularity FROM (
+         SELECT artist_id, date, popularity FROM ({POPULARITY_FIXES_UPSERT_SQL})
+         UNION ALL SELECT id, run_ts, popularity FROM readings)
+       WHERE popularity IS NOT NULL GROUP BY 1, 2),
+runs AS (SELECT date AS run_ts FROM popularity_history UNION SELECT run_ts FROM artist_fetches)
+SELECT artist_id, run_ts, arg_max(popularity, date) AS popularity, max(date) AS reading_date
+FROM rd JOIN runs ON date <= run_ts GROUP BY artist_id, run_ts"""
+
+# Stays with the latest readings at their first and last batch.
+PLAYLIST_POPULARITY_LIFT_SQL = f"""
+WITH s AS (SELECT * FROM ({MEMBERSHIP_SPELLS_SQL}) WHERE artist_id IS NOT NULL),
+r AS (SELECT artist_id, date, max(popularity) AS popularity FROM popularity_history
+      WHERE popularity IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT s.playlist_id, s.artist_id, s.spell_start,
+             arg_max(r.popularity, r.date) FILTER (WHERE r.date <= s.spell_end)
+             - arg_max(r.popularity, r.date) FILTER (WHERE r.date <= s.spell_start) AS lift
+      FROM s LEFT JOIN r USING (artist_id) GROUP BY 1, 2, 3)
+SELECT playlist_id, count(*) AS stays, count(lift) AS rated, avg(lift) AS mean_lift FROM l GROUP BY playlist_id"""
+
 _READINGS = """
 WITH rd AS (SELECT artist_id, date, max(popularity) AS popularity FROM popularity_history
             GROUP BY 1, 2 HAVING max(popularity) IS NOT NULL)"""
