@@ -26,6 +26,7 @@ from chartwatch.plans.common import (
 )
 from chartwatch.plans.membership import diff_sql, run_diff
 from chartwatch.sources import store
+from chartwatch.sources.landing import read_artist_fetches_json, read_landed_pages_json
 
 ID_ORDER_MEMBERSHIP = ["playlist_id", "artist_id", "artist_name", "playlist_name", "status"]
 ID_ORDER_POPULARITY = ["artist_id", "artist_name"]
@@ -235,6 +236,45 @@ def run_list(runs: DataFrame) -> list:
     return sorted(r[0] for r in runs.select("run_ts").distinct().collect())
 
 
+def catch_up(spark: SparkSession, pages: DataFrame, watched_df: DataFrame, store_path: str, runs: DataFrame) -> None:
+    """Append the membership rows of announced runs that the table lacks, in time order.
+
+    Each is compared with the latest batch before it, as the daily job would
+    have done then. Stored batches, earlier or later, stay as they are.
+    """
+    present = store.generations(spark, store_path)
+    stamps = runs.select("run_ts", store.run_id("run_ts").alias("rid")).distinct().collect()
+    missed = sorted(r["run_ts"] for r in stamps if r["rid"] not in present)
+    if missed:
+        history = store.read_store(spark, store_path, schemas.MEMBERSHIP)
+        facts = credit_facts(pages, watched_df, spark.createDataFrame([(r,) for r in missed], "run_ts timestamp"))
+        write_runs(replay_runs(facts, history, watched_df, missed), store_path, missed,
+                   ["date"] + ID_ORDER_MEMBERSHIP, store.max_id(history), schemas.MEMBERSHIP_COLUMNS)
+
+
+def files_to_history(spark: SparkSession, pages_path: str, fetches_path: str, watched_df: DataFrame,
+                     runs: DataFrame, membership_path: str, popularity_path: str) -> DataFrame:
+    """The daily job for all ``runs``, from landed JSON files to both history tables.
+
+    Returns the membership rows written, with the artist's popularity at that
+    run. A repeated job writes the same rows and ids again, so both tables read back unchanged.
+    """
+    fetches = read_artist_fetches_json(spark, fetches_path)
+    facts, stamps = credit_facts(read_landed_pages_json(spark, pages_path), watched_df, runs), run_list(runs)
+    others = lambda path, schema: store.read_store(spark, path, schema).join(
+        runs, F.col("date") == F.col("run_ts"), "left_anti")
+    readings = store.materialize(popularity_from_facts(facts, fetches, runs))
+    write_runs(readings, popularity_path, stamps, ["date"] + ID_ORDER_POPULARITY,
+               store.max_id(others(popularity_path, schemas.POPULARITY)), schemas.POPULARITY_COLUMNS)
+    history = others(membership_path, schemas.MEMBERSHIP)
+    rows = store.materialize(replay_runs(facts, history, watched_df, stamps))
+    write_runs(rows, membership_path, stamps, ["date"] + ID_ORDER_MEMBERSHIP, store.max_id(history),
+               schemas.MEMBERSHIP_COLUMNS)
+    popularity = readings.groupBy("date", "artist_id").agg(F.max("popularity").alias("popularity"))
+    return rows.join(popularity, ["date", "artist_id"], "left").select(
+        "playlist_id", "playlist_name", "artist_id", "artist_name", "date", "status", "popularity")
+
+
 # Jobs over a folder of tables.
 
 def seed_stores(spark: SparkSession, base_dir: str, membership: bool = True, popularity: bool = True):

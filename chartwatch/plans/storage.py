@@ -13,6 +13,7 @@ from chartwatch.operators import quality as quality_ops
 from chartwatch.plans.common import (
     CREDITS_SQL, ITEMS_SQL, PAGES_SQL, READINGS_SQL, WATCHED_SQL, table, watched, with_ctes,
 )
+from chartwatch.plans.daily import seed_stores
 from chartwatch.sources import csv as csv_io
 from chartwatch.sources import store
 
@@ -42,6 +43,29 @@ def export_load_validate(spark: SparkSession, base_dir: str, quarantine_dir: str
     return good
 
 
+def restore_export(spark: SparkSession, export: DataFrame, store_path: str, quarantine_dir: str) -> None:
+    """Append exported membership rows that the stored table lacks, each once, with ids above the stored ones.
+
+    Nulls equal nulls, and dates compare as instants, so restoring an export
+    again adds nothing. Rows with unreadable dates go to ``quarantine_dir`` as they were.
+    """
+    good, bad = quality_ops.split_readable(export)
+    bad.write.mode("errorifexists").parquet(quarantine_dir)
+    stored = store.read_store(spark, store_path, schemas.MEMBERSHIP)
+    columns = [c for c in schemas.MEMBERSHIP_COLUMNS if c != "id"]
+    rows = good.select(*columns).distinct()
+    fresh = rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in columns], "left_anti")
+    numbered = store.assign_row_ids(fresh, EXPORT_ID_ORDER[:-1], store.max_id(stored), "id")
+    store.add_rows(numbered.select(*schemas.MEMBERSHIP_COLUMNS), store_path, schemas.MEMBERSHIP)
+
+
+def exported_history_restore(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The membership table after history that only an export kept is restored to it."""
+    path = seed_stores(spark, base_dir, popularity=False)["membership"]
+    restore_export(spark, table(spark, base_dir, "export_rows"), path, store.new_table_dir(spark, "export-quarantine"))
+    return store.read_store(spark, path, schemas.MEMBERSHIP)
+
+
 def count_malformed_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_ops.count_malformed_dates(table(spark, base_dir, "export_rows"), "date")
 
@@ -94,6 +118,18 @@ FROM export_rows"""
 EXPORT_LOAD_VALIDATE_SQL = f"""
 SELECT * FROM ({READ_CSV_EXPORT_SQL}) WHERE date IS NOT NULL"""
 
+# The stored rows and each readable exported row they lack, numbered after them.
+EXPORTED_HISTORY_RESTORE_SQL = f"""
+WITH fresh AS (
+  SELECT playlist_id, playlist_name, artist_id, artist_name, date, status FROM ({EXPORT_LOAD_VALIDATE_SQL})
+  EXCEPT SELECT playlist_id, playlist_name, artist_id, artist_name, date, status FROM membership_history)
+SELECT id, playlist_id, playlist_name, artist_id, artist_name, date, status FROM membership_history
+UNION ALL
+SELECT (SELECT max(id) FROM membership_history) + row_number() OVER (
+         ORDER BY playlist_id NULLS FIRST, artist_id NULLS FIRST, date, status NULLS FIRST,
+                  artist_name NULLS FIRST, playlist_name NULLS FIRST),
+       playlist_id, playlist_name, artist_id, artist_name, date, status FROM fresh"""
+
 COUNT_MALFORMED_DATES_SQL = """
 SELECT count(DISTINCT date) AS malformed FROM export_rows
 WHERE date IS NOT NULL

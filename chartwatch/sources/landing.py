@@ -28,9 +28,10 @@ def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_artist_fetches_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read artist look-ups from JSON Lines with the declared schema."""
-    return spark.read.schema(schemas.ARTIST_FETCHES).json(path)
+    """Read artist look-ups from JSON Lines with the declared schema; a malformed document fails the read."""
+    return spark.read.schema(schemas.ARTIST_FETCHES).option("mode", "FAILFAST").json(path)
 
 
 def read_manifest_json(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.LANDING_MANIFEST).json(path)
+    """Read landing manifests from JSON Lines; a malformed document fails the read."""
+    return spark.read.schema(schemas.LANDING_MANIFEST).option("mode", "FAILFAST").json(path)

@@ -93,6 +93,17 @@ def create_from(df: DataFrame, path: str, ts_col: str = "date") -> None:
      .write.mode("errorifexists").partitionBy("run_id", "gen").parquet(path))
 
 
+def add_rows(rows: DataFrame, path: str, schema: T.StructType) -> None:
+    """Add rows to the runs they are dated at.
+
+    Each of those runs gets a new generation with its stored rows and the new ones; other runs stay untouched.
+    """
+    dates = rows.select("date").distinct()
+    stored = read_store(rows.sparkSession, path, schema).join(dates, "date", "left_semi").select(*rows.columns)
+    (stored.unionByName(rows).withColumn("run_id", run_id()).withColumn("gen", F.lit(write_generation()))
+     .write.mode("append").partitionBy("run_id", "gen").parquet(path))
+
+
 def write_generation() -> int:
     """A new write generation: the current time in microseconds, increasing across writes."""
     return time.time_ns() // 1000
