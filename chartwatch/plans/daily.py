@@ -75,7 +75,7 @@ def append_popularity_run(spark: SparkSession, pages: DataFrame, watched_df: Dat
         rows = popularity_rows(pages, watched_df, fetches, run_ts)
     rows = store.assign_row_ids(rows, ID_ORDER_POPULARITY, start, "id").select(*schemas.POPULARITY_COLUMNS)
     store.write_run(rows, store_path, run_ts)
-    return store.read_store(spark, store_path, schemas.POPULARITY).where(F.col("date") == F.lit(run_ts))
+    return store.read_run(spark, store_path, schemas.POPULARITY, run_ts)
 
 
 def append_membership_run(spark: SparkSession, pages: DataFrame, watched_df: DataFrame,
@@ -92,7 +92,7 @@ def append_membership_run(spark: SparkSession, pages: DataFrame, watched_df: Dat
         diff = diff_from_facts(facts, prior, run_ts, reentry)
     rows = store.assign_row_ids(diff, ID_ORDER_MEMBERSHIP, start, "id").select(*schemas.MEMBERSHIP_COLUMNS)
     store.write_run(rows, store_path, run_ts)
-    return store.read_store(spark, store_path, schemas.MEMBERSHIP).where(F.col("date") == F.lit(run_ts))
+    return store.read_run(spark, store_path, schemas.MEMBERSHIP, run_ts)
 
 
 def run_daily(spark: SparkSession, pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,

@@ -44,6 +44,11 @@ def run_id(ts_col="date"):
     return F.unix_micros(F.col(ts_col) if isinstance(ts_col, str) else ts_col)
 
 
+def _run_value(spark: SparkSession, run_ts) -> int:
+    """The partition value of one run, computed by Spark so that time zones never matter."""
+    return spark.range(1).select(F.unix_micros(F.lit(run_ts).cast("timestamp"))).first()[0]
+
+
 def generations(spark: SparkSession, path: str) -> dict[int, int]:
     """The newest write generation of every run in a table folder (empty if none)."""
     try:
@@ -77,6 +82,15 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*[f.name for f in schema.fields])
 
 
+def read_run(spark: SparkSession, path: str, schema: T.StructType, run_ts) -> DataFrame:
+    """The rows of one run, read from its own folder alone."""
+    rid = _run_value(spark, run_ts)
+    gen = generations(spark, path).get(rid)
+    if gen is None:
+        return spark.createDataFrame([], schema)
+    return read_plain(spark, f"{path.rstrip('/')}/run_id={rid}/gen={gen}", schema)
+
+
 def read_plain(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -84,12 +98,12 @@ def read_plain(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 def create_from(df: DataFrame, path: str, ts_col: str = "date") -> None:
     """Create a store table from existing rows, one run per distinct ``ts_col`` value.
 
-    Rows are not shuffled by run first: a run can hold a large share of the
-    rows, so every task writes its own files into each run folder it touches.
+    Rows are rebalanced by run first, so that each run gets a few files. Adaptive
+    execution splits a run that holds a large share of the rows over several tasks.
     """
     if generations(df.sparkSession, path):
         raise FileExistsError(f"table {path} already exists")
-    (df.withColumn("run_id", run_id(ts_col)).withColumn("gen", F.lit(0).cast("long"))
+    (df.withColumn("run_id", run_id(ts_col)).withColumn("gen", F.lit(0).cast("long")).hint("rebalance", F.col("run_id"))
      .write.mode("errorifexists").partitionBy("run_id", "gen").parquet(path))
 
 
@@ -112,7 +126,7 @@ def write_generation() -> int:
 def write_run(df: DataFrame, path: str, run_ts) -> int:
     """Write one run's rows as a new generation of that run; returns the generation."""
     spark = df.sparkSession
-    rid = spark.range(1).select(F.unix_micros(F.lit(run_ts).cast("timestamp"))).first()[0]
+    rid = _run_value(spark, run_ts)
     newest = generations(spark, path)
     gen = max(newest.get(rid, -1) + 1, write_generation())
     df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/run_id={rid}/gen={gen}")
