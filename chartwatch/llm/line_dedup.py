@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chartwatch.llm.storage import written
 from chartwatch.llm.words import WordHasher, mix, powers, slices
 
-#: Lines with fewer words always stay: they say too little to be called repeats.
+#: Lines with fewer words go as exact repeats only: one word makes too much of them for a line one word apart to say the same.
 LEAST_WORDS = 6
 _HALF, _PLACE, _SHORTER = (np.uint64(x) for x in (0x51ED27, 0xA5B357, 0xC2B2AE))
 
@@ -41,7 +41,7 @@ class _Runs:
 
 
 def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each long enough line: where it is, its hash, and the keys of its halves (first halves, then last halves)."""
+    """Each line with words: where it is, its hash, and, if it is long enough, the keys of its halves (first halves, then last halves)."""
     hasher = WordHasher()
     for batch in batches:
         for row, data, offsets in slices(batch.column("text")):
@@ -52,8 +52,11 @@ def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             line = np.arange(len(text)) - np.searchsorted(text, text)
             # a break at a text's last byte ends with an empty line that has no words
             n = b - a
+            a, b, n, text, line = (x[n > 0] for x in (a, b, n, text, line))
+            hashes = mix(runs.raw(a, b) + n.astype(np.uint64)).view(np.int64)
             long = n >= LEAST_WORDS
-            a, b, n, text, line = (x[long] for x in (a, b, n, text, line))
+            ends = np.append(0, np.cumsum(4 * long)).astype(np.int32)
+            a, b, n = (x[long] for x in (a, b, n))
             keys = []
             for base in (n, n - 1):
                 half, size = base // 2, base.astype(np.uint64) * _HALF
@@ -61,8 +64,8 @@ def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = np.stack([mix(h ^ mix(tag)) for h, tag in (keys[0], keys[2], keys[1], keys[3])], 1).view(np.int64)
             where = batch.slice(row, len(offsets) - 1).take(pa.array(text))
             yield pa.RecordBatch.from_arrays(
-                [where.column("id"), where.column("version"), pa.array(line.astype(np.int32)), pa.array(mix(runs.raw(a, b) + n.astype(np.uint64)).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(a) + 1, dtype=np.int32) * 4), pa.array(keys.reshape(-1)))],
+                [where.column("id"), where.column("version"), pa.array(line.astype(np.int32)), pa.array(hashes),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.reshape(-1)))],
                 ["id", "version", "line", "hash", "halves"],
             )
 
@@ -106,8 +109,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """The documents without lines that an earlier line already says.
 
     Lines are compared by their words, in lower case for A to Z. Earlier means a smaller key, then
-    a smaller line number; a line goes when any earlier line is at most one word apart, whether
-    or not that one stays. All columns stay; `lines_dropped` is added, or replaced. A null text
+    a smaller line number; a line goes when any earlier line has the same words or, from `LEAST_WORDS`
+    words on, is one word apart, whether or not that one stays. Lines without words stay. All columns stay; `lines_dropped` is added, or replaced. A null text
     stays null. Rows without a key come last. Rows that repeat key and text count as one document.
     """
     last = (1 << 63) - 1

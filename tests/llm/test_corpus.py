@@ -153,11 +153,10 @@ def test_line_dedup_equals_comparing_all_lines(documents):
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            repeated = len(words) >= line_dedup.LEAST_WORDS and any(line_dedup.word_distance_at_most_one(words, s) for s in seen)
-            if not repeated:
+            near = [s for s in seen if min(len(s), len(words)) >= line_dedup.LEAST_WORDS]
+            if words not in seen and not any(line_dedup.word_distance_at_most_one(words, s) for s in near):
                 kept.append(line)
-            if len(words) >= line_dedup.LEAST_WORDS:
-                seen.append(words)
+            seen.append(words)
         want[i] = "\n".join(kept)
     odd = [(100, None), (101, ""), (102, "\n\n"), (None, "one two three four five six seven eight")]
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents([*docs, *odd])).collect()}
@@ -165,6 +164,12 @@ def test_line_dedup_equals_comparing_all_lines(documents):
     assert line_dedup.drop_repeated_lines(documents([])).count() == 0
 
 
+def test_short_lines_go_as_exact_repeats_only(documents):
+    rows = [(1, "Read more\n\n今日は天気がとても良いので散歩に行きました。"), (2, "今日は天気がとても良いので散歩に行きました。\n\nread  more\nread less"), (3, "read\nmore\nread")]
+    got = {r.doc_id: (r.text, r.lines_dropped) for r in line_dedup.drop_repeated_lines(documents(rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("\nread less", 2), 3: ("read\nmore", 1)}
+
+
 def test_shards_are_even_and_stable(documents):
     names = [f"s{k}" for k in range(10)]
     table = [names[s] for s in sharding.lookup_table(names, 10_007)]
