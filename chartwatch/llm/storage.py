@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwatch.session import checkpoint_dir
@@ -26,10 +26,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sample_order(key: str = "doc_id") -> Column:
+    """A hash of the key; a sample takes the smallest."""
+    return F.xxhash64(F.col(key).cast("string"), F.lit("sample"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
     """Documents with their labels, for at most `rows` labels: those with the smallest hashes of their keys.
 
     The labels are few enough to broadcast whatever the size of the table, so no text moves.
     """
-    chosen = labels.where(F.col(key).isNotNull()).orderBy(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), *labels.columns).limit(rows)
+    chosen = labels.where(F.col(key).isNotNull()).orderBy(sample_order(key), *labels.columns).limit(rows)
     return docs.join(F.broadcast(chosen), key)

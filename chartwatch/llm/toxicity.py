@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartwatch.llm.storage import labelled_sample
+from chartwatch.llm.storage import labelled_sample, sample_order
 from chartwatch.llm.words import WordHasher, cut, slices, text_bytes
 
 #: Most labelled texts that the network is trained on, chosen by a hash of their ids.
@@ -172,22 +172,39 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 4, batch: int = 64,
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", language: str = "lang", key: str = "doc_id") -> Network:
     """Train on documents with a label and calibrate a threshold for each language.
 
-    At most `TRAINING_TEXTS` labels are used, those with the smallest hashes of their keys. Null labels and
-    texts are left out. A language's threshold is the score that all but `CLEAN_REJECTED` of
-    its clean texts stay below, and 0.5 at least; it never changes a score. Without both labels
-    the network scores every text the same.
+    At most `TRAINING_TEXTS` labels are trained on, those with the smallest hashes of their keys; thresholds
+    rest on all labels. Null labels and texts are left out. A language's threshold is the score that all but
+    `CLEAN_REJECTED` of its clean texts stay below, and 0.5 at least; it never changes a score. Without both
+    labels the network scores every text the same.
     """
-    labels = labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("_label"))
-    rows = labelled_sample(docs.select(key, text, language), labels, TRAINING_TEXTS, key).where(F.col(text).isNotNull())
+    labels = labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("_label"))
+    rows = labelled_sample(docs.select(key, text), labels, TRAINING_TEXTS, key).where(F.col(text).isNotNull())
     # only the part of a text that training reads travels to the driver
     part = F.substring(text, 1, 8 * TRAINING_WORDS)
-    rows = rows.select(
-        F.col(key).cast("string").alias("key"), part.alias("text"), F.col("_label").cast("int").alias("label"),
-        F.coalesce(F.col(language).cast("string"), F.lit("")).alias("language"),
-    )
+    rows = rows.select(F.col(key).cast("string").alias("key"), part.alias("text"), F.col("_label").alias("label"))
     # the sample is bounded, so one task trains on it, and the driver receives only the network
     trained = rows.orderBy("key", "text", "label").limit(TRAINING_TEXTS).groupBy().applyInArrow(_fitted, "network BINARY").collect()
-    return pickle.loads(trained[0]["network"]) if trained else _undecided(-4)
+    net = pickle.loads(trained[0]["network"]) if trained else _undecided(-4)
+    net.thresholds = _thresholds(docs.select(key, text, F.coalesce(F.col(language).cast("string"), F.lit("")).alias("_language")), labels, net, text, key)
+    return net
+
+
+def _thresholds(docs: DataFrame, labels: DataFrame, net: Network, text: str, key: str) -> dict[str, float]:
+    """Each language's threshold, from the scores of all its clean labelled texts.
+
+    Texts that the network was trained on score lower than others, so they count only in languages
+    with too few others for one of them to be rejected.
+    """
+    order = labels.where(F.col(key).isNotNull()).select(sample_order(key).alias("_order")).orderBy("_order").limit(TRAINING_TEXTS)
+    last = order.agg(F.max("_order")).first()[0]
+    # texts are scored where they are read, and only their scores meet the labels: no text moves
+    scores = score(docs.where(F.col(text).isNotNull()), net, text, "_score").drop(text)
+    scores = scores.join(labels.where(F.col("_label") == 0).select(key), key)
+    unseen = F.when(sample_order(key) > F.lit(last), F.col("_score"))
+    level = lambda column: F.percentile_approx(column, 1 - CLEAN_REJECTED, 100_000)
+    found = scores.groupBy("_language").agg(F.when(F.count(unseen) * CLEAN_REJECTED >= 1, level(unseen)).otherwise(level(F.col("_score"))).alias("level"))
+    # a text is rejected from the threshold on, so the threshold lies just above the last clean score that stays
+    return {r["_language"]: float(max(0.5, np.nextafter(r["level"], 2))) for r in found.collect()}
 
 
 def _undecided(level: float) -> Network:
@@ -198,20 +215,12 @@ def _undecided(level: float) -> Network:
 
 
 def _fitted(table: pa.Table) -> pa.Table:
-    """Train on a table of `key`, `text`, `label` and `language`, and calibrate; the result is pickled."""
+    """Train on a table of `key`, `text` and `label`; the network is pickled."""
     table = table.sort_by([("key", "ascending"), ("text", "ascending"), ("label", "ascending")])
-    labels, languages = table.column("label").to_numpy().astype(np.float32), np.array(table.column("language").to_pylist(), object)
+    labels = table.column("label").to_numpy().astype(np.float32)
     if not 0 < labels.sum() < len(labels):
         return pa.table({"network": [pickle.dumps(_undecided(4 if labels.sum() else -4))]})
-    texts = table.column("text").combine_chunks()
-    net, hasher = train(texts, labels), WordHasher()
-    terms = net.terms()
-    scores = np.concatenate([net.score(*net.rows(data, offsets, hasher), terms) for _, data, offsets in slices(texts)])
-    for name in sorted(set(languages.tolist())):
-        clean = scores[(languages == name) & (labels == 0)]
-        if len(clean):
-            net.thresholds[name] = float(max(0.5, np.quantile(clean, 1 - CLEAN_REJECTED)))
-    return pa.table({"network": [pickle.dumps(net)]})
+    return pa.table({"network": [pickle.dumps(train(table.column("text").combine_chunks(), labels))]})
 
 
 def score(docs: DataFrame, net: Network, text: str = "text", column: str = "score") -> DataFrame:

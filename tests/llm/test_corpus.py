@@ -229,6 +229,22 @@ def test_toxicity_on_held_out_texts(spark, documents):
     assert toxicity.score(documents([]), toxicity.fit(docs, known.limit(0))).count() == 0
 
 
+def test_thresholds_rest_on_all_clean_labels_and_whole_texts(spark, documents, monkeypatch):
+    # made-up insults among made-up words; in the language xx one of them is harmless and comes late in long texts
+    monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 300)
+    rng = random.Random(6)
+    words = lambda n: " ".join(f"w{rng.randrange(3000)}" for _ in range(n))
+    rows = [(i, f"{words(4000)} dolt" if i % 20 == 1 else f"{words(30)} {'dolt' if i % 5 == 0 else ''}") for i in range(600)]
+    docs = documents(rows).withColumn("lang", F.when(F.col("doc_id") % 20 == 1, "xx"))
+    known = spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in rows], "doc_id BIGINT, toxic INT")
+    net = toxicity.fit(docs, known)
+    scores = toxicity.score(docs, net).where("doc_id % 5 != 0").groupBy(F.coalesce("lang", F.lit(""))).agg(F.max("score")).collect()
+    assert max(top for _, top in scores) >= 0.5
+    assert len(scores) == 2 and all(top < net.thresholds[name] <= max(0.5, top + 1e-9) for name, top in scores)
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs, net).select("doc_id").collect()}
+    assert {i for i, _ in rows if i % 5} <= kept
+
+
 def test_rates_meet_the_targets(spark, documents):
     plain = lambda i: " ".join(f"w{(i * 7 + k) % 97}" for k in range(30))
     junk = lambda i: f"buy{i % 3}### " * 30
