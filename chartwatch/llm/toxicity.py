@@ -26,8 +26,6 @@ from chartwatch.llm.words import WordHasher, cut, slices, text_bytes
 
 #: Most labelled texts that the network is trained on, chosen by a hash of their ids.
 TRAINING_TEXTS = 8_000
-#: Longest part of a training text, in words. Scores read whole texts.
-TRAINING_WORDS = 2_048
 #: Words with rows of their own: those in at least this many training texts, the most frequent first. Others share row 0.
 ROWS, LEAST_TEXTS = 1 << 15, 4
 DIMENSIONS, WIDTHS, FILTERS = 8, (1, 2, 3), 8
@@ -136,7 +134,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 4, batch: int = 64,
     hasher, rng, read = WordHasher(), np.random.default_rng(seed), []
     for _, data, offsets in cut(*text_bytes(texts)):
         words, first = hasher(data, offsets)
-        read += [words[a : min(b, a + TRAINING_WORDS)] for a, b in zip(first[:-1], first[1:])]
+        read += [words[a:b] for a, b in zip(first[:-1], first[1:])]
     distinct = [np.unique(words) for words in read]
     words, which = np.unique(np.concatenate(distinct), return_inverse=True)
     seen = np.bincount(which, minlength=len(words))
@@ -179,9 +177,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "to
     """
     labels = labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("_label"))
     rows = labelled_sample(docs.select(key, text), labels, TRAINING_TEXTS, key).where(F.col(text).isNotNull())
-    # only the part of a text that training reads travels to the driver
-    part = F.substring(text, 1, 8 * TRAINING_WORDS)
-    rows = rows.select(F.col(key).cast("string").alias("key"), part.alias("text"), F.col("_label").alias("label"))
+    rows = rows.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"), F.col("_label").alias("label"))
     # the sample is bounded, so one task trains on it, and the driver receives only the network
     trained = rows.orderBy("key", "text", "label").limit(TRAINING_TEXTS).groupBy().applyInArrow(_fitted, "network BINARY").collect()
     net = pickle.loads(trained[0]["network"]) if trained else _undecided(-4)

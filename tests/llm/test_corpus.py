@@ -9,6 +9,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from chartwatch.llm import exact_dedup, line_dedup, mixing, near_duplicates, nea
 from chartwatch.llm.byte_pairs import decode, encode
 from chartwatch.llm.storage import scratch_path
 from chartwatch.llm.token_counts import count_tokens
+from chartwatch.llm.words import WordHasher, text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -229,6 +231,16 @@ def test_toxicity_on_held_out_texts(spark, documents):
     assert toxicity.score(documents([]), toxicity.fit(docs, known.limit(0))).count() == 0
 
 
+def test_training_reads_whole_texts():
+    # made-up insults at the end of long texts of made-up words
+    rng = random.Random(7)
+    texts = [" ".join([*(f"w{rng.randrange(3000)}" for _ in range(2500)), "dolt" if i % 4 == 0 else "end"]) for i in range(400)]
+    net = toxicity.train(pa.array(texts), np.array([i % 4 == 0 for i in range(400)], np.float32))
+    data, offsets = text_bytes(pa.array(["w1 w2 dolt", "w1 w2 end"]))
+    toxic, clean = net.score(*net.rows(data, offsets, WordHasher()), net.terms())
+    assert toxic >= 0.5 > clean
+
+
 def test_thresholds_rest_on_all_clean_labels_and_whole_texts(spark, documents, monkeypatch):
     # made-up insults among made-up words; in the language xx one of them is harmless and comes late in long texts
     monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 300)
