@@ -7,7 +7,7 @@ import math
 import pytest
 
 from chartwatch.plans import landing_reports
-from conftest import data_dir, duck
+from comparing import data_dir, duck
 
 EXACT_READINGS = """
 SELECT run_ts, popularity FROM (

@@ -12,7 +12,7 @@ from chartwatch.plans.membership import run_diff
 from chartwatch.sources import store
 from chartwatch.sources.landing import read_artist_fetches_json
 from chartwatch.sources.watchlist import watched_ids
-from conftest import assert_bags_equal, spark_rows
+from comparing import assert_bags_equal, spark_rows
 from fixtures import fetches_df, history_df, history_row, members_page, pages_df, ts, watch_df
 
 STAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

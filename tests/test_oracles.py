@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from chartwatch.plans import common, daily, history_reports, landing_reports, membership, popularity, storage
-from conftest import assert_same_bag, data_dir, duck
+from comparing import assert_same_bag, data_dir, duck
 
 MODULES = [membership, history_reports, popularity, landing_reports, storage, daily]
 

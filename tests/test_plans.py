@@ -10,7 +10,7 @@ import re
 import pytest
 
 from chartwatch.plans import history_reports, landing_reports, membership, popularity
-from conftest import data_dir
+from comparing import data_dir
 
 READ_ONLY_JOBS = [
     (membership, ["diff_membership", "latest_batch", "last_run_date", "current_members", "membership_snapshot"]),

@@ -20,7 +20,7 @@ from chartwatch.plans.membership import run_diff
 from chartwatch.sources import store
 from chartwatch.sources.watchlist import watched_ids
 from chartwatch.streaming import runs as stream_runs
-from conftest import assert_bags_equal, bag, data_dir, duck, duck_rows, spark_rows
+from comparing import assert_bags_equal, bag, data_dir, duck, duck_rows, spark_rows
 from fixtures import fetches_df, history_df, history_row, members_page, pages_df, ts, watch_df
 
 

@@ -15,7 +15,7 @@ from chartwatch.plans import daily, storage
 from chartwatch.sources import csv as csv_io
 from chartwatch.sources import store
 from chartwatch.sources.watchlist import watched_ids
-from conftest import bag, data_dir
+from comparing import bag, data_dir
 from fixtures import history_df, history_row, members_page, pages_df, ts, watch_df
 
 UTC = dt.timezone.utc
