@@ -37,8 +37,8 @@ LEAST_PERCENT = 75
 #: A pair at the least similarity shares fewer with a chance of about one in 100,000.
 COORDINATES = 64
 MATCHES = 32
-#: Texts of either side that one task compares at once.
-BLOCK_ROWS = 512
+#: Texts of either side that one task compares at once, and bytes of text that it hashes at once.
+BLOCK_ROWS, SLICE = 512, 1 << 19
 
 _MULTIPLY = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _ADD = mix(np.arange(1001, COORDINATES + 1001, dtype=np.uint64))
@@ -46,7 +46,7 @@ _ADD = mix(np.arange(1001, COORDINATES + 1001, dtype=np.uint64))
 
 def _run_sets(texts: pa.Array, hasher: WordHasher) -> Iterator[np.ndarray]:
     """The sorted distinct word runs of each text."""
-    for _, data, offsets in slices(texts):
+    for _, data, offsets in slices(texts, SLICE):
         words, first = hasher(data, offsets)
         for a, b in zip(first[:-1], first[1:]):
             yield shingles(words[a:b], RUN_WORDS)
@@ -58,7 +58,7 @@ def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            for row, data, offsets in slices(batch.column(1)):
+            for row, data, offsets in slices(batch.column(1), SLICE):
                 words, first = hasher(data, offsets)
                 sets = [shingles(words[a:b], RUN_WORDS) for a, b in zip(first[:-1], first[1:])]
                 sizes = np.array([len(s) for s in sets])

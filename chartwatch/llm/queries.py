@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartwatch.llm.alignment import align
 from chartwatch.llm.byte_pairs import decode, encode
 from chartwatch.llm.exact_dedup import DigestIndex
+from chartwatch.llm.inner_products import largest_products
+from chartwatch.llm.lexical import search
 from chartwatch.llm.line_dedup import drop_repeated_lines
 from chartwatch.llm.mixing import domain_rates
 from chartwatch.llm.near_duplicates import near_duplicates
@@ -21,7 +24,7 @@ from chartwatch.llm.toxicity import Network, fit, score, threshold
 
 #: A model's context; longer texts are reported.
 CONTEXT_TOKENS = 512
-#: Shares of words that good and poor texts should have in a training mix.
+#: Shares of tokens that good and poor texts should have in a training mix.
 QUALITY_TARGETS = {"good": 0.95, "poor": 0.05}
 SHARDS = [f"shard-{k:03d}" for k in range(256)]
 
@@ -107,7 +110,7 @@ def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_rates(spark: SparkSession, docs: DataFrame, tables_dir: str, keep_text: bool = True) -> DataFrame:
-    """How often to draw each document so that good texts make up their target share of words.
+    """How often to draw each document so that good texts make up their target share of tokens.
 
     Those of `docs` that have a label say what good and poor texts look like.
     """
@@ -119,4 +122,25 @@ def quality_rates(spark: SparkSession, docs: DataFrame, tables_dir: str, keep_te
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality membership and sampling rate of every document."""
     rated = quality_rates(spark, table(spark, tables_dir, "documents").select("doc_id", "source", "text"), tables_dir, keep_text=False)
-    return rated.select("doc_id", "source", "n_words", F.col("membership")[0].alias("p_good"), "rate")
+    return rated.select("doc_id", "source", "n_tokens", F.col("membership")[0].alias("p_good"), "rate")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, with their groups as a digest for comparison between runs."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def largest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others, in units of 1/1024."""
+    rows, x = table(spark, tables_dir, "embeddings"), F.col("embedding").cast("array<double>")
+    finite = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    whole = rows.where(finite).select("vec_id", F.transform(x, lambda c: F.floor(c * 1024)).alias("vector"))
+    return largest_products(whole, F.col("vec_id") % 100 == 0)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

@@ -29,6 +29,8 @@ TRAINING_TEXTS = 8_000
 #: Words with rows of their own: those in at least this many training texts, the most frequent first. Others share row 0.
 ROWS, LEAST_TEXTS = 1 << 15, 4
 DIMENSIONS, WIDTHS, FILTERS = 8, (1, 2, 3), 8
+#: Bytes of text that are scored or read for training at once.
+SLICE = 1 << 19
 #: Share of a language's clean labelled texts that its threshold may reject.
 CLEAN_REJECTED = 0.002
 
@@ -132,7 +134,7 @@ def _gradients(net: Network, rows: np.ndarray, first: np.ndarray, labels: np.nda
 def train(texts: pa.Array, labels: np.ndarray, epochs: int = 4, batch: int = 64, rate: float = 0.005, seed: int = 0) -> Network:
     """Fit the network to texts and their 0/1 labels; the same input gives the same network."""
     hasher, rng, read = WordHasher(), np.random.default_rng(seed), []
-    for _, data, offsets in cut(*text_bytes(texts)):
+    for _, data, offsets in cut(*text_bytes(texts), SLICE):
         words, first = hasher(data, offsets)
         read += [words[a:b] for a, b in zip(first[:-1], first[1:])]
     distinct = [np.unique(words) for words in read]
@@ -227,16 +229,15 @@ def score(docs: DataFrame, net: Network, text: str = "text", column: str = "scor
     """
     tables = net.terms()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # only the texts go through Python, and only numbers come back
+    @F.arrow_udf(T.DoubleType())
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher()
-        for batch in batches:
-            found = [net.score(*net.rows(data, offsets, hasher), tables) for _, data, offsets in slices(batch.column(text), 1 << 20)]
-            kept = [i for i, n in enumerate(batch.schema.names) if n.lower() != column.lower()]
-            scores = pa.array(np.concatenate([np.zeros(0), *found]))
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), scores], [*(batch.schema.names[i] for i in kept), column])
-
-    fields = [f for f in docs.schema if f.name.lower() != column.lower()]
-    return docs.mapInArrow(run, T.StructType([*fields, T.StructField(column, T.DoubleType())]))
+        for batch in texts:
+            found = [net.score(*net.rows(data, offsets, hasher), tables) for _, data, offsets in slices(batch, SLICE)]
+            yield pa.array(np.concatenate([np.zeros(0), *found]))
+
+    return docs.select(*(docs[c] for c in docs.columns if c.lower() != column.lower()), run(docs[text]).alias(column))
 
 
 def threshold(net: Network, language: str = "lang"):

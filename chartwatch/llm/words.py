@@ -37,9 +37,13 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordHasher:
-    """Hashes the words of text slices; keeps the tables of powers between calls."""
+    """Hashes the words of text slices; keeps the tables of powers between calls.
 
-    def __init__(self) -> None:
+    `separators` says for each byte whether it lies between words.
+    """
+
+    def __init__(self, separators: np.ndarray = _SPACE) -> None:
+        self._between = separators
         self._up, self._down = powers(1)
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +52,7 @@ class WordHasher:
         if len(self._up) <= n:
             self._up, self._down = powers(n + 1)
         inside = np.zeros(n + 2, bool)
-        inside[1:-1] = ~_SPACE[data]
+        inside[1:-1] = ~self._between[data]
         starts = inside[1:] & ~inside[:-1]
         ends = inside[:-1] & ~inside[1:]
         # a text's first byte starts a word even when the previous text ended without a space

@@ -137,28 +137,37 @@ def test_secrets_equal_python_and_texts_are_scanned_once(spark, documents):
     assert ledger.rows().count() == scanned + 3
 
 
+def one_apart(a: list, b: list) -> bool:
+    """Whether leaving out one unit of either or both at one place makes the lists equal."""
+    same = [i for i in range(len(a)) if len(a) == len(b) and a[:i] + a[i + 1 :] == b[:i] + b[i + 1 :]]
+    return bool(same) or any(a[:i] + a[i + 1 :] == b for i in range(len(a))) or any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+
 def test_line_dedup_equals_comparing_all_lines(documents):
     rng = random.Random(5)
     lines = [" ".join(f"w{rng.randrange(60)}" for _ in range(rng.randint(3, 14))) for _ in range(30)]
+    lines += ["".join(rng.choice("今日は天気が とても良い") for _ in range(rng.randint(8, 30))) for _ in range(10)]
     docs = []
-    for i in range(40):
+    for i in range(60):
         text = []
         for line in rng.sample(lines, 4):
-            words = line.split()
+            apart = rng.choice((" ", ""))
+            units = line.split() if apart else [*line]
             for _ in range(rng.choice((0, 1, 1, 2))):
-                at = rng.randrange(len(words))
-                words[at : at + rng.randint(0, 1)] = rng.choice(([], ["new"], [f"w{rng.randrange(60)}"]))
-            text.append(" ".join(words))
+                at = rng.randrange(len(units) + 1)
+                units[at : at + rng.randint(0, 1)] = rng.choice(([], ["は"], [f"w{rng.randrange(60)}"]))
+            text.append(apart.join(units))
         docs.append((i, "\n".join(text)))
     seen, want = [], {}
     for i, text in docs:
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            near = [s for s in seen if min(len(s), len(words)) >= line_dedup.LEAST_WORDS]
-            if words not in seen and not any(line_dedup.word_distance_at_most_one(words, s) for s in near):
+            kind, units = ("words", words) if len(words) >= 6 else ("characters", re.findall(r" ?\S", " ".join(words)))
+            near = [u for k, u in seen if k == kind and min(len(u), len(units)) >= {"words": 6, "characters": 12}[kind]]
+            if not words or (kind, units) not in seen and not any(one_apart(units, u) for u in near):
                 kept.append(line)
-            seen.append(words)
+            seen.append((kind, units))
         want[i] = "\n".join(kept)
     odd = [(100, None), (101, ""), (102, "\n\n"), (None, "one two three four five six seven eight")]
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents([*docs, *odd])).collect()}
@@ -166,7 +175,13 @@ def test_line_dedup_equals_comparing_all_lines(documents):
     assert line_dedup.drop_repeated_lines(documents([])).count() == 0
 
 
-def test_short_lines_go_as_exact_repeats_only(documents):
+def test_a_text_of_very_many_lines(documents):
+    lines = [f"a{i} b{i} number {i} of a text" for i in range(200_000)]
+    row = line_dedup.drop_repeated_lines(documents([(1, "\n".join([*lines, lines[5], "the end", "a9 b9 number x of a text"]))])).first()
+    assert (row.text, row.lines_dropped) == ("\n".join([*lines, "the end"]), 2)
+
+
+def test_very_short_lines_go_as_exact_repeats_only(documents):
     rows = [(1, "Read more\n\n今日は天気がとても良いので散歩に行きました。"), (2, "今日は天気がとても良いので散歩に行きました。\n\nread  more\nread less"), (3, "read\nmore\nread")]
     got = {r.doc_id: (r.text, r.lines_dropped) for r in line_dedup.drop_repeated_lines(documents(rows)).collect()}
     assert got == {1: (rows[0][1], 0), 2: ("\nread less", 2), 3: ("read\nmore", 1)}
@@ -264,7 +279,7 @@ def test_rates_meet_the_targets(spark, documents):
     labels = [(i, "good" if i % 4 else "poor") for i in range(150)] + [(None, "good"), (150, None), (151, "unknown"), (5000, "poor")]
     labels = spark.createDataFrame(labels, "doc_id BIGINT, domain STRING")
     rated = mixing.domain_rates(docs, labels, {"good": 0.9, "poor": 0.1})
-    total = [rated.agg(F.sum(F.col("n_words") * F.col("rate") * F.col("membership")[k])).first()[0] for k in (0, 1)]
+    total = [rated.agg(F.sum(F.col("n_tokens") * F.col("rate") * F.col("membership")[k])).first()[0] for k in (0, 1)]
     assert total[0] / sum(total) == pytest.approx(0.9, abs=0.01)
     assert rated.where("rate < 0").isEmpty() and rated.count() == 403
     drawn = mixing.sample(rated, repeat=False)
@@ -272,6 +287,32 @@ def test_rates_meet_the_targets(spark, documents):
     assert mixing.domain_rates(documents([]), labels, {"good": 1.0}).count() == 0
 
 
+def test_rates_equal_least_squares_and_known_token_counts_are_used(spark, documents):
+    # the nearest rates to one that meet the targets solve a linear system while none of them is negative
+    rng = random.Random(9)
+    docs = documents([(i, " ".join(f"w{rng.randrange(50)}" for _ in range(rng.randint(5, 60))) if i % 3 else "sale!!! $$$ " * rng.randint(2, 20)) for i in range(300)])
+    labels = spark.createDataFrame([(i, "good" if i % 3 else "poor") for i in range(100)], "doc_id BIGINT, domain STRING")
+    docs = docs.withColumn("size", F.length("text") * 3)
+    rows = mixing.domain_rates(docs, labels, {"good": 0.8, "poor": 0.2}, tokens="size").collect()
+    assert all(r.n_tokens == 3 * len(r.text) for r in rows)
+    member, size = np.array([r.membership for r in rows]), np.array([r.n_tokens for r in rows], float)
+    have = size @ member
+    goal = min(have / [0.8, 0.2]) * np.array([0.8, 0.2])
+    step = np.linalg.solve((member * size[:, None]).T @ member, goal - have)
+    assert (1 + member @ step).min() >= 0
+    assert np.allclose([r.rate for r in rows], 1 + member @ step, atol=0.02)
+
+
+def test_expected_token_shares_meet_the_targets(spark, tokenizers_dir):
+    from chartwatch.llm import queries
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rated = queries.document_rates(spark, folder).select("doc_id", "p_good", "rate")
+    tokens = queries.document_tokens(spark, folder).select("doc_id", "n_tokens")
+    good, all_ = rated.join(tokens, "doc_id").agg(F.sum(F.col("n_tokens") * F.col("rate") * F.col("p_good")), F.sum(F.col("n_tokens") * F.col("rate"))).first()
+    assert good / all_ == pytest.approx(queries.QUALITY_TARGETS["good"], abs=0.005)
+
+
 def test_any_white_space_separates_words(spark, documents):
     texts = ["a b\tc\nd\x0be\x0cf\rg", " \n a  a\r\n", "a\u00a0b c", "", None]
     got = mixing.measured(documents(enumerate(texts))).orderBy("doc_id").select("_words").collect()
