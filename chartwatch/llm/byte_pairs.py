@@ -25,7 +25,7 @@ from chartwatch.llm.pieces import Splitter
 from chartwatch.llm.words import cut, slices, take_runs
 
 #: Texts whose new pieces are merged together, in bytes. More means fewer passes over the ranks and more memory.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Pieces whose ids a Python worker keeps before it starts afresh; bounds memory, never results.
 KEPT_PIECES = 1 << 18
 _NONE = np.iinfo(np.int64).max
