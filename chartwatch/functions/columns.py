@@ -8,6 +8,8 @@ Patterns end in ``\\z``: a Java ``$`` would also match before a final newline.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def run_micros(run: int | dt.datetime | None) -> int | None:
+    """A run time as microseconds since 1970 in UTC, from such a number or from a datetime.
+
+    Jobs hand run times on as these numbers: a local datetime is ambiguous in the hour that
+    is repeated when summer time ends.
+    """
+    if isinstance(run, dt.datetime):
+        return (run.astimezone(dt.timezone.utc) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return run
+
+
+def instant(run: int | dt.datetime | None) -> Column:
+    """A run time (see ``run_micros``) as a timestamp; constant, so filters with it reach the scan."""
+    return F.timestamp_micros(F.lit(run_micros(run)).cast("bigint"))
+
+
 def playlist_id_from_uri(uri) -> Column:
     """Third ':'-separated field of a playlist URI (null when it has fewer)."""
     return F.get(F.split(_col(uri), ":", -1), 2)

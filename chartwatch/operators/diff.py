@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartwatch.functions import non_out
+from chartwatch.functions import instant, non_out
 
 PAIR = ["playlist_id", "artist_id"]
 NAMES = ["playlist_id", "playlist_name", "artist_id", "artist_name"]
@@ -56,7 +56,7 @@ def diff_membership(old: DataFrame, new: DataFrame, run_ts, reentry: str = "stay
               .otherwise(F.lit("in")))
     return (u.where(keep)
             .select("artist_id", "artist_name", "playlist_id", "playlist_name",
-                    F.lit(run_ts).cast("timestamp").alias("date"), status.alias("status"))
+                    instant(run_ts).alias("date"), status.alias("status"))
             .distinct())
 
 

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartwatch.functions import non_out, utc_date
+from chartwatch.functions import instant, non_out, utc_date
 
 PAIR = ["playlist_id", "artist_id"]
 
@@ -29,25 +30,25 @@ def last_run_date(history: DataFrame, watched: DataFrame) -> DataFrame:
 
 
 def latest_batch(history: DataFrame, watched: DataFrame | None = None,
-                 before: dt.datetime | None = None) -> DataFrame:
+                 before: int | dt.datetime | None = None) -> DataFrame:
     """Every row at each playlist's own greatest date (before ``before``), outs included.
 
     With ``watched``, only those playlists; an unseen playlist gives no rows.
     """
     h = history
     if before is not None:
-        h = h.where(F.col("date") < F.lit(before))
+        h = h.where(F.col("date") < instant(before))
     last = h.groupBy("playlist_id").agg(F.max("date").alias("date"))
     if watched is not None:
         last = last.join(watched.select("playlist_id"), "playlist_id", "left_semi")
     return h.join(last, ["playlist_id", "date"], "left_semi").select(*history.columns)
 
 
-def playlist_history(history: DataFrame, playlist_id: str, at: dt.datetime | None = None) -> DataFrame:
+def playlist_history(history: DataFrame, playlist_id: str, at: int | dt.datetime | None = None) -> DataFrame:
     """All rows of one playlist (exact, case-sensitive id), or those at one timestamp."""
     h = history.where(F.col("playlist_id") == F.lit(playlist_id))
     if at is not None:
-        h = h.where(F.col("date") == F.lit(at))
+        h = h.where(F.col("date") == instant(at))
     return h
 
 
@@ -58,7 +59,7 @@ def changes_between(history: DataFrame, start, end, inclusive: bool = True) -> D
     rows on either bound; otherwise both bounds are open.
     """
     d = F.col("date")
-    in_range = (d >= F.lit(start)) & (d <= F.lit(end)) if inclusive else (d > F.lit(start)) & (d < F.lit(end))
+    in_range = (d >= instant(start)) & (d <= instant(end)) if inclusive else (d > instant(start)) & (d < instant(end))
     return history.where(in_range & (F.col("status") != "stay"))
 
 
@@ -69,7 +70,7 @@ def status_counts(changes: DataFrame) -> DataFrame:
 
 def state_as_of(history: DataFrame, ts: dt.datetime) -> DataFrame:
     """The latest rows of every pair strictly before ``ts``; ties at that date all kept."""
-    h = history.where(F.col("date") < F.lit(ts))
+    h = history.where(F.col("date") < instant(ts))
     last = F.max("date").over(Window.partitionBy(*PAIR))
     return h.withColumn("_last", last).where(F.col("date") == F.col("_last")).drop("_last")
 
@@ -192,3 +193,50 @@ def membership_timeline(history: DataFrame, landed: DataFrame) -> DataFrame:
               .agg(F.array_sort(F.collect_set("artist_id")).alias("members_after")))
     before = F.lag("members_after").over(Window.partitionBy("playlist_id").orderBy("run_ts"))
     return states.select("playlist_id", "run_ts", before.alias("members_before"), "members_after")
+
+
+def presence_intervals(history: DataFrame) -> DataFrame:
+    """When artists were in playlists: ``since`` the first batch of a stay, ``until`` the first batch without the artist (null: none yet)."""
+    stays = spells(pair_presence(history))
+    following = batch_index(history).select("playlist_id", (F.col("b") - 1).alias("last_b"), F.col("date").alias("until"))
+    return (stays.where(F.col("artist_id").isNotNull()).join(following, ["playlist_id", "last_b"], "left")
+            .select("playlist_id", "artist_id", F.col("spell_start").alias("since"), "until"))
+
+
+def playlists_at(readings: DataFrame, intervals: DataFrame, days: int = 7) -> DataFrame:
+    """Every reading (``artist_id``, ``date``) with the playlists the artist was in then; one row with nulls if in none.
+
+    Intervals are dealt into bins of some days and meet only the readings of the same artist and bin, so a
+    popular artist's readings are not all compared with all of the artist's stays.
+    """
+    bin_of = lambda date: F.floor(F.unix_seconds(date) / (86400 * days))
+    readings = readings.withColumn("_bin", bin_of("date"))
+    last = readings.agg(F.max("_bin")).first()[0] or 0
+    ends = F.least(F.coalesce(bin_of("until"), F.lit(last)), F.lit(last))
+    binned = intervals.where(bin_of("since") <= last).select("*", F.explode(F.sequence(bin_of("since"), ends)).alias("_bin"))
+    inside = (readings["date"] >= binned["since"]) & (binned["until"].isNull() | (readings["date"] < binned["until"]))
+    same = (readings["artist_id"] == binned["artist_id"]) & (readings["_bin"] == binned["_bin"])
+    return readings.join(binned, same & inside, "left").select(
+        *(readings[c] for c in readings.columns if c != "_bin"), binned["playlist_id"], binned["since"])
+
+
+def uptakes(history: DataFrame) -> DataFrame:
+    """When each playlist first took up each artist; artists of a playlist's first batch may have been there before and are left out."""
+    began = history.groupBy("playlist_id").agg(F.min("date").alias("_began"))
+    taken = (history.where(non_out("status") & F.col("artist_id").isNotNull())
+             .groupBy("playlist_id", "artist_id").agg(F.min("date").alias("date")))
+    return taken.join(began, "playlist_id").where(F.col("date") > F.col("_began")).drop("_began")
+
+
+def ahead_of_others(taken: DataFrame, least: int = 2) -> DataFrame:
+    """Ordered pairs of playlists where one took up at least ``least`` artists at an earlier date than the other.
+
+    Each artist's uptakes are a sequence of sets of playlists, one set per date; the pairs are its frequent patterns of length two.
+    """
+    dated = taken.groupBy("artist_id", "date").agg(F.collect_set("playlist_id").alias("playlists"))
+    ordered = F.sort_array(F.collect_list(F.struct("date", "playlists")))["playlists"]
+    sequences = dated.groupBy("artist_id").agg(ordered.alias("sequence")).where(F.size("sequence") > 1).select("sequence")
+    count = max(1, sequences.count())
+    found = PrefixSpan(minSupport=min(1.0, (least - 0.5) / count), maxPatternLength=2).findFrequentSequentialPatterns(sequences)
+    return found.where((F.size("sequence") == 2) & (F.col("freq") >= least)).select(
+        F.col("sequence")[0][0].alias("leader"), F.col("sequence")[1][0].alias("follower"), F.col("freq").alias("artists"))

@@ -175,3 +175,29 @@ def credits_last_artist(resolved: DataFrame) -> DataFrame:
                     F.col("track.album.name").alias("album_name"),
                     last.getField("id").alias("artist_id"),
                     last.getField("name").alias("artist_name")))
+
+
+def completion_times(copies: DataFrame) -> DataFrame:
+    """When each landing was first complete: one row per (playlist_id, run_ts).
+
+    ``copies`` has a row for every landed copy of a page: ``page_no``, ``landed_at``, ``next`` and ``page_items``
+    (see ``keyed_pages``). At an instant the latest copy by then counts; of copies landed at once, any.
+    ``completed_at``, ``pages`` and ``items`` are null for a landing that was never complete.
+
+    A copy changes a landing by what it adds to the copy before it, so running sums of these changes
+    describe the landing at every instant, and no instant is compared with all copies.
+    """
+    state = F.struct(F.col("next").isNull().cast("int").alias("last"), F.col("page_items").alias("items"))
+    once = copies.groupBy(*LANDING_KEY, "page_no", "landed_at").agg(F.max(state).alias("now"))
+    before = F.lag("now").over(Window.partitionBy(*LANDING_KEY, "page_no").orderBy("landed_at"))
+    ends = F.col("now.last") - F.coalesce(F.col("before.last"), F.lit(0))
+    steps = once.withColumn("before", before).groupBy(*LANDING_KEY, "landed_at").agg(
+        F.sum(F.col("before").isNull().cast("int")).alias("pages"), F.min("page_no").alias("lowest"), F.max("page_no").alias("highest"),
+        F.sum(ends).alias("ends"), F.sum(ends * F.col("page_no")).alias("end"),
+        F.sum(F.col("now.items") - F.coalesce(F.col("before.items"), F.lit(0))).alias("items"))
+    so_far = Window.partitionBy(*LANDING_KEY).orderBy("landed_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {c: F.sum(c).over(so_far) for c in ("pages", "ends", "end", "items")}
+    steps = steps.withColumns(totals | {"lowest": F.min("lowest").over(so_far), "highest": F.max("highest").over(so_far)})
+    complete = (F.col("lowest") == 0) & (F.col("pages") == F.col("highest") + 1) & (F.col("ends") == 1) & (F.col("end") == F.col("highest"))
+    first = F.min(F.when(complete, F.struct(F.col("landed_at").alias("completed_at"), "pages", "items")))
+    return steps.groupBy(*LANDING_KEY).agg(first.alias("first")).select(*LANDING_KEY, "first.*")

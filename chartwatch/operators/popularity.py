@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartwatch.functions import instant
+
 
 def readings(history: DataFrame) -> DataFrame:
     """(artist_id, date, popularity): one reading per artist and date with a non-null value."""
@@ -148,7 +150,7 @@ def timeline(rows: DataFrame, runs: list) -> DataFrame:
     are not readings. ``runs`` lists the run stamps, one per day.
     """
     known = rows.where(F.col("popularity").isNotNull())
-    stamps = F.array(*[F.lit(r) for r in runs]).cast("array<timestamp>")
+    stamps = F.array(*map(instant, runs)).cast("array<timestamp>")
     first = known.groupBy("artist_id").agg(F.min("date").alias("_first"))
     keys = first.select("artist_id", F.explode(F.filter(stamps, lambda r: r >= F.col("_first"))).alias("date"))
     return as_of_lookup(keys, known).select(

@@ -19,10 +19,12 @@ ids equal) ordered by the batches where it is a member:
   with its names at b, if batch b+1 exists (it always does when there is a
   later complete run).
 
-Every window is keyed by a playlist (one row per complete run) or by a pair
+Runs may have been missed between stored batches. A stored batch then is the state for the runs
+after it, whatever was replayed before. So a playlist's runs are cut into segments, one after each
+stored batch, and every segment is replayed from its own batch (``segments``); all of them at once.
+
+Every window is keyed by a playlist's segment (one row per complete run) or by a pair in it
 (one row per batch of that pair), so no group grows with the data set.
-The replay assumes it starts after the stored history: the stored batch is
-the latest stored one before the first replayed run.
 """
 
 from __future__ import annotations
@@ -32,48 +34,65 @@ from pyspark.sql import functions as F
 
 from chartwatch.functions import non_out
 
-PAIR = ["playlist_id", "artist_id"]
+UNIT = ["playlist_id", "segment"]
 NAMES = ["playlist_id", "playlist_name", "artist_id", "artist_name"]
 
 
+def segments(complete_runs: DataFrame, history: DataFrame) -> DataFrame:
+    """Number each (playlist_id, run_ts) by the playlist's latest stored date before it.
+
+    ``segment`` is that date in epoch microseconds, or the smallest number when there is none.
+    """
+    runs = complete_runs.select("playlist_id", "run_ts").distinct()
+    stored = history.select("playlist_id", F.col("date").alias("run_ts")).distinct()
+    both = runs.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
+    both = both.withColumn("_at", F.unix_micros("run_ts"))
+    before = Window.partitionBy("playlist_id").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    latest = F.max(F.when(F.col("_stored"), F.col("_at"))).over(before)
+    return both.withColumn("segment", F.coalesce(latest, F.lit(-(1 << 63)))).where(~F.col("_stored")).select(*UNIT, "run_ts")
+
+
 def written_batches(complete_runs: DataFrame, snapshot: DataFrame, start_state: DataFrame) -> DataFrame:
-    """(playlist_id, run_ts, b) of every complete run that writes a batch."""
+    """(playlist_id, segment, run_ts, b) of every complete run that writes a batch."""
     filled = snapshot.select("playlist_id", "run_ts").distinct().withColumn("_members", F.lit(True))
-    base = (start_state.where(non_out("status")).select("playlist_id").distinct()
+    base = (start_state.where(non_out("status")).select(*UNIT).distinct()
             .withColumn("_base_members", F.lit(True)))
-    runs = (complete_runs.select("playlist_id", "run_ts").distinct()
+    runs = (complete_runs.select(*UNIT, "run_ts").distinct()
             .join(filled, ["playlist_id", "run_ts"], "left")
-            .join(base, "playlist_id", "left")
+            .join(base, UNIT, "left")
             .withColumn("_members", F.coalesce("_members", F.lit(False))))
-    seq = Window.partitionBy("playlist_id").orderBy("run_ts")
+    seq = Window.partitionBy(*UNIT).orderBy("run_ts")
     prev = F.coalesce(F.lag("_members").over(seq), F.coalesce("_base_members", F.lit(False)))
     runs = runs.withColumn("_writes", F.col("_members") | prev)
     upto = seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = runs.withColumn("b", F.sum(F.col("_writes").cast("int")).over(upto))
-    return runs.where("_writes").select("playlist_id", "run_ts", "b")
+    return runs.where("_writes").select(*UNIT, "run_ts", "b")
 
 
 def replay_membership(complete_runs: DataFrame, snapshot: DataFrame, start_state: DataFrame,
                       reentry: str = "stay") -> DataFrame:
     """All rows the daily diff would write for the given runs, in one pass.
 
-    ``complete_runs``: (playlist_id, run_ts) of complete landings to replay,
+    ``complete_runs``: (playlist_id, segment, run_ts) of complete landings to replay,
     empty ones included. ``snapshot``: distinct (playlist_id, playlist_name,
     artist_id, artist_name, run_ts) of their credits. ``start_state``: the
-    latest stored batch of each playlist (membership columns).
+    stored batch that each playlist's segment starts from (membership columns and ``segment``).
+    Without ``segment`` in either, each playlist is one segment.
     Output: snapshot columns (artist_id, artist_name, playlist_id,
     playlist_name, date, status).
     """
     if reentry not in ("stay", "in"):
         raise ValueError("reentry must be 'stay' or 'in'")
+    if "segment" not in complete_runs.columns:
+        complete_runs, start_state = (t.withColumn("segment", F.lit(0)) for t in (complete_runs, start_state))
     batches = written_batches(complete_runs, snapshot, start_state)
     members = (snapshot.join(batches, ["playlist_id", "run_ts"])
-               .select(*NAMES, "b", F.col("run_ts").alias("date"), F.lit(True).alias("_new"),
+               .select(*NAMES, "segment", "b", F.col("run_ts").alias("date"), F.lit(True).alias("_new"),
                        F.lit(True).alias("_member"), F.lit(False).alias("_stored")))
-    stored = start_state.select(*NAMES, F.lit(0).alias("b"), F.lit(None).cast("timestamp").alias("date"),
+    stored = start_state.select(*NAMES, "segment", F.lit(0).alias("b"), F.lit(None).cast("timestamp").alias("date"),
                                 F.lit(False).alias("_new"), non_out("status").alias("_member"),
                                 F.lit(True).alias("_stored"))
-    pair = Window.partitionBy(*PAIR)
+    pair = Window.partitionBy(*UNIT, "artist_id")
     order = pair.orderBy("b")
     member_b = F.when(F.col("_member"), F.col("b"))
     rows = members.unionByName(stored).withColumns({
@@ -90,9 +109,9 @@ def replay_membership(complete_runs: DataFrame, snapshot: DataFrame, start_state
     kept = rows.where("_new").select(*NAMES, "date", F.when(stay, "stay").otherwise("in").alias("status"))
 
     leaving = rows.where(F.col("_member") & (F.col("_next_b").isNull() | (F.col("_next_b") != F.col("b") + 1)))
-    dated = batches.select("playlist_id", "b", F.col("run_ts").alias("date"))
-    outs = (leaving.select(*NAMES, (F.col("b") + 1).alias("b")).distinct()
-            .join(dated, ["playlist_id", "b"])
+    dated = batches.select(*UNIT, "b", F.col("run_ts").alias("date"))
+    outs = (leaving.select(*NAMES, "segment", (F.col("b") + 1).alias("b")).distinct()
+            .join(dated, [*UNIT, "b"])
             .select(*NAMES, "date", F.lit("out").alias("status")))
     return kept.unionByName(outs).select("artist_id", "artist_name", "playlist_id",
                                          "playlist_name", "date", "status")

@@ -22,17 +22,17 @@ def watched(spark: SparkSession, base_dir: str) -> DataFrame:
     return watched_ids(table(spark, base_dir, "watch_lines"))
 
 
-def earliest_landed_run(pages: DataFrame):
-    """The earliest distinct run of the landed pages (one scalar to the driver)."""
-    return pages.agg(F.min("run_ts")).first()[0]
+def earliest_landed_run(pages: DataFrame) -> int | None:
+    """The earliest run of the landed pages in epoch microseconds (one scalar to the driver)."""
+    return pages.agg(F.unix_micros(F.min("run_ts"))).first()[0]
 
 
-def latest_landed_run(pages: DataFrame):
-    return pages.agg(F.max("run_ts")).first()[0]
+def latest_landed_run(pages: DataFrame) -> int | None:
+    return pages.agg(F.unix_micros(F.max("run_ts"))).first()[0]
 
 
-def earliest_manifest_run(manifest: DataFrame):
-    return manifest.agg(F.min("run_ts")).first()[0]
+def earliest_manifest_run(manifest: DataFrame) -> int | None:
+    return manifest.agg(F.unix_micros(F.min("run_ts"))).first()[0]
 
 
 # Watched playlist ids: lines trimmed of spaces and tabs, blanks dropped, URIs cut to their third field.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwatch import schemas
+from chartwatch.functions import instant, run_micros
 from chartwatch.operators import diff as diff_ops
 from chartwatch.operators import history as hist_ops
 from chartwatch.operators import landing as landing_ops
@@ -26,37 +27,47 @@ from chartwatch.plans.common import (
 )
 from chartwatch.plans.membership import diff_sql, run_diff
 from chartwatch.sources import store
-from chartwatch.sources.landing import read_artist_fetches_json, read_landed_pages_json
+from chartwatch.sources.landing import read_artist_fetches_json, read_landed_pages_json, readable_documents
+from chartwatch.sources.state import LatestState
 
 ID_ORDER_MEMBERSHIP = ["playlist_id", "artist_id", "artist_name", "playlist_name", "status"]
 ID_ORDER_POPULARITY = ["artist_id", "artist_name"]
 
 
-def _prior(spark: SparkSession, path: str, schema, run_ts) -> tuple[DataFrame, int]:
-    """Stored rows before ``run_ts`` and their greatest id, in one scan.
+def _prior(spark: SparkSession, path: str, schema, run_ts, state: LatestState | None) -> tuple[DataFrame, int]:
+    """What a run is compared with, and the id that its rows follow.
 
-    Refuses a run older than the latest stored one: ids and the latest batch
-    are taken from earlier rows only, so a rerun of the latest run reproduces
-    its rows, but an older run would need the backfill.
+    A run newer than all others finds both in ``state``. Otherwise the stored rows before the run are read, and
+    the ids follow those of all other runs, so a rerun of the latest run gets its ids again.
     """
+    known = state.read() if state else None
+    if known and known.last_run < run_micros(run_ts):
+        return known.rows, known.top_id
     rows = store.read_store(spark, path, schema)
-    d = F.col("date")
-    stats = rows.agg(F.max(F.when(d > F.lit(run_ts), 1)), F.max(F.when(d < F.lit(run_ts), F.col("id")))).first()
-    if stats[0]:
-        raise ValueError(f"run {run_ts} is older than the latest stored run; use the backfill")
-    return rows.where(d < F.lit(run_ts)), stats[1] or 0
+    top = rows.where(F.col("date") != instant(run_ts)).agg(F.max("id")).first()[0]
+    return rows.where(F.col("date") < instant(run_ts)), top or 0
+
+
+def _append(rows: DataFrame, path: str, schema, run_ts, order: list, start: int, state: LatestState | None) -> DataFrame:
+    """Number a run's rows after ``start``, write them, bring ``state`` up to date, and return them as stored."""
+    spark = rows.sparkSession
+    store.write_run(store.assign_row_ids(rows, order, start, "id").select(*schema.fieldNames()), path, run_ts)
+    written = store.read_run(spark, path, schema, run_ts)
+    if state:
+        state.add(written, run_ts, lambda: store.read_store(spark, path, schema))
+    return written
 
 
 def popularity_rows(pages: DataFrame, watched_df: DataFrame, fetches: DataFrame, run_ts) -> DataFrame:
     """One reading per credited (artist_id, artist_name) of the run's landed watched pages."""
-    copies = landing_ops.latest_copies(pages.where(F.col("run_ts") == F.lit(run_ts)), watched_df, "artists")
-    run_fetches = fetches.where(F.col("run_ts") == F.lit(run_ts))
+    copies = landing_ops.latest_copies(pages.where(F.col("run_ts") == instant(run_ts)), watched_df, "artists")
+    run_fetches = fetches.where(F.col("run_ts") == instant(run_ts))
     return snap_ops.popularity_snapshot(landing_ops.artist_credits(copies), run_fetches)
 
 
 def diff_from_facts(facts: DataFrame, history: DataFrame, run_ts, reentry: str = "stay") -> DataFrame:
     """The diff of one run from its landing facts (see ``credit_facts``)."""
-    complete = facts.where(F.col("complete") & (F.col("run_ts") == F.lit(run_ts)))
+    complete = facts.where(F.col("complete") & (F.col("run_ts") == instant(run_ts)))
     new = complete.where(F.col("member")).select("playlist_id", "playlist_name", "artist_id", "artist_name")
     compared = complete.where(~F.col("member")).select("playlist_id")
     old = hist_ops.latest_batch(history, compared, before=run_ts)
@@ -65,48 +76,46 @@ def diff_from_facts(facts: DataFrame, history: DataFrame, run_ts, reentry: str =
 
 def append_popularity_run(spark: SparkSession, pages: DataFrame, watched_df: DataFrame,
                           fetches: DataFrame, store_path: str, run_ts,
-                          rows: DataFrame | None = None) -> DataFrame:
+                          rows: DataFrame | None = None, state: LatestState | None = None) -> DataFrame:
     """Append the run's popularity readings with ids above the stored ones; return them.
 
-    ``rows`` may carry readings already derived (``popularity_from_facts``).
+    ``rows`` may carry readings already derived (``popularity_from_facts``). With ``state`` no older run is read.
     """
-    _, start = _prior(spark, store_path, schemas.POPULARITY, run_ts)
+    _, start = _prior(spark, store_path, schemas.POPULARITY, run_ts, state)
     if rows is None:
         rows = popularity_rows(pages, watched_df, fetches, run_ts)
-    rows = store.assign_row_ids(rows, ID_ORDER_POPULARITY, start, "id").select(*schemas.POPULARITY_COLUMNS)
-    store.write_run(rows, store_path, run_ts)
-    return store.read_run(spark, store_path, schemas.POPULARITY, run_ts)
+    return _append(rows, store_path, schemas.POPULARITY, run_ts, ID_ORDER_POPULARITY, start, state)
 
 
 def append_membership_run(spark: SparkSession, pages: DataFrame, watched_df: DataFrame,
                           store_path: str, run_ts, reentry: str = "stay",
-                          facts: DataFrame | None = None) -> DataFrame:
+                          facts: DataFrame | None = None, state: LatestState | None = None) -> DataFrame:
     """Append the run's in/out/stay rows with ids above the stored ones; return them.
 
-    With ``facts`` (``credit_facts`` of the run) the landed pages are not resolved again.
+    With ``facts`` (``credit_facts`` of the run) the landed pages are not resolved again. With ``state`` the run is
+    compared with the latest batches kept there, and no older run is read.
     """
-    prior, start = _prior(spark, store_path, schemas.MEMBERSHIP, run_ts)
+    prior, start = _prior(spark, store_path, schemas.MEMBERSHIP, run_ts, state)
     if facts is None:
         diff = run_diff(pages, prior, watched_df, run_ts, reentry)
     else:
         diff = diff_from_facts(facts, prior, run_ts, reentry)
-    rows = store.assign_row_ids(diff, ID_ORDER_MEMBERSHIP, start, "id").select(*schemas.MEMBERSHIP_COLUMNS)
-    store.write_run(rows, store_path, run_ts)
-    return store.read_run(spark, store_path, schemas.MEMBERSHIP, run_ts)
+    return _append(diff, store_path, schemas.MEMBERSHIP, run_ts, ID_ORDER_MEMBERSHIP, start, state)
 
 
 def run_daily(spark: SparkSession, pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,
-              membership_path: str, popularity_path: str, run_ts, reentry: str = "stay") -> DataFrame:
+              membership_path: str, popularity_path: str, run_ts, reentry: str = "stay",
+              membership_state: LatestState | None = None, popularity_state: LatestState | None = None) -> DataFrame:
     """One daily run: popularity readings first, then the membership diff. Returns the diff rows.
 
     The run's landed pages are resolved once into checkpointed landing facts
-    that both halves read.
+    that both halves read. With the two states, the cost of a run does not grow with the stored history.
     """
-    run = spark.createDataFrame([(run_ts,)], "run_ts timestamp")
-    facts = credit_facts(pages.where(F.col("run_ts") == F.lit(run_ts)), watched_df, run)
+    run = store.run_frame(spark, [run_ts])
+    facts = credit_facts(pages.where(F.col("run_ts") == instant(run_ts)), watched_df, run)
     append_popularity_run(spark, pages, watched_df, fetches, popularity_path, run_ts,
-                          rows=popularity_from_facts(facts, fetches, run))
-    return append_membership_run(spark, pages, watched_df, membership_path, run_ts, reentry, facts=facts)
+                          rows=popularity_from_facts(facts, fetches, run), state=popularity_state)
+    return append_membership_run(spark, pages, watched_df, membership_path, run_ts, reentry, facts=facts, state=membership_state)
 
 
 def ensure_store(spark: SparkSession, path: str, seed: DataFrame) -> str:
@@ -138,43 +147,22 @@ def credit_facts(pages: DataFrame, watched_df: DataFrame, runs: DataFrame) -> Da
     return store.materialize(credit_rows.unionByName(markers))
 
 
-def replay_from_facts(facts: DataFrame, history: DataFrame, watched_df: DataFrame, first,
-                      reentry: str = "stay") -> DataFrame:
-    """The membership rows of the facts' complete landings, replayed from the stored state before ``first``."""
-    complete = facts.where(F.col("complete"))
-    complete_runs = complete.where(~F.col("member")).select("playlist_id", "run_ts")
-    members = complete.where(F.col("member")).select(
-        "playlist_id", "playlist_name", "artist_id", "artist_name", "run_ts")
-    start = store.materialize(hist_ops.latest_batch(history, watched_df, before=first))
-    return replay_ops.replay_membership(complete_runs, members, start, reentry)
-
-
-def replay_runs(facts: DataFrame, history: DataFrame, watched_df: DataFrame, runs: list,
-                reentry: str = "stay") -> DataFrame:
+def replay_runs(facts: DataFrame, history: DataFrame, runs: list, reentry: str = "stay") -> DataFrame:
     """The membership rows of ``runs``, in time order, with stored batches dated between them.
 
-    A stored batch is part of the state of the runs after it. The runs are
-    replayed in stretches with no stored date inside, each from the latest
-    state that the stored rows and the earlier stretches leave. Stored rows at
+    A stored batch is part of the state of the runs after it, so each playlist's runs are replayed
+    in segments, each from the stored batch before it, all in one pass. Stored rows at
     a replayed run's own date are ignored, since the run replaces them.
     """
-    spark = facts.sparkSession
-    frame = lambda stamps: spark.createDataFrame([(r,) for r in stamps], "run_ts timestamp")
     columns = [c for c in schemas.MEMBERSHIP_COLUMNS if c != "id"]
-    kept = history.join(frame(runs), F.col("date") == F.col("run_ts"), "left_anti").select(*columns)
-    inside = kept.where((F.col("date") > F.lit(runs[0])) & (F.col("date") < F.lit(runs[-1])))
-    stored = [r[0] for r in inside.select("date").distinct().collect()]
-    stretches: dict[int, list] = {}
-    for run in runs:
-        stretches.setdefault(sum(s < run for s in stored), []).append(run)
-    rows = None
-    for stretch in stretches.values():
-        known = kept if rows is None else kept.unionByName(rows)
-        part = replay_from_facts(facts.join(frame(stretch), "run_ts", "left_semi"), known, watched_df, stretch[0], reentry)
-        if len(stretches) > 1:
-            part = store.materialize(part)
-        rows = part if rows is None else rows.unionByName(part)
-    return rows
+    replaced = F.broadcast(store.run_frame(facts.sparkSession, runs))
+    kept = history.join(replaced, F.col("date") == F.col("run_ts"), "left_anti").select(*columns)
+    complete = facts.where(F.col("complete"))
+    members = complete.where(F.col("member")).select("playlist_id", "playlist_name", "artist_id", "artist_name", "run_ts")
+    complete_runs = store.materialize(replay_ops.segments(complete.where(~F.col("member")), kept))
+    starts = complete_runs.select("playlist_id", "segment").distinct()
+    start = kept.withColumn("segment", F.unix_micros("date")).join(starts, ["playlist_id", "segment"], "left_semi")
+    return replay_ops.replay_membership(complete_runs, members, store.materialize(start), reentry)
 
 
 def popularity_from_facts(facts: DataFrame, fetches: DataFrame, runs: DataFrame) -> DataFrame:
@@ -191,7 +179,7 @@ def popularity_from_facts(facts: DataFrame, fetches: DataFrame, runs: DataFrame)
 def backfill_membership(pages: DataFrame, watched_df: DataFrame, history: DataFrame, runs: DataFrame,
                         reentry: str = "stay") -> DataFrame:
     """The rows one daily run per run of ``runs`` (a ``run_ts`` frame) would append, in time order."""
-    return replay_runs(credit_facts(pages, watched_df, runs), history, watched_df, run_list(runs), reentry)
+    return replay_runs(credit_facts(pages, watched_df, runs), history, run_list(runs), reentry)
 
 
 def backfill_popularity(pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,
@@ -222,18 +210,15 @@ def write_runs(rows: DataFrame, store_path: str, runs: list, id_order: list, sta
     (with_ids.withColumn("run_id", store.run_id("date")).withColumn("gen", F.lit(gen))
      .write.mode("append").partitionBy("run_id", "gen").parquet(store_path))
     written = store.generations(spark, store_path)
-    stamps = spark.createDataFrame([(r,) for r in runs], "run_ts timestamp").select(
-        "run_ts", store.run_id("run_ts").alias("rid")).collect()
-    schema = rows.sparkSession.createDataFrame([], with_ids.schema)
-    for run_ts, rid in stamps:
-        if written.get(rid) != gen:
-            store.write_run(schema, store_path, run_ts)
+    for run in runs:
+        if written.get(run_micros(run)) != gen:
+            store.write_run(spark.createDataFrame([], with_ids.schema), store_path, run)
     return gen
 
 
-def run_list(runs: DataFrame) -> list:
-    """The distinct run timestamps of a small run frame, in time order."""
-    return sorted(r[0] for r in runs.select("run_ts").distinct().collect())
+def run_list(runs: DataFrame) -> list[int]:
+    """The distinct runs of a small run frame in epoch microseconds, in time order."""
+    return sorted(r[0] for r in runs.select(F.unix_micros("run_ts")).distinct().collect())
 
 
 def catch_up(spark: SparkSession, pages: DataFrame, watched_df: DataFrame, store_path: str, runs: DataFrame) -> None:
@@ -243,31 +228,38 @@ def catch_up(spark: SparkSession, pages: DataFrame, watched_df: DataFrame, store
     have done then. Stored batches, earlier or later, stay as they are.
     """
     present = store.generations(spark, store_path)
-    stamps = runs.select("run_ts", store.run_id("run_ts").alias("rid")).distinct().collect()
-    missed = sorted(r["run_ts"] for r in stamps if r["rid"] not in present)
+    missed = [run for run in run_list(runs) if run not in present]
     if missed:
         history = store.read_store(spark, store_path, schemas.MEMBERSHIP)
-        facts = credit_facts(pages, watched_df, spark.createDataFrame([(r,) for r in missed], "run_ts timestamp"))
-        write_runs(replay_runs(facts, history, watched_df, missed), store_path, missed,
+        facts = credit_facts(pages, watched_df, store.run_frame(spark, missed))
+        write_runs(replay_runs(facts, history, missed), store_path, missed,
                    ["date"] + ID_ORDER_MEMBERSHIP, store.max_id(history), schemas.MEMBERSHIP_COLUMNS)
 
 
 def files_to_history(spark: SparkSession, pages_path: str, fetches_path: str, watched_df: DataFrame,
-                     runs: DataFrame, membership_path: str, popularity_path: str) -> DataFrame:
+                     runs: DataFrame, membership_path: str, popularity_path: str,
+                     damaged_path: str | None = None) -> DataFrame:
     """The daily job for all ``runs``, from landed JSON files to both history tables.
 
     Returns the membership rows written, with the artist's popularity at that
     run. A repeated job writes the same rows and ids again, so both tables read back unchanged.
+
+    A malformed document fails the job. With ``damaged_path`` it counts as not landed instead: it goes to that new
+    folder with the text it has left, its playlist's landing is incomplete, and all other playlists are processed.
     """
-    fetches = read_artist_fetches_json(spark, fetches_path)
-    facts, stamps = credit_facts(read_landed_pages_json(spark, pages_path), watched_df, runs), run_list(runs)
+    if damaged_path:
+        fetches = readable_documents(spark, fetches_path, schemas.ARTIST_FETCHES, f"{damaged_path}/artist_fetches")
+        pages = readable_documents(spark, pages_path, schemas.LANDED_PAGES, f"{damaged_path}/landed_pages")
+    else:
+        fetches, pages = read_artist_fetches_json(spark, fetches_path), read_landed_pages_json(spark, pages_path)
+    facts, stamps = credit_facts(pages, watched_df, runs), run_list(runs)
     others = lambda path, schema: store.read_store(spark, path, schema).join(
         runs, F.col("date") == F.col("run_ts"), "left_anti")
     readings = store.materialize(popularity_from_facts(facts, fetches, runs))
     write_runs(readings, popularity_path, stamps, ["date"] + ID_ORDER_POPULARITY,
                store.max_id(others(popularity_path, schemas.POPULARITY)), schemas.POPULARITY_COLUMNS)
     history = others(membership_path, schemas.MEMBERSHIP)
-    rows = store.materialize(replay_runs(facts, history, watched_df, stamps))
+    rows = store.materialize(replay_runs(facts, history, stamps))
     write_runs(rows, membership_path, stamps, ["date"] + ID_ORDER_MEMBERSHIP, store.max_id(history),
                schemas.MEMBERSHIP_COLUMNS)
     popularity = readings.groupBy("date", "artist_id").agg(F.max("popularity").alias("popularity"))
@@ -325,6 +317,20 @@ def append_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read_store(spark, path, schemas.POPULARITY)
 
 
+def latest_state_upkeep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the membership half of the daily job for every announced run, each from the latest batches alone; return those after the last."""
+    history, pages = table(spark, base_dir, "membership_history"), table(spark, base_dir, "landed_pages")
+    runs = table(spark, base_dir, "landing_manifest").select("run_ts").distinct()
+    path = seed_stores(spark, base_dir, popularity=False)["membership"]
+    state = LatestState(spark, store.new_table_dir(spark, "latest-state"), schemas.MEMBERSHIP)
+    state.rebuild(history)
+    watched_df = watched(spark, base_dir)
+    facts = credit_facts(pages, watched_df, runs)
+    for run in run_list(runs):
+        append_membership_run(spark, pages, watched_df, path, run, facts=facts, state=state)
+    return state.read().rows.drop("id")
+
+
 def membership_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the rows every announced run would append and write them to a copy of the table."""
     history = table(spark, base_dir, "membership_history")

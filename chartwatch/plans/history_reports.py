@@ -23,9 +23,9 @@ STATE_AS_OF = dt.datetime(2026, 2, 20, tzinfo=UTC)
 
 
 def snap_bounds(history: DataFrame, start: dt.datetime, end: dt.datetime):
-    """The first stored date on or after ``start`` and the last one before ``end``."""
+    """The first stored date on or after ``start`` and the last one before ``end``, in epoch microseconds."""
     d = F.col("date")
-    row = history.agg(F.min(F.when(d >= F.lit(start), d)), F.max(F.when(d < F.lit(end), d))).first()
+    row = history.agg(F.unix_micros(F.min(F.when(d >= F.lit(start), d))), F.unix_micros(F.max(F.when(d < F.lit(end), d)))).first()
     return row[0], row[1]
 
 
@@ -45,7 +45,7 @@ def playlist_history(spark: SparkSession, base_dir: str, playlist_id: str | None
 def playlist_batch_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """One playlist's rows at one exact instant: those of the row with the smallest id."""
     h = table(spark, base_dir, "membership_history")
-    first = h.agg(F.min_by(F.struct("playlist_id", "date"), "id").alias("row")).select("row.*").first()
+    first = h.agg(F.min_by(F.struct("playlist_id", F.unix_micros("date").alias("date")), "id").alias("row")).select("row.*").first()
     return hist_ops.playlist_history(h, first["playlist_id"], at=first["date"])
 
 
@@ -82,6 +82,11 @@ def artist_playlist_tenure(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist_ops.artist_playlist_tenure(table(spark, base_dir, "membership_history"))
 
 
+def playlists_ahead_of_others(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Playlists that repeatedly take up artists before another playlist does."""
+    return hist_ops.ahead_of_others(hist_ops.uptakes(table(spark, base_dir, "membership_history")))
+
+
 def reentry_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist_ops.reentry_events(table(spark, base_dir, "membership_history"))
 
@@ -223,3 +228,14 @@ HISTORY_RERUN_CLEANUP_SQL = """
 SELECT * EXCLUDE (f) FROM (
   SELECT *, min(date) OVER (PARTITION BY playlist_id, CAST(date AS DATE)) AS f FROM membership_history)
 WHERE date = f"""
+
+
+# Uptakes after a playlist's first batch, compared pair by pair for every artist.
+PLAYLISTS_AHEAD_OF_OTHERS_SQL = """
+WITH u AS (
+  SELECT playlist_id, artist_id, min(date) AS date FROM membership_history
+  WHERE artist_id IS NOT NULL AND coalesce(status, '') <> 'out' GROUP BY ALL),
+b AS (SELECT playlist_id, min(date) AS began FROM membership_history GROUP BY ALL),
+t AS (SELECT * FROM u JOIN b USING (playlist_id) WHERE date > began)
+SELECT x.playlist_id AS leader, y.playlist_id AS follower, count(*) AS artists
+FROM t x JOIN t y ON x.artist_id = y.artist_id AND x.date < y.date GROUP BY ALL HAVING count(*) >= 2"""

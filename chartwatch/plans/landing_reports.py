@@ -13,7 +13,7 @@ from chartwatch.operators import overlap as overlap_ops
 from chartwatch.operators import quality as quality_ops
 from chartwatch.operators import reach as reach_ops
 from chartwatch.operators import snapshots as snap_ops
-from chartwatch.functions import watch_line_to_id
+from chartwatch.functions import instant, watch_line_to_id
 from chartwatch.sources import store
 from chartwatch.plans.common import (
     COMPLETE_CREDITS_SQL, CREDITS_SQL, ITEMS_SQL, LANDINGS_SQL, PAGES_SQL, READINGS_SQL, WATCHED_SQL,
@@ -162,7 +162,7 @@ def artist_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Artist pairs sharing two or more complete watched playlists at the latest landed run."""
     pages = _pages(spark, base_dir)
     latest = latest_landed_run(pages)
-    resolved = landing_ops.complete_pages(pages.where(F.col("run_ts") == F.lit(latest)), watched(spark, base_dir), "artists")
+    resolved = landing_ops.complete_pages(pages.where(F.col("run_ts") == instant(latest)), watched(spark, base_dir), "artists")
     members = reach_ops.member_sets(landing_ops.artist_credits(resolved)).select("playlist_id", "artist_id")
     return overlap_ops.artist_cooccurrence(store.materialize(members), 2)
 
@@ -171,7 +171,7 @@ def playlist_artist_jaccard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Watched playlist pairs whose artist sets at the latest run have Jaccard >= 0.3."""
     pages = _pages(spark, base_dir)
     latest = latest_landed_run(pages)
-    resolved = landing_ops.complete_pages(pages.where(F.col("run_ts") == F.lit(latest)), watched(spark, base_dir), "artists")
+    resolved = landing_ops.complete_pages(pages.where(F.col("run_ts") == instant(latest)), watched(spark, base_dir), "artists")
     members = reach_ops.member_sets(landing_ops.artist_credits(resolved)).select("playlist_id", "artist_id")
     return overlap_ops.playlist_jaccard(store.materialize(members), 3, 10)
 
@@ -180,6 +180,15 @@ def approx_distinct_artists_daily(spark: SparkSession, base_dir: str) -> DataFra
     return approx_ops.approx_distinct_artists_daily(table(spark, base_dir, "artist_fetches"))
 
 
+def distinct_artists_any_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct artists of the watched playlists over every period of runs, from one stored summary per run."""
+    pages = _pages(spark, base_dir)
+    resolved = landing_ops.complete_pages(pages, watched(spark, base_dir), "artists")
+    path = store.new_table_dir(spark, "artist-summaries")
+    approx_ops.run_sketches(landing_ops.artist_credits(resolved), pages.select("run_ts").distinct()).write.parquet(path)
+    return approx_ops.distinct_by_period(spark.read.parquet(path))
+
+
 def approx_popularity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_ops.approx_popularity_quantiles(table(spark, base_dir, "artist_fetches"))
 

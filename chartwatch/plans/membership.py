@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartwatch.functions import instant
 from chartwatch.operators import diff as diff_ops
 from chartwatch.operators import history as hist_ops
 from chartwatch.operators import landing as landing_ops
@@ -23,7 +24,7 @@ from chartwatch.plans.common import (
 def run_diff(pages: DataFrame, history: DataFrame, watched_df: DataFrame, run_ts,
              reentry: str = "stay") -> DataFrame:
     """The diff of one run: complete watched snapshots against their latest stored batches."""
-    resolved = landing_ops.complete_pages(pages.where(F.col("run_ts") == F.lit(run_ts)), watched_df, "artists")
+    resolved = landing_ops.complete_pages(pages.where(F.col("run_ts") == instant(run_ts)), watched_df, "artists")
     new = snap_ops.membership_snapshot(landing_ops.artist_credits(resolved))
     compared = resolved.select("playlist_id").distinct()
     old = hist_ops.latest_batch(history, compared, before=run_ts)

@@ -75,6 +75,30 @@ def playlist_popularity_lift(spark: SparkSession, base_dir: str) -> DataFrame:
                                     table(spark, base_dir, "popularity_history"))
 
 
+def playlists_at_popularity_reading(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every corrected popularity reading with the playlists the artist was in then, and since when."""
+    readings = pop_ops.upsert_by_key(table(spark, base_dir, "popularity_history"), table(spark, base_dir, "popularity_fixes"), ["id"])
+    intervals = hist_ops.presence_intervals(table(spark, base_dir, "membership_history"))
+    return hist_ops.playlists_at(readings.select("id", "artist_id", "date", "popularity"), intervals)
+
+
+# The playlists whose latest batch by a reading holds the artist, and the batch after the last one without.
+PLAYLISTS_AT_POPULARITY_READING_SQL = f"""
+WITH r AS (SELECT id, artist_id, date, popularity FROM ({POPULARITY_FIXES_UPSERT_SQL})),
+b AS (SELECT DISTINCT playlist_id, date FROM membership_history),
+m AS (SELECT DISTINCT playlist_id, artist_id, date FROM membership_history WHERE coalesce(status, '') <> 'out'),
+d AS (SELECT DISTINCT date AS moment FROM r),
+s AS (SELECT moment, playlist_id, max(date) AS date FROM d JOIN b ON date <= moment GROUP BY ALL),
+h AS (SELECT s.moment, m.playlist_id, m.artist_id, m.date FROM s JOIN m USING (playlist_id, date)),
+a AS (SELECT DISTINCT playlist_id, artist_id FROM m),
+g AS (SELECT a.playlist_id, a.artist_id, b.date FROM a JOIN b USING (playlist_id) ANTI JOIN m USING (playlist_id, artist_id, date)),
+p AS (SELECT h.moment, h.playlist_id, h.artist_id, max(g.date) AS gap
+      FROM h LEFT JOIN g ON g.playlist_id = h.playlist_id AND g.artist_id = h.artist_id AND g.date < h.date GROUP BY ALL),
+q AS (SELECT p.moment, p.playlist_id, p.artist_id, min(b.date) AS since
+      FROM p JOIN b ON b.playlist_id = p.playlist_id AND (p.gap IS NULL OR b.date > p.gap) GROUP BY ALL)
+SELECT r.id, r.artist_id, r.date, r.popularity, q.playlist_id, q.since
+FROM r LEFT JOIN q ON q.moment = r.date AND q.artist_id = r.artist_id"""
+
 # Every run at or after an artist's reading, with the latest reading by then.
 ARTIST_POPULARITY_TIMELINE_SQL = with_ctes(READINGS_SQL) + f""",
 rd AS (SELECT artist_id, date, max(popularity) AS popularity FROM (

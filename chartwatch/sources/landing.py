@@ -8,8 +8,11 @@ read with a declared nested schema, never inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartwatch import schemas
+from chartwatch.sources import store
 from chartwatch.sources.tables import conform
 
 
@@ -35,3 +38,20 @@ def read_artist_fetches_json(spark: SparkSession, path: str) -> DataFrame:
 def read_manifest_json(spark: SparkSession, path: str) -> DataFrame:
     """Read landing manifests from JSON Lines; a malformed document fails the read."""
     return spark.read.schema(schemas.LANDING_MANIFEST).option("mode", "FAILFAST").json(path)
+
+
+def readable_documents(spark: SparkSession, path: str, schema: T.StructType, damaged_path: str) -> DataFrame:
+    """Read JSON Lines, setting damaged documents aside.
+
+    A document that is cut short, is no JSON or does not fit the schema goes to the new folder
+    ``damaged_path`` with its file and the text it has left, and their number to the log. Nothing that can still be read in
+    one is used: half a page would pass for a page with few items.
+    """
+    marked = T.StructType([*schema.fields, T.StructField("_damaged", T.StringType())])
+    parsed = F.from_json("value", marked, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_damaged"})
+    documents = spark.read.text(path).where(F.trim("value") != "").select("value", F.input_file_name().alias("file"), parsed.alias("document"))
+    damaged = F.col("document._damaged").isNotNull() | F.col("document").isNull()
+    documents.where(damaged).select("file", F.col("value").alias("text")).write.parquet(damaged_path)
+    count = spark.read.parquet(damaged_path).count()
+    store.log(spark, f"{count} damaged documents of {path} set aside at {damaged_path}")
+    return documents.where(~damaged).select(*(F.col("document")[name].alias(name) for name in schema.fieldNames()))

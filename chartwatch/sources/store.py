@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartwatch.functions import run_micros
 from chartwatch.session import checkpoint_dir, work_dir
 
 _PART = re.compile(r"/run_id=(-?\d+)/gen=(\d+)/")
@@ -44,13 +45,13 @@ def run_id(ts_col="date"):
     return F.unix_micros(F.col(ts_col) if isinstance(ts_col, str) else ts_col)
 
 
-def _run_value(spark: SparkSession, run_ts) -> int:
-    """The partition value of one run, computed by Spark so that time zones never matter."""
-    return spark.range(1).select(F.unix_micros(F.lit(run_ts).cast("timestamp"))).first()[0]
+def run_frame(spark: SparkSession, runs: list) -> DataFrame:
+    """Some runs (see ``run_micros``) as a frame with the column ``run_ts``."""
+    return spark.createDataFrame([(run_micros(r),) for r in runs], "run long").select(F.timestamp_micros("run").alias("run_ts"))
 
 
 def generations(spark: SparkSession, path: str) -> dict[int, int]:
-    """The newest write generation of every run in a table folder (empty if none)."""
+    """The newest write generation of every run in a table folder, or in a run's own folder (empty if none)."""
     try:
         files = spark.read.parquet(path).inputFiles()
     except AnalysisException as error:
@@ -83,9 +84,9 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def read_run(spark: SparkSession, path: str, schema: T.StructType, run_ts) -> DataFrame:
-    """The rows of one run, read from its own folder alone."""
-    rid = _run_value(spark, run_ts)
-    gen = generations(spark, path).get(rid)
+    """The rows of one run; no other run's files are listed or read."""
+    rid = run_micros(run_ts)
+    gen = generations(spark, f"{path.rstrip('/')}/run_id={rid}").get(rid)
     if gen is None:
         return spark.createDataFrame([], schema)
     return read_plain(spark, f"{path.rstrip('/')}/run_id={rid}/gen={gen}", schema)
@@ -126,8 +127,8 @@ def write_generation() -> int:
 def write_run(df: DataFrame, path: str, run_ts) -> int:
     """Write one run's rows as a new generation of that run; returns the generation."""
     spark = df.sparkSession
-    rid = _run_value(spark, run_ts)
-    newest = generations(spark, path)
+    rid = run_micros(run_ts)
+    newest = generations(spark, f"{path.rstrip('/')}/run_id={rid}")
     gen = max(newest.get(rid, -1) + 1, write_generation())
     df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/run_id={rid}/gen={gen}")
     return gen

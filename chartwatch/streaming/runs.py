@@ -31,27 +31,9 @@ from chartwatch.session import work_dir
 from chartwatch.sources import store
 
 
-def _run_ids(spark: SparkSession, runs: list) -> dict:
-    """Partition values of run timestamps, computed by Spark so time zones never matter."""
-    if not runs:
-        return {}
-    df = spark.createDataFrame([(r,) for r in runs], "run_ts timestamp")
-    return {row[0]: row[1] for row in df.select("run_ts", store.run_id("run_ts")).collect()}
-
-
-def _announced(batch: DataFrame) -> list:
-    """The distinct runs a manifest batch announces, in time order (a few stamps per batch)."""
-    return sorted(r[0] for r in batch.select("run_ts").distinct().collect())
-
-
-def _frame(spark: SparkSession, run_ids: list) -> DataFrame:
-    return spark.createDataFrame([(rid,) for rid in run_ids], "run_id long").select(
-        F.timestamp_micros("run_id").alias("run_ts"))
-
-
 def apply_runs(spark: SparkSession, runs: list, pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,
                membership_path: str | None, popularity_path: str | None, log_path: str) -> None:
-    """Bring both tables up to date with a batch of announced runs.
+    """Bring both tables up to date with a batch of announced runs, given in epoch microseconds.
 
     ``log_path`` lists the membership runs that this job writes, each before it is written.
 
@@ -60,37 +42,36 @@ def apply_runs(spark: SparkSession, runs: list, pages: DataFrame, watched_df: Da
     before the earliest of them, together with every later run that this job
     wrote, which a late announcement changes. All other batches stay as they are. The landed pages of all those runs are resolved once.
     """
-    ids = _run_ids(spark, runs)
     pop_fresh = set()
     if popularity_path:
         present = store.generations(spark, popularity_path)
-        pop_fresh = {ids[r] for r in runs if ids[r] not in present}
+        pop_fresh = {r for r in runs if r not in present}
     redo = set()
     first = None
     if membership_path:
         present = store.generations(spark, membership_path)
-        fresh = [r for r in runs if ids[r] not in present]
+        fresh = [r for r in runs if r not in present]
         if fresh:
             first = min(fresh)
-            log = spark.createDataFrame([(ids[r],) for r in fresh], "run_id long")
+            log = spark.createDataFrame([(r,) for r in fresh], "run_id long")
             log.write.mode("append").parquet(log_path)
             own = {r[0] for r in spark.read.parquet(log_path).distinct().collect()}
-            redo = {rid for rid in own if rid in present and rid > ids[first]} | {ids[r] for r in fresh}
+            redo = {rid for rid in own if rid in present and rid > first} | {*fresh}
     if not pop_fresh and not redo:
         return
-    facts = daily.credit_facts(pages, watched_df, _frame(spark, sorted(pop_fresh | redo)))
+    facts = daily.credit_facts(pages, watched_df, store.run_frame(spark, sorted(pop_fresh | redo)))
     if pop_fresh:
-        pop_runs = _frame(spark, sorted(pop_fresh))
+        pop_runs = store.run_frame(spark, sorted(pop_fresh))
         history = store.read_store(spark, popularity_path, schemas.POPULARITY)
         rows = daily.popularity_from_facts(facts.join(pop_runs, "run_ts", "left_semi"), fetches, pop_runs)
-        daily.write_runs(rows, popularity_path, daily.run_list(pop_runs), ["date"] + daily.ID_ORDER_POPULARITY,
+        daily.write_runs(rows, popularity_path, sorted(pop_fresh), ["date"] + daily.ID_ORDER_POPULARITY,
                          store.max_id(history), schemas.POPULARITY_COLUMNS)
     if redo:
-        redo_runs = _frame(spark, sorted(redo))
+        redo_runs = store.run_frame(spark, sorted(redo))
         history = store.read_store(spark, membership_path, schemas.MEMBERSHIP)
         kept = history.join(redo_runs, F.col("date") == F.col("run_ts"), "left_anti")
-        rows = daily.replay_runs(facts, kept, watched_df, daily.run_list(redo_runs))
-        daily.write_runs(rows, membership_path, daily.run_list(redo_runs), ["date"] + daily.ID_ORDER_MEMBERSHIP,
+        rows = daily.replay_runs(facts, kept, sorted(redo))
+        daily.write_runs(rows, membership_path, sorted(redo), ["date"] + daily.ID_ORDER_MEMBERSHIP,
                          store.max_id(kept), schemas.MEMBERSHIP_COLUMNS)
 
 
@@ -106,7 +87,7 @@ def start_stream(spark: SparkSession, manifest_path: str, pages: DataFrame,
     manifests = spark.readStream.schema(schemas.LANDING_MANIFEST).parquet(f"{folder}/{{{name}}}")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        runs = _announced(batch)
+        runs = daily.run_list(batch)
         if runs:
             apply_runs(spark, runs, pages, watched_df, fetches, membership_path, popularity_path,
                        f"{checkpoint.rstrip('/')}-runs")

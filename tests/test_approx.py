@@ -6,8 +6,11 @@ import math
 
 import pytest
 
+import brute
+from chartwatch.operators import approx as approx_ops
 from chartwatch.plans import landing_reports
 from comparing import data_dir, duck
+from fixtures import ts
 
 EXACT_READINGS = """
 SELECT run_ts, popularity FROM (
@@ -64,3 +67,24 @@ def test_heavy_hitters_meet_the_bounds(spark, base):
     for artist, est in got.items():
         assert exact[artist] >= 0.005 * total
         assert abs(est - exact[artist]) <= 0.001 * total
+
+
+def test_distinct_artists_of_every_period(spark):
+    base = data_dir("sf0.001")
+    credits: dict = {run: set() for _, run in brute.landings(base)}
+    for (pid, run), landing in brute.landings(base).items():
+        if landing["complete"] and pid in brute.watched_ids(base):
+            credits[run] |= {artist for artist, _ in brute.snapshot(landing) if artist is not None}
+    runs = sorted(credits)
+    want = {(i, j): len(set().union(*(credits[r] for r in runs[i : j + 1]))) for i in range(len(runs)) for j in range(i, len(runs))}
+    rows = landing_reports.distinct_artists_any_period(spark, base).orderBy("first_run", "last_run").collect()
+    assert len(rows) == len(want)
+    for row, (_, exact) in zip(rows, sorted(want.items())):
+        assert abs(row.artists_est - exact) <= 0.02 * exact
+
+
+def test_periods_without_artists_count_none(spark):
+    runs = spark.createDataFrame([(ts(d),) for d in (1, 2, 3)], "run_ts timestamp")
+    members = spark.createDataFrame([(ts(2), "a"), (ts(2), "A"), (ts(3), "a"), (ts(3), None)], "run_ts timestamp, artist_id string")
+    rows = approx_ops.distinct_by_period(approx_ops.run_sketches(members, runs)).collect()
+    assert {(r.first_run.day, r.last_run.day): r.artists_est for r in rows} == {(1, 1): 0, (1, 2): 2, (1, 3): 2, (2, 2): 2, (2, 3): 2, (3, 3): 1}

@@ -11,6 +11,7 @@ from chartwatch.plans import daily, storage
 from chartwatch.plans.membership import run_diff
 from chartwatch.sources import store
 from chartwatch.sources.landing import read_artist_fetches_json
+from chartwatch.sources.state import LatestState
 from chartwatch.sources.watchlist import watched_ids
 from comparing import assert_bags_equal, spark_rows
 from fixtures import fetches_df, history_df, history_row, members_page, pages_df, ts, watch_df
@@ -46,6 +47,31 @@ def test_landed_files_reach_both_tables_once(spark, tmp_path):
     assert run()[1] == tables
 
 
+def test_damaged_pages_are_set_aside_and_cause_no_departures(spark, tmp_path):
+    members = {1: {"P": ["A"], "Q": ["B"]}, 2: {"P": ["A"], "Q": ["B"]}, 3: {"P": ["A", "C"], "Q": []}}
+    pages = pages_df(spark, [members_page(ts(d), pid, a) for d, by in members.items() for pid, a in by.items()])
+    pages.write.option("timestampFormat", STAMPS).json(f"{tmp_path}/pages")
+    lines = [line for file in sorted((tmp_path / "pages").glob("*.json")) for line in file.read_text().splitlines()]
+    # the page of playlist P on day 2 is deliberately cut short, and so is one of two equal copies of Q's on day 3
+    cut = [line[: len(line) // 2] for line in lines if ":P" in line and '"run_ts":"2026-03-02' in line]
+    copies = [line[: len(line) // 2] for line in lines if ":Q" in line and '"run_ts":"2026-03-03' in line]
+    whole = [line for line in lines if line[: len(line) // 2] not in cut]
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / "pages.json").write_text("\n".join([*whole, *cut, *copies, "", "no document"]))
+    (tmp_path / "fetches.json").write_text("")
+    history = history_df(spark, [history_row(1, "P", "A", ts(1, 1), "in")])
+    paths = [f"{tmp_path}/membership", f"{tmp_path}/popularity"]
+    store.create_from(history, paths[0])
+    store.create_from(spark.createDataFrame([], schemas.POPULARITY), paths[1])
+    runs = store.run_frame(spark, [ts(1), ts(2), ts(3)])
+    rows = daily.files_to_history(spark, f"{tmp_path}/damaged", f"{tmp_path}/fetches.json", watched_ids(watch_df(spark, ["P", "Q"])),
+                                  runs, *paths, damaged_path=f"{tmp_path}/aside")
+    assert sorted((r.playlist_id, r.date.day, r.artist_id, r.status) for r in rows.collect()) == [
+        ("P", 1, "A", "stay"), ("P", 3, "A", "stay"), ("P", 3, "C", "in"), ("Q", 1, "B", "in"), ("Q", 2, "B", "stay"), ("Q", 3, "B", "out")]
+    aside = [r.text for r in spark.read.parquet(f"{tmp_path}/aside/landed_pages").collect()]
+    assert sorted(aside) == sorted([*cut, *copies, "no document"])
+
+
 def test_malformed_look_ups_fail_the_read(spark, tmp_path):
     (tmp_path / "fetches.json").write_text('{"id": "A", "popularity": 1}\n{"id": "B", "popul\n')
     with pytest.raises(Exception, match="(?i)malformed"):
@@ -98,3 +124,38 @@ def test_timeline_carries_readings_forward_and_lift_uses_both_ends(spark):
                                   "playlist_id string, artist_id string, spell_start timestamp, spell_end timestamp")
     lift = pop_ops.lift_by_playlist(stays, readings).collect()
     assert sorted(tuple(r) for r in lift) == [("P", 2, 1, 8.0), ("Q", 1, 0, None)]
+
+
+@pytest.mark.parametrize("order", [(1, 3, 3, 2, 4)])
+def test_runs_from_the_latest_state_equal_runs_from_the_history(spark, tmp_path, order):
+    members = {1: {"P": ["A", "B"], "Q": ["C"]}, 2: {"P": ["A"]}, 3: {"P": ["A", "D"], "Q": []}, 4: {"P": [], "Q": ["C"]}}
+    pages = pages_df(spark, [members_page(ts(d), pid, a) for d, by in members.items() for pid, a in by.items()])
+    fetches = fetches_df(spark, [(ts(d), ts(d, 6), a, f"Artist {a}", 10 * d, 5, None) for d in members for a in "AB"])
+    watch = watched_ids(watch_df(spark, ["P", "Q"]))
+    stored = history_df(spark, [history_row(7, "P", "A", ts(1, 1), "in"), history_row(9, "Z", "Y", ts(1, 1), "out")])
+    tables = {}
+    for kind in ("history", "state"):
+        paths = [f"{tmp_path}/{kind}-{name}" for name in ("membership", "popularity")]
+        store.create_from(stored, paths[0])
+        store.create_from(spark.createDataFrame([], schemas.POPULARITY), paths[1])
+        states = [LatestState(spark, f"{p}-latest", s) if kind == "state" else None for p, s in zip(paths, (schemas.MEMBERSHIP, schemas.POPULARITY))]
+        for day in order:
+            daily.run_daily(spark, pages, watch, fetches, *paths, ts(day), membership_state=states[0], popularity_state=states[1])
+        tables[kind] = [spark_rows(_stored(spark, p, s)) for p, s in zip(paths, (schemas.MEMBERSHIP, schemas.POPULARITY))]
+    assert tables["state"] == tables["history"]
+    known = states[0].read()
+    states[0].rebuild(_stored(spark, paths[0]))
+    rebuilt = states[0].read()
+    assert spark_rows(known.rows) == spark_rows(rebuilt.rows) and known[:2] == rebuilt[:2]
+    assert {(r.playlist_id, r.date.day) for r in known.rows.collect()} == {("P", 4), ("Q", 4), ("Z", 1)}
+
+
+def test_a_new_run_reads_no_older_run(spark, tmp_path, monkeypatch):
+    path, watch = f"{tmp_path}/membership", watched_ids(watch_df(spark, ["P"]))
+    history = history_df(spark, [history_row(7, "P", "A", ts(1), "in")])
+    store.create_from(history, path)
+    state = LatestState(spark, f"{tmp_path}/latest", schemas.MEMBERSHIP)
+    state.rebuild(history)
+    monkeypatch.setattr(store, "read_store", lambda *_: pytest.fail("the stored history was read"))
+    rows = daily.append_membership_run(spark, pages_df(spark, [members_page(ts(2), "P", ["B"])]), watch, path, ts(2), state=state)
+    assert sorted((r.id, r.artist_id, r.status) for r in rows.collect()) == [(8, "A", "out"), (9, "B", "in")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -170,3 +171,14 @@ def test_stream_popularity_equals_the_backfill(spark):
     base = data_dir("sf0.001")
     got = spark_rows(stream_runs.stream_popularity_runs(spark, base))
     assert got == duck_rows(duck(base), daily.POPULARITY_BACKFILL_SQL)
+
+
+def test_daily_runs_keep_the_latest_state(spark):
+    base = data_dir("sf0.001")
+    rows = defaultdict(list)
+    for h in brute._rows(base, "membership_history"):
+        rows[h["playlist_id"]].append(tuple(h[c] for c in ("playlist_id", "playlist_name", "artist_id", "artist_name", "date", "status")))
+    for row in brute.backfill(base):
+        rows[row[0]].append(row)
+    want = [r for own in rows.values() for r in own if r[4] == max(o[4] for o in own)]
+    assert_bags_equal(spark_rows(daily.latest_state_upkeep(spark, base)), bag(want))
