@@ -224,7 +224,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     answers = member.select(F.col("component").alias("group"), "id").distinct().join(questions.select("group").distinct(), "group")
     more = written(_confirmed(questions, answers, texts), "more-links")
 
-    groups = components(links.unionByName(more)).withColumnRenamed("id", "node")
+    # further links join groups, so only the groups' ids are connected again
+    own = member.select("id", "component").distinct()
+    ends = more.join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    joined = components(ends.distinct()).toDF("component", "joined")
+    groups = own.join(joined, "component", "left").select(F.col("id").alias("node"), F.coalesce("joined", "component").alias("component"))
     found = sets.join(classes, ["set_hash", "n_shingles"], "left").join(groups, "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
