@@ -102,8 +102,12 @@ def test_daily_append_is_idempotent(spark):
     assert after_first == after_second
     assert sorted((r.artist_id, r.status, r.id) for r in first.collect()) == [
         ("A", "stay", 12), ("B", "out", 13), ("C", "in", 14)]
-    with pytest.raises(ValueError):
-        daily.append_membership_run(spark, pages, watch, path, old - dt.timedelta(days=1))
+    # a run older than all stored ones is added with ids of its own, and leaves the others as they are
+    before = old - dt.timedelta(days=1)
+    late = daily.append_membership_run(spark, pages_df(spark, [members_page(before, "P", ["B"])]), watch, path, before)
+    assert [(r.artist_id, r.status, r.id) for r in late.collect()] == [("B", "in", 15)]
+    after_late = bag(tuple(r) for r in store.read_store(spark, path, schemas.MEMBERSHIP).collect())
+    assert set(after_first) < set(after_late) and len(after_late) == len(after_first) + 1
 
 
 def test_rerun_with_an_empty_result_replaces_the_run(spark):
