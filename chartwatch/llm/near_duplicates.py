@@ -98,12 +98,15 @@ def _listed(nodes: DataFrame) -> DataFrame:
     return nodes.join(mine.select("node", "set_hash", prefix.alias("prefix"), weight.alias("weight")), ["node", "set_hash"]).drop("set_hash")
 
 
-def _side_by_side(asks: DataFrame, members: DataFrame, group: str, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+def _side_by_side(
+    asks: DataFrame, members: DataFrame, group: str, details: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
     """Call `compare` on the asks and the members of each group, in blocks of bounded size.
 
     A group of any size is spread over tasks: its asks and its members are dealt into blocks, and
     each block of asks meets each block of members once. Both tables have the columns `group`, `id`
-    and the same others.
+    and the same others. `details` holds what is to be compared, by `id`; it joins the rows only once
+    they are dealt, so that texts and signatures aren't moved to count a group.
     """
     blocks = lambda rows, name: rows.groupBy(group).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
     sizes = blocks(asks, "ask_blocks").join(blocks(members, "member_blocks"), group)
@@ -113,7 +116,7 @@ def _side_by_side(asks: DataFrame, members: DataFrame, group: str, compare: Call
         every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
         return rows.join(sizes, group).select(F.col(group).alias("group"), own_block, every, F.lit(asking).alias("asking"), *(c for c in rows.columns if c != group))
 
-    both = dealt(asks, "ask", "member", True).unionByName(dealt(members, "member", "ask", False))
+    both = dealt(asks, "ask", "member", True).unionByName(dealt(members, "member", "ask", False)).join(details, "id")
 
     def run(rows: pa.Table) -> pa.Table:
         asking = rows.column("asking")
@@ -146,15 +149,15 @@ def _confirmed(asks: DataFrame, members: DataFrame, texts: DataFrame) -> DataFra
                         links.setdefault(a, b)
         return pa.table({"a": pa.array(links.keys(), pa.int64()), "b": pa.array(links.values(), pa.int64())})
 
-    asks, members = (t.join(texts, "id") for t in (asks, members))
-    return _side_by_side(asks, members, "group", compare, "a BIGINT, b BIGINT")
+    return _side_by_side(asks, members, "group", texts, compare, "a BIGINT, b BIGINT")
 
 
-def _open_questions(lists: DataFrame) -> DataFrame:
+def _open_questions(lists: DataFrame, signed: DataFrame) -> DataFrame:
     """Texts and other groups (`id`, `group`) that share enough values in some list.
 
-    `lists` has a row for each text in each list: `value`, `id`, `component`, `signature`, `prefix`
-    and `main`, the component of the list's most typical text. Texts of the main component only answer.
+    `lists` has a row for each text in each list: `value`, `id`, `component` and `main`, the component
+    of the list's most typical text. Texts of the main component only answer. `signed` has the
+    `signature` and `prefix` of each `id`.
     """
 
     def compare(asking: pa.Table, others: pa.Table) -> pa.Table:
@@ -177,7 +180,7 @@ def _open_questions(lists: DataFrame) -> DataFrame:
 
     lists = lists.withColumnRenamed("value", "list")
     asks = lists.where(F.col("component") != F.col("main"))
-    return _side_by_side(asks, lists, "list", compare, "id BIGINT, `group` BIGINT").distinct()
+    return _side_by_side(asks, lists, "list", signed, compare, "id BIGINT, `group` BIGINT").distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -216,16 +219,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     groups = components(links)
     member = listed.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("weight")
     member = written(member, "members")
-    mains = typical.join(member.select(F.col("id").alias("hub"), F.col("component").alias("main")).distinct(), "hub")
-    placed = lists.join(mains, "value").join(member.select("id", "component").distinct(), "id").select("value", "id", "component", "main")
-    split = placed.where(F.col("component") != F.col("main")).select("value").distinct()
-    questions = placed.join(split, "value").join(member.select("id", "signature", "prefix"), "id")
-    questions = written(_open_questions(questions), "questions")
-    answers = member.select(F.col("component").alias("group"), "id").distinct().join(questions.select("group").distinct(), "group")
+    own = member.groupBy("id").agg(F.min("component").alias("component"))
+    placed = lists.join(own, "id")
+    top = F.max(F.struct("weight", (-F.col("id")).alias("id"), "component"))
+    mains = placed.groupBy("value").agg(top["component"].alias("main"), F.min("component").alias("least"), F.max("component").alias("most"))
+    mains = mains.where(F.col("least") != F.col("most")).select("value", "main")
+    unsettled = written(placed.join(mains, "value").drop("weight"), "unsettled-lists")
+    questions = written(_open_questions(unsettled, member.select("id", "signature", "prefix")), "questions")
+    answers = member.select(F.col("component").alias("group"), "id").join(questions.select("group").distinct(), "group")
+    answers = written(answers.distinct(), "answers")
     more = written(_confirmed(questions, answers, texts), "more-links")
 
     # further links join groups, so only the groups' ids are connected again
-    own = member.select("id", "component").distinct()
     ends = more.join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
     joined = components(ends.distinct()).toDF("component", "joined")
     groups = own.join(joined, "component", "left").select(F.col("id").alias("node"), F.coalesce("joined", "component").alias("component"))
