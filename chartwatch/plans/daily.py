@@ -198,22 +198,8 @@ def backfill_popularity(pages: DataFrame, watched_df: DataFrame, fetches: DataFr
 
 def write_runs(rows: DataFrame, store_path: str, runs: list, id_order: list, start: int,
                columns: list) -> int:
-    """Write the rows of several runs as one new generation of each, ids above ``start``.
-
-    ``runs`` lists every run being written (a few timestamps); a run without
-    rows still gets an empty generation, so it replaces any older rows.
-    Returns the generation.
-    """
-    spark = rows.sparkSession
-    gen = store.write_generation()
-    with_ids = store.assign_row_ids(rows, id_order, start, "id").select(*columns)
-    (with_ids.withColumn("run_id", store.run_id("date")).withColumn("gen", F.lit(gen))
-     .write.mode("append").partitionBy("run_id", "gen").parquet(store_path))
-    written = store.generations(spark, store_path)
-    for run in runs:
-        if written.get(run_micros(run)) != gen:
-            store.write_run(spark.createDataFrame([], with_ids.schema), store_path, run)
-    return gen
+    """Write the rows of several runs, with ids above ``start`` (see ``store.write_runs``)."""
+    return store.write_runs(store.assign_row_ids(rows, id_order, start, "id").select(*columns), store_path, runs)
 
 
 def run_list(runs: DataFrame) -> list[int]:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from chartwatch.operators import history as hist_ops
 from chartwatch.operators import popularity as pop_ops
+from chartwatch.operators import reports as report_ops
 from chartwatch.operators.fetches import current_readings
-from chartwatch.plans.common import READINGS_SQL, table, with_ctes
-from chartwatch.plans.daily import run_list
+from chartwatch.plans.common import READINGS_SQL, table, watched, with_ctes
+from chartwatch.plans.daily import backfill_membership, run_list
 from chartwatch.plans.history_reports import MEMBERSHIP_SPELLS_SQL
 from chartwatch.plans.storage import POPULARITY_FIXES_UPSERT_SQL
 
@@ -82,6 +83,17 @@ def playlists_at_popularity_reading(spark: SparkSession, base_dir: str) -> DataF
     return hist_ops.playlists_at(readings.select("id", "artist_id", "date", "popularity"), intervals)
 
 
+def artist_weekly_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The week of every artist: playlists gained, lost and held, and popularity, over stored and landed runs."""
+    history = table(spark, base_dir, "membership_history")
+    runs = table(spark, base_dir, "landing_manifest").select("run_ts").distinct()
+    landed = backfill_membership(table(spark, base_dir, "landed_pages"), watched(spark, base_dir), history, runs)
+    columns = ["playlist_id", "artist_id", "artist_name", "date", "status"]
+    rows = history.select(*columns).unionByName(landed.select(*columns))
+    return report_ops.artist_weeks(rows, artist_popularity_timeline(spark, base_dir)).select(
+        "artist_id", "week", "artist_name", "arrivals", "departures", "playlists", "popularity", "popularity_change")
+
+
 # The playlists whose latest batch by a reading holds the artist, and the batch after the last one without.
 PLAYLISTS_AT_POPULARITY_READING_SQL = f"""
 WITH r AS (SELECT id, artist_id, date, popularity FROM ({POPULARITY_FIXES_UPSERT_SQL})),

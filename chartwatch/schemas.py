@@ -51,6 +51,12 @@ POPULARITY = T.StructType([
     _f("id", L), _f("artist_id", S), _f("artist_name", S), _f("date", TS), _f("popularity", L),
 ])
 
+# Artist credits of landed tracks, each with the artist's popularity.
+CREDIT_POPULARITY = T.StructType([
+    _f("run_ts", TS), _f("playlist_id", S), _f("page_no", I), _f("item_pos", I), _f("credit_pos", I),
+    _f("artist_id", S), _f("artist_name", S), _f("artist_popularity", L),
+])
+
 # A membership export loaded from text files: everything but idx is text.
 EXPORT_ROWS = T.StructType([
     _f("idx", L), _f("artist_id", S), _f("artist_name", S), _f("playlist_id", S),

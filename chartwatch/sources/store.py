@@ -134,6 +134,22 @@ def write_run(df: DataFrame, path: str, run_ts) -> int:
     return gen
 
 
+def write_runs(rows: DataFrame, path: str, runs: list, ts_col: str = "date") -> int:
+    """Write the rows of several runs as one new generation of each; returns the generation.
+
+    ``runs`` lists every run being written (a few timestamps); a run without
+    rows still gets an empty generation, so it replaces any older rows.
+    """
+    spark, gen = rows.sparkSession, write_generation()
+    (rows.withColumn("run_id", run_id(ts_col)).withColumn("gen", F.lit(gen))
+     .write.mode("append").partitionBy("run_id", "gen").parquet(path))
+    written = generations(spark, path)
+    for run in runs:
+        if written.get(run_micros(run)) != gen:
+            write_run(spark.createDataFrame([], rows.schema), path, run)
+    return gen
+
+
 def assign_row_ids(df: DataFrame, order_by: list, start: int, id_col: str = "row_id",
                    partitions: int | None = None) -> DataFrame:
     """Give rows the consecutive ids ``start + 1 .. start + n`` in ``order_by`` order.

@@ -43,3 +43,10 @@ def read_history(spark: SparkSession, base_dir: str, table: str = "membership_hi
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def stream_files(spark: SparkSession, path: str, schema, files_at_once: int = 1000) -> DataFrame:
+    """A stream of the Parquet files of a folder, or of one file."""
+    # a pattern that only the path itself matches, because a stream takes a single file by pattern only
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_at_once).parquet(f"{folder}/{{{name}}}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chartwatch import schemas
 from chartwatch.operators.landing import LANDING_KEY, completion_times, keyed_pages
 from chartwatch.session import work_dir
-from chartwatch.sources.tables import table_path
+from chartwatch.sources.tables import stream_files, table_path
 
 REPORT = "playlist_id STRING, run_ts TIMESTAMP, completed_at TIMESTAMP, pages BIGINT, items BIGINT"
 
@@ -43,9 +43,7 @@ def start_completion_stream(spark: SparkSession, pages_path: str, reports_path:
     ``pages_path`` is a folder of Parquet files, or one file. A batch that is repeated after a stop finds its own
     reports and writes none again.
     """
-    # a pattern that only the path itself matches, because a stream takes a single file by pattern only
-    folder, _, name = pages_path.rstrip("/").rpartition("/")
-    pages = spark.readStream.schema(schemas.LANDED_PAGES).option("maxFilesPerTrigger", files_at_once).parquet(f"{folder}/{{{name}}}")
+    pages = stream_files(spark, pages_path, schemas.LANDED_PAGES, files_at_once)
     copy = F.struct("page_no", "landed_at", "next", "page_items")
     landings = keyed_pages(pages, None).groupBy(*LANDING_KEY).agg(F.collect_set(copy).alias("copies"))
 

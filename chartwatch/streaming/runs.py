@@ -29,6 +29,7 @@ from chartwatch.plans import daily
 from chartwatch.plans.common import table, watched
 from chartwatch.session import work_dir
 from chartwatch.sources import store
+from chartwatch.sources.tables import stream_files
 
 
 def apply_runs(spark: SparkSession, runs: list, pages: DataFrame, watched_df: DataFrame, fetches: DataFrame,
@@ -82,9 +83,7 @@ def start_stream(spark: SparkSession, manifest_path: str, pages: DataFrame,
 
     ``manifest_path`` is a folder of manifest files, or one file.
     """
-    # a pattern that only the path itself matches, because a stream takes a single file by pattern only
-    folder, _, name = manifest_path.rstrip("/").rpartition("/")
-    manifests = spark.readStream.schema(schemas.LANDING_MANIFEST).parquet(f"{folder}/{{{name}}}")
+    manifests = stream_files(spark, manifest_path, schemas.LANDING_MANIFEST)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         runs = daily.run_list(batch)

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from chartwatch.plans import common, daily, history_reports, landing_reports, membership, popularity, storage
-from chartwatch.streaming import landings
+from chartwatch.streaming import credits, landings
 from comparing import assert_same_bag, data_dir, duck
 
-MODULES = [membership, history_reports, popularity, landing_reports, storage, daily, landings]
+MODULES = [membership, history_reports, popularity, landing_reports, storage, daily, landings, credits]
 
 
 def _cases():
