@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwatch.llm.components import components
-from chartwatch.llm.storage import written
+from chartwatch.llm.storage import release, written
 from chartwatch.llm.words import WordHasher, mix, shingles, slices
 
 #: Words in a run, and the least similarity of a link as a percentage of common runs.
@@ -204,6 +204,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     texts = written(texts.join(listed.select("id").distinct(), "id", "left_semi"), "listed-texts")
 
+    release(docs.sparkSession)
     lists = listed.select("id", "prefix", "weight", F.posexplode("signature").alias("coordinate", "value"))
     lists = lists.where(F.call_function("shiftright", "prefix", F.col("coordinate")).bitwiseAND(F.lit(1)) == 1).select("value", "id", "weight")
     lists = written(lists, "lists")
@@ -216,7 +217,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     hubs = stars.select("group").distinct().withColumn("id", F.col("group"))
     links = written(_confirmed(stars, hubs, texts), "star-links")
 
+    release(docs.sparkSession)
     groups = components(links)
+    release(docs.sparkSession)
     member = listed.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("weight")
     member = written(member, "members")
     own = member.groupBy("id").agg(F.min("component").alias("component"))
@@ -230,6 +233,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     answers = written(answers.distinct(), "answers")
     more = written(_confirmed(questions, answers, texts), "more-links")
 
+    release(docs.sparkSession)
     # further links join groups, so only the groups' ids are connected again
     ends = more.join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
     joined = components(ends.distinct()).toDF("component", "joined")

@@ -26,6 +26,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release(spark: SparkSession) -> None:
+    """Have what finished steps left behind deleted: broadcasts, shuffle files, and plans in the driver's memory.
+
+    Spark deletes them once the driver's garbage collection finds them unused. In a job of many short steps that comes
+    late, and until then the driver's memory and the executors' disks keep filling.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def sample_order(key: str = "doc_id") -> Column:
     """A hash of the key; a sample takes the smallest."""
     return F.xxhash64(F.col(key).cast("string"), F.lit("sample"))
