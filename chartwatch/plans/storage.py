@@ -16,6 +16,7 @@ from chartwatch.plans.common import (
 from chartwatch.plans.daily import seed_stores
 from chartwatch.sources import csv as csv_io
 from chartwatch.sources import store
+from chartwatch.sources.lookup import LookupTable
 
 # Order in which exported rows take their ids.
 EXPORT_ID_ORDER = ["playlist_id", "artist_id", "date", "status", "artist_name", "playlist_name", "idx"]
@@ -66,6 +67,30 @@ def exported_history_restore(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read_store(spark, path, schemas.MEMBERSHIP)
 
 
+def _looked_up(spark: SparkSession, base_dir: str, key: str) -> DataFrame:
+    history = table(spark, base_dir, "membership_history")
+    lookup = LookupTable(spark, store.new_table_dir(spark, f"by-{key}"), key, schemas.MEMBERSHIP)
+    lookup.add(history)
+    first = history.where(F.col(key).isNotNull()).agg(F.min_by(key, "id")).first()[0]
+    return lookup.find(first)
+
+
+def playlist_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lay the stored history out by playlist and find one playlist's rows there, without a scan of the others.
+
+    The playlist is that of the row with the smallest id.
+    """
+    return _looked_up(spark, base_dir, "playlist_id")
+
+
+def artist_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lay the stored history out by artist and find one artist's rows in all playlists there.
+
+    The artist is that of the row with the smallest id that has one.
+    """
+    return _looked_up(spark, base_dir, "artist_id")
+
+
 def count_malformed_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_ops.count_malformed_dates(table(spark, base_dir, "export_rows"), "date")
 
@@ -130,6 +155,14 @@ SELECT (SELECT max(id) FROM membership_history) + row_number() OVER (
                   artist_name NULLS FIRST, playlist_name NULLS FIRST),
        playlist_id, playlist_name, artist_id, artist_name, date, status FROM fresh"""
 
+PLAYLIST_LOOKUP_SQL = """
+SELECT * FROM membership_history
+WHERE playlist_id = (SELECT playlist_id FROM membership_history ORDER BY id LIMIT 1)"""
+
+ARTIST_LOOKUP_SQL = """
+SELECT * FROM membership_history
+WHERE artist_id = (SELECT artist_id FROM membership_history WHERE artist_id IS NOT NULL ORDER BY id LIMIT 1)"""
+
 COUNT_MALFORMED_DATES_SQL = """
 SELECT count(DISTINCT date) AS malformed FROM export_rows
 WHERE date IS NOT NULL
