@@ -120,7 +120,7 @@ def run_daily(spark: SparkSession, pages: DataFrame, watched_df: DataFrame, fetc
 
 def ensure_store(spark: SparkSession, path: str, seed: DataFrame) -> str:
     """Create a store table from ``seed`` rows on first use."""
-    if not store.generations(spark, path):
+    if not store.exists(spark, path):
         store.create_from(seed, path)
     return path
 
@@ -213,8 +213,9 @@ def catch_up(spark: SparkSession, pages: DataFrame, watched_df: DataFrame, store
     Each is compared with the latest batch before it, as the daily job would
     have done then. Stored batches, earlier or later, stay as they are.
     """
-    present = store.generations(spark, store_path)
-    missed = [run for run in run_list(runs) if run not in present]
+    announced = run_list(runs)
+    present = store.present_runs(spark, store_path, announced)
+    missed = [run for run in announced if run not in present]
     if missed:
         history = store.read_store(spark, store_path, schemas.MEMBERSHIP)
         facts = credit_facts(pages, watched_df, store.run_frame(spark, missed))

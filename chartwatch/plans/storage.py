@@ -57,7 +57,7 @@ def restore_export(spark: SparkSession, export: DataFrame, store_path: str, quar
     rows = good.select(*columns).distinct()
     fresh = rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in columns], "left_anti")
     numbered = store.assign_row_ids(fresh, EXPORT_ID_ORDER[:-1], store.max_id(stored), "id")
-    store.add_rows(numbered.select(*schemas.MEMBERSHIP_COLUMNS), store_path, schemas.MEMBERSHIP)
+    store.add_rows(numbered.select(*schemas.MEMBERSHIP_COLUMNS), store_path)
 
 
 def exported_history_restore(spark: SparkSession, base_dir: str) -> DataFrame:

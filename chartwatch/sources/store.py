@@ -3,11 +3,14 @@
 Layout of a table folder::
 
     <table>/run_id=<run in epoch microseconds>/gen=<write generation>/part-*.parquet
+    <table>/added=<write generation>/part-*.parquet
 
 Every write of a run goes to a new ``gen`` folder; readers take, for each run,
 only its newest generation. So appending never rewrites stored rows, a
 repeated run replaces its own rows (even with an empty result, since an
-empty write still leaves a schema-only file), and nothing is ever deleted. A
+empty write still leaves a schema-only file), and nothing is ever deleted. Rows
+added to any number of runs at once lie together in an ``added`` folder, so that the
+number of files follows the rows and not their dates; a later write of a run replaces these too. A
 failed write leaves no data file and is invisible. Parquet has no transaction
 across two tables, so the daily job assumes one writer and recovers by
 rerunning the same run.
@@ -28,6 +31,7 @@ from chartwatch.functions import run_micros
 from chartwatch.session import checkpoint_dir, work_dir
 
 _PART = re.compile(r"/run_id=(-?\d+)/gen=(\d+)/")
+_ADDED = re.compile(r"/added=(\d+)/")
 
 
 def new_table_dir(spark: SparkSession, name: str) -> str:
@@ -50,14 +54,17 @@ def run_frame(spark: SparkSession, runs: list) -> DataFrame:
     return spark.createDataFrame([(run_micros(r),) for r in runs], "run long").select(F.timestamp_micros("run").alias("run_ts"))
 
 
-def generations(spark: SparkSession, path: str) -> dict[int, int]:
-    """The newest write generation of every run in a table folder, or in a run's own folder (empty if none)."""
+def _files(spark: SparkSession, path: str) -> list[str]:
+    """All data files of a table folder, or of a run's own folder (none if there is no table)."""
     try:
-        files = spark.read.parquet(path).inputFiles()
+        return spark.read.option("recursiveFileLookup", "true").parquet(path).inputFiles()
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return {}
+        return []
+
+
+def _newest(files: list[str]) -> dict[int, int]:
     newest: dict[int, int] = {}
     for f in files:
         m = _PART.search(f)
@@ -68,23 +75,55 @@ def generations(spark: SparkSession, path: str) -> dict[int, int]:
     return newest
 
 
+def generations(spark: SparkSession, path: str) -> dict[int, int]:
+    """The newest write generation of every run in a table folder, or in a run's own folder (empty if none)."""
+    return _newest(_files(spark, path))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was ever written to a table folder."""
+    return bool(_files(spark, path))
+
+
+def present_runs(spark: SparkSession, path: str, runs: list[int]) -> set[int]:
+    """Those of ``runs`` (epoch microseconds) that the table holds, written by themselves or with rows added to them."""
+    files = _files(spark, path)
+    found = set(_newest(files)) & set(runs)
+    added = _added_folders(path, files)
+    if added:
+        rows = spark.read.parquet(*added).select(run_id().alias("run")).where(F.col("run").isin(sorted(set(runs) - found)))
+        found |= {r[0] for r in rows.distinct().collect()}
+    return found
+
+
+def _added_folders(path: str, files: list[str]) -> list[str]:
+    return [f"{path.rstrip('/')}/added={g}" for g in sorted({int(m.group(1)) for m in map(_ADDED.search, files) if m})]
+
+
 def _with_partitions(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("run_id", T.LongType()),
                                                T.StructField("gen", T.LongType())])
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a store table: for each run, the rows of its newest generation only."""
-    newest = generations(spark, path)
-    if not newest:
-        return spark.createDataFrame([], schema)
-    dirs = [f"{path.rstrip('/')}/run_id={r}/gen={g}" for r, g in sorted(newest.items())]
-    df = spark.read.schema(_with_partitions(schema)).option("basePath", path).parquet(*dirs)
-    return df.select(*[f.name for f in schema.fields])
+    """Read a store table: for each run, the rows of its newest generation and those added to it since."""
+    files = _files(spark, path)
+    newest, added = _newest(files), _added_folders(path, files)
+    rows = spark.createDataFrame([], schema)
+    if newest:
+        dirs = [f"{path.rstrip('/')}/run_id={r}/gen={g}" for r, g in sorted(newest.items())]
+        rows = spark.read.schema(_with_partitions(schema)).option("basePath", path).parquet(*dirs).select(*schema.fieldNames())
+    if added:
+        partition = T.StructType([*schema.fields, T.StructField("added", T.LongType())])
+        more = spark.read.schema(partition).option("basePath", path).parquet(*added)
+        written = F.broadcast(spark.createDataFrame(sorted(newest.items()), "run long, gen long"))
+        more = more.join(written, (run_id() == F.col("run")) & (F.col("gen") > F.col("added")), "left_anti").select(*schema.fieldNames())
+        rows = rows.unionByName(more) if newest else more
+    return rows
 
 
 def read_run(spark: SparkSession, path: str, schema: T.StructType, run_ts) -> DataFrame:
-    """The rows of one run; no other run's files are listed or read."""
+    """The rows of one run's own last write; no other files are listed or read."""
     rid = run_micros(run_ts)
     gen = generations(spark, f"{path.rstrip('/')}/run_id={rid}").get(rid)
     if gen is None:
@@ -102,21 +141,15 @@ def create_from(df: DataFrame, path: str, ts_col: str = "date") -> None:
     Rows are rebalanced by run first, so that each run gets a few files. Adaptive
     execution splits a run that holds a large share of the rows over several tasks.
     """
-    if generations(df.sparkSession, path):
+    if exists(df.sparkSession, path):
         raise FileExistsError(f"table {path} already exists")
     (df.withColumn("run_id", run_id(ts_col)).withColumn("gen", F.lit(0).cast("long")).hint("rebalance", F.col("run_id"))
      .write.mode("errorifexists").partitionBy("run_id", "gen").parquet(path))
 
 
-def add_rows(rows: DataFrame, path: str, schema: T.StructType) -> None:
-    """Add rows to the runs they are dated at.
-
-    Each of those runs gets a new generation with its stored rows and the new ones; other runs stay untouched.
-    """
-    dates = rows.select("date").distinct()
-    stored = read_store(rows.sparkSession, path, schema).join(dates, "date", "left_semi").select(*rows.columns)
-    (stored.unionByName(rows).withColumn("run_id", run_id()).withColumn("gen", F.lit(write_generation()))
-     .write.mode("append").partitionBy("run_id", "gen").parquet(path))
+def add_rows(rows: DataFrame, path: str) -> None:
+    """Add rows to the runs they are dated at, however many these are. Stored rows stay as they are."""
+    rows.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/added={write_generation()}")
 
 
 def write_generation() -> int:

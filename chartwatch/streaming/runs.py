@@ -50,14 +50,15 @@ def apply_runs(spark: SparkSession, runs: list, pages: DataFrame, watched_df: Da
     redo = set()
     first = None
     if membership_path:
-        present = store.generations(spark, membership_path)
+        present = store.present_runs(spark, membership_path, runs)
         fresh = [r for r in runs if r not in present]
         if fresh:
             first = min(fresh)
             log = spark.createDataFrame([(r,) for r in fresh], "run_id long")
             log.write.mode("append").parquet(log_path)
             own = {r[0] for r in spark.read.parquet(log_path).distinct().collect()}
-            redo = {rid for rid in own if rid in present and rid > first} | {*fresh}
+            written = store.generations(spark, membership_path)
+            redo = {rid for rid in own if rid in written and rid > first} | {*fresh}
     if not pop_fresh and not redo:
         return
     facts = daily.credit_facts(pages, watched_df, store.run_frame(spark, sorted(pop_fresh | redo)))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartwatch import schemas
+from chartwatch.functions import run_micros
 from chartwatch.operators import popularity as pop_ops
 from chartwatch.plans import daily, storage
 from chartwatch.plans.membership import run_diff
@@ -115,6 +116,20 @@ def test_an_export_is_restored_once_beside_stored_rows(spark, tmp_path):
     assert spark_rows(_stored(spark, path)) == after
 
 
+def test_restored_rows_of_many_dates_share_files_and_a_later_write_of_their_run_replaces_them(spark, tmp_path):
+    path = f"{tmp_path}/membership"
+    store.create_from(history_df(spark, [history_row(1, "P", "A", ts(1), "in")]), path)
+    export = spark.createDataFrame([(0, "B", "Artist B", "P", "Playlist P", f"2026-03-01T05:{m:02d}:00Z", "in") for m in range(60)], schemas.EXPORT_ROWS)
+    storage.restore_export(spark, export, path, f"{tmp_path}/bad")
+    assert _stored(spark, path).count() == 61
+    assert len([*(tmp_path / "membership").glob("*=*")]) == 2
+    at = [run_micros(ts(1, 5, minute)) for minute in (0, 7)]
+    assert store.present_runs(spark, path, [*at, run_micros(ts(2))]) == {*at}
+    store.write_run(history_df(spark, [history_row(99, "P", "C", ts(1, 5, 7), "in")]), path, ts(1, 5, 7))
+    rows = _stored(spark, path).where(F.minute("date") == 7).collect()
+    assert [(r.id, r.artist_id) for r in rows] == [(99, "C")] and _stored(spark, path).count() == 61
+
+
 def test_timeline_carries_readings_forward_and_lift_uses_both_ends(spark):
     readings = spark.createDataFrame([(1, "A", "a", ts(1), 10), (2, "A", "a", ts(1), 12), (3, "A", "a", ts(2), None),
                                       (4, "A", "a", ts(3, 1), 20), (5, "B", "b", ts(4), None)], schemas.POPULARITY)
