@@ -1,14 +1,14 @@
 """Set overlaps at one run: artist co-occurrence and playlist Jaccard similarity.
 
-Both are exact set-similarity joins built with prefix filtering instead of
+Co-occurrence counts the pairs of every playlist but the largest, which is looked up instead. Jaccard
+similarity is an exact set-similarity join built with prefix filtering instead of
 emitting every pair inside a group. Members of each set are sorted by one
 global order that puts frequent elements last; a pair that meets the
 threshold must share an element among the first few of both sets (the
 prefix), so candidate pairs are generated from prefixes only and then
-verified exactly. The set members and the candidate pairs are checkpointed,
-since each is read several times. The hottest group (the most popular artist, or the largest
-playlist) sorts last and is never used to generate candidates, so no task
-enumerates all pairs of a hot group.
+verified exactly. The set members and the candidate pairs are computed once,
+since each is read several times. The most popular artist sorts last and is never used to
+generate candidates, so no task enumerates all pairs of a hot group.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartwatch.sources.store import materialize
+from chartwatch.sources.store import assign_row_ids, materialize
 
 
 def _ranked(members: DataFrame, set_col: str, elem_col: str) -> DataFrame:
@@ -44,34 +44,27 @@ def _verify(candidates: DataFrame, members: DataFrame, a: str, b: str, set_col:
 
 
 def artist_cooccurrence(members: DataFrame, min_shared: int = 2) -> DataFrame:
-    """Pairs artist_a < artist_b found together in at least ``min_shared`` member sets.
+    """Pairs artist_a < artist_b found together in at least ``min_shared`` member sets, two or more.
 
-    ``members``: distinct (playlist_id, artist_id). Prefix filtering on an
-    overlap threshold c: an artist's prefix is all its playlists but the last
-    c - 1, playlists ordered by size (largest last).
+    ``members``: distinct (playlist_id, artist_id). Every playlist's pairs are counted, combined
+    map-side, with artists as numbers in the order of their ids. The largest playlist's pairs are not
+    listed: a pair that counts shares another playlist too, so it only has to be looked up whether both are in the largest.
     """
-    by_artist = members.select(F.col("artist_id").alias("_set"), F.col("playlist_id").alias("_elem"))
-    freq = by_artist.groupBy("_elem").agg(F.count(F.lit(1)).alias("_freq"))
-    ranked = by_artist.join(freq, "_elem")
-    sizes = ranked.groupBy("_set").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= min_shared)
-    ranked = materialize(ranked.join(sizes, "_set"))
-    if min_shared == 2:
-        # The prefix is every playlist but the artist's last one in the global order:
-        # one aggregate per artist, combined map-side, instead of a window over its rows.
-        last = ranked.groupBy("_set").agg(F.max(F.struct("_freq", "_elem")).alias("_last"))
-        prefix = (ranked.join(last, "_set")
-                  .where(F.col("_elem") != F.col("_last._elem")).select("_set", "_elem"))
-    else:
-        pos = F.row_number().over(Window.partitionBy("_set").orderBy("_freq", "_elem"))
-        prefix = (ranked.withColumn("_pos", pos)
-                  .where(F.col("_pos") <= F.col("_size") - (min_shared - 1)).select("_set", "_elem"))
-    left = prefix.select(F.col("_set").alias("artist_a"), "_elem")
-    right = prefix.select(F.col("_set").alias("artist_b"), "_elem")
-    candidates = materialize(left.join(right, "_elem").where(F.col("artist_a") < F.col("artist_b"))
-                             .select("artist_a", "artist_b").distinct())
-    sizes = ranked.select("_set", "_size").distinct()
-    verified = _verify(candidates, ranked.select("_set", "_elem"), "artist_a", "artist_b", "_set", "_elem", sizes)
-    return verified.where(F.col("shared") >= min_shared).select("artist_a", "artist_b", "shared")
+    if min_shared < 2:
+        raise ValueError("min_shared must be 2 or more")
+    sizes = members.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("_size"))
+    largest = F.broadcast(sizes.orderBy(F.desc("_size"), "playlist_id").limit(1).select(F.col("playlist_id").alias("_largest")))
+    flagged = members.join(largest, F.col("playlist_id") == F.col("_largest"), "left")
+    artists = flagged.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_sets"), F.count("_largest").cast("int").alias("_in_largest"))
+    artists = materialize(assign_row_ids(artists.where(F.col("_sets") >= min_shared).drop("_sets"), ["artist_id"], 0, "_n"))
+    sets = materialize(flagged.where(F.col("_largest").isNull()).join(artists, "artist_id").select("playlist_id", "_n"))
+    pairs = sets.withColumnRenamed("_n", "_a").join(sets.withColumnRenamed("_n", "_b"), "playlist_id").where(F.col("_a") < F.col("_b"))
+    counts = pairs.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_others")).where(F.col("_others") >= min_shared - 1)
+    for side in ("a", "b"):
+        named = artists.select(F.col("_n").alias(f"_{side}"), F.col("artist_id").alias(f"artist_{side}"), F.col("_in_largest").alias(f"_in_{side}"))
+        counts = counts.join(named, f"_{side}")
+    shared = F.col("_others") + F.col("_in_a") * F.col("_in_b")
+    return counts.select("artist_a", "artist_b", shared.alias("shared")).where(F.col("shared") >= min_shared)
 
 
 def playlist_jaccard(members: DataFrame, num: int = 3, den: int = 10) -> DataFrame:

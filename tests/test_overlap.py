@@ -44,6 +44,11 @@ def test_cooccurrence_equals_all_pairs(spark, min_shared):
     assert got == want
 
 
+def test_cooccurrence_counts_pairs_without_looking_them_up_in_playlists_again(spark):
+    pairs = overlap.artist_cooccurrence(_df(spark, _members()), 2)
+    assert "LeftSemi" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_jaccard_equals_all_pairs(spark):
     sets = _members()
     want = []
