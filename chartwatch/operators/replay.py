@@ -85,13 +85,16 @@ def replay_membership(complete_runs: DataFrame, snapshot: DataFrame, start_state
         raise ValueError("reentry must be 'stay' or 'in'")
     if "segment" not in complete_runs.columns:
         complete_runs, start_state = (t.withColumn("segment", F.lit(0)) for t in (complete_runs, start_state))
-    batches = written_batches(complete_runs, snapshot, start_state)
+    following = F.lead("run_ts").over(Window.partitionBy(*UNIT).orderBy("b"))
+    batches = written_batches(complete_runs, snapshot, start_state).withColumn("_next_date", following)
     members = (snapshot.join(batches, ["playlist_id", "run_ts"])
-               .select(*NAMES, "segment", "b", F.col("run_ts").alias("date"), F.lit(True).alias("_new"),
+               .select(*NAMES, "segment", "b", F.col("run_ts").alias("date"), "_next_date", F.lit(True).alias("_new"),
                        F.lit(True).alias("_member"), F.lit(False).alias("_stored")))
-    stored = start_state.select(*NAMES, "segment", F.lit(0).alias("b"), F.lit(None).cast("timestamp").alias("date"),
-                                F.lit(False).alias("_new"), non_out("status").alias("_member"),
-                                F.lit(True).alias("_stored"))
+    first = batches.where(F.col("b") == 1).select(*UNIT, F.col("run_ts").alias("_next_date"))
+    stored = (start_state.groupBy(*NAMES, "segment").agg(F.max(non_out("status")).alias("_member"))
+              .join(first, UNIT, "left")
+              .select(*NAMES, "segment", F.lit(0).alias("b"), F.lit(None).cast("timestamp").alias("date"), "_next_date",
+                      F.lit(False).alias("_new"), "_member", F.lit(True).alias("_stored")))
     pair = Window.partitionBy(*UNIT, "artist_id")
     order = pair.orderBy("b")
     member_b = F.when(F.col("_member"), F.col("b"))
@@ -106,12 +109,9 @@ def replay_membership(complete_runs: DataFrame, snapshot: DataFrame, start_state
     if reentry == "stay":
         stay = stay | ((F.col("b") == 1) & F.col("_in_stored"))
     stay = F.coalesce(stay, F.lit(False))
-    kept = rows.where("_new").select(*NAMES, "date", F.when(stay, "stay").otherwise("in").alias("status"))
-
-    leaving = rows.where(F.col("_member") & (F.col("_next_b").isNull() | (F.col("_next_b") != F.col("b") + 1)))
-    dated = batches.select(*UNIT, "b", F.col("run_ts").alias("date"))
-    outs = (leaving.select(*NAMES, "segment", (F.col("b") + 1).alias("b")).distinct()
-            .join(dated, [*UNIT, "b"])
-            .select(*NAMES, "date", F.lit("out").alias("status")))
-    return kept.unionByName(outs).select("artist_id", "artist_name", "playlist_id",
-                                         "playlist_name", "date", "status")
+    leaves = F.col("_member") & (F.col("_next_b").isNull() | (F.col("_next_b") != F.col("b") + 1)) & F.col("_next_date").isNotNull()
+    # a member's row and its later 'out' row come from one pass over the pairs
+    kept = F.when(F.col("_new"), F.struct("date", F.when(stay, "stay").otherwise("in").alias("status")))
+    out = F.when(leaves, F.struct(F.col("_next_date").alias("date"), F.lit("out").alias("status")))
+    return (rows.select(*NAMES, F.explode(F.array_compact(F.array(kept, out))).alias("_row"))
+            .select("artist_id", "artist_name", "playlist_id", "playlist_name", "_row.date", "_row.status"))

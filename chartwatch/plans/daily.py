@@ -108,7 +108,7 @@ def run_daily(spark: SparkSession, pages: DataFrame, watched_df: DataFrame, fetc
               membership_state: LatestState | None = None, popularity_state: LatestState | None = None) -> DataFrame:
     """One daily run: popularity readings first, then the membership diff. Returns the diff rows.
 
-    The run's landed pages are resolved once into checkpointed landing facts
+    The run's landed pages are resolved once into landing facts
     that both halves read. With the two states, the cost of a run does not grow with the stored history.
     """
     run = store.run_frame(spark, [run_ts])
@@ -126,7 +126,7 @@ def ensure_store(spark: SparkSession, path: str, seed: DataFrame) -> str:
 
 
 def credit_facts(pages: DataFrame, watched_df: DataFrame, runs: DataFrame) -> DataFrame:
-    """Compact, checkpointed facts of the landed pages of watched playlists at ``runs``.
+    """Compact facts, computed once, of the landed pages of watched playlists at ``runs``.
 
     One row per distinct (playlist_id, landing name, artist_id, artist_name,
     run_ts) credit with the landing's ``complete`` flag (``member`` true), plus
@@ -134,6 +134,11 @@ def credit_facts(pages: DataFrame, watched_df: DataFrame, runs: DataFrame) -> Da
     false). The landed pages, the largest input, are resolved once; the
     membership replay and the popularity readings both read these facts.
     """
+    return store.materialize(landing_credits(pages, watched_df, runs))
+
+
+def landing_credits(pages: DataFrame, watched_df: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of ``credit_facts``, not yet computed."""
     landed = pages.join(F.broadcast(runs.select("run_ts").distinct()), "run_ts", "left_semi")
     resolved = landing_ops.resolve_pages(landed, watched_df, "artists")
     credit_rows = (landing_ops.artist_credits(resolved)
@@ -144,7 +149,7 @@ def credit_facts(pages: DataFrame, watched_df: DataFrame, runs: DataFrame) -> Da
                        F.lit(None).cast("string").alias("artist_id"),
                        F.lit(None).cast("string").alias("artist_name"), "run_ts",
                        F.lit(True).alias("complete"), F.lit(False).alias("member")))
-    return store.materialize(credit_rows.unionByName(markers))
+    return credit_rows.unionByName(markers)
 
 
 def replay_runs(facts: DataFrame, history: DataFrame, runs: list, reentry: str = "stay") -> DataFrame:
@@ -242,13 +247,14 @@ def files_to_history(spark: SparkSession, pages_path: str, fetches_path: str, wa
     facts, stamps = credit_facts(pages, watched_df, runs), run_list(runs)
     others = lambda path, schema: store.read_store(spark, path, schema).join(
         runs, F.col("date") == F.col("run_ts"), "left_anti")
-    readings = store.materialize(popularity_from_facts(facts, fetches, runs))
-    write_runs(readings, popularity_path, stamps, ["date"] + ID_ORDER_POPULARITY,
+    write_runs(popularity_from_facts(facts, fetches, runs), popularity_path, stamps, ["date"] + ID_ORDER_POPULARITY,
                store.max_id(others(popularity_path, schemas.POPULARITY)), schemas.POPULARITY_COLUMNS)
     history = others(membership_path, schemas.MEMBERSHIP)
-    rows = store.materialize(replay_runs(facts, history, stamps))
-    write_runs(rows, membership_path, stamps, ["date"] + ID_ORDER_MEMBERSHIP, store.max_id(history),
-               schemas.MEMBERSHIP_COLUMNS)
+    write_runs(replay_runs(facts, history, stamps), membership_path, stamps, ["date"] + ID_ORDER_MEMBERSHIP,
+               store.max_id(history), schemas.MEMBERSHIP_COLUMNS)
+    written = lambda path, schema: store.read_store(spark, path, schema).join(
+        F.broadcast(runs.distinct()), F.col("date") == F.col("run_ts"), "left_semi")
+    rows, readings = written(membership_path, schemas.MEMBERSHIP), written(popularity_path, schemas.POPULARITY)
     popularity = readings.groupBy("date", "artist_id").agg(F.max("popularity").alias("popularity"))
     return rows.join(popularity, ["date", "artist_id"], "left").select(
         "playlist_id", "playlist_name", "artist_id", "artist_name", "date", "status", "popularity")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartwatch.functions import run_micros
-from chartwatch.session import checkpoint_dir, work_dir
+from chartwatch.session import work_dir
 
 _PART = re.compile(r"/run_id=(-?\d+)/gen=(\d+)/")
 _ADDED = re.compile(r"/added=(\d+)/")
@@ -187,11 +187,11 @@ def assign_row_ids(df: DataFrame, order_by: list, start: int, id_col: str = "row
                    partitions: int | None = None) -> DataFrame:
     """Give rows the consecutive ids ``start + 1 .. start + n`` in ``order_by`` order.
 
-    A distributed zip-with-index: the input is checkpointed once (range
+    A distributed zip-with-index: the input is computed once (range
     partitioning reads it twice: to sample bounds, then to shuffle), rows are
     range partitioned and sorted, and the
-    result is checkpointed to the shared folder so partition contents and order
-    are fixed. Each row's id is then its partition's offset (from per-partition
+    result is written to the shared folder so every row's place
+    is fixed. Each row's id is then its partition's offset (from per-partition
     counts, one small row per partition) plus its position within the partition,
     which ``monotonically_increasing_id`` exposes in its low bits. No global
     window and no single task sees all rows. Rows equal in every sort column
@@ -201,9 +201,8 @@ def assign_row_ids(df: DataFrame, order_by: list, start: int, id_col: str = "row
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The input is computed once: range partitioning samples it before shuffling it.
     df = materialize(df)
-    ordered = (df.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by)
-               .withColumn("_mono", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    ordered = materialize(df.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by)
+                          .withColumn("_mono", F.monotonically_increasing_id()))
     low = (1 << 33) - 1
     tagged = ordered.withColumns({"_part": F.shiftright("_mono", 33), "_pos": F.col("_mono").bitwiseAND(low)})
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -218,13 +217,14 @@ def assign_row_ids(df: DataFrame, order_by: list, start: int, id_col: str = "row
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a reused intermediate once and cut its lineage with a reliable checkpoint.
+    """Compute a reused intermediate once and cut its lineage with a table in the session's shared folder.
 
-    The rows go to the session's shared checkpoint folder, so a lost executor
-    costs a re-read, not a recomputation from the raw landings.
+    A lost executor costs a re-read, not a recomputation from the raw landings. The table is
+    compressed by column, so it takes a fraction of what checkpointed rows would take, and readers load only the columns they use.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_table_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return read_plain(df.sparkSession, path, df.schema)
 
 
 def max_id(df: DataFrame, col: str = "id") -> int:

@@ -133,3 +133,10 @@ def test_csv_round_trip_job_on_test_tables(spark):
     got = storage.csv_round_trip(spark, base)
     want = spark.read.parquet(f"{base}/membership_history.parquet")
     assert bag(tuple(r) for r in got.collect()) == bag(tuple(r) for r in want.collect())
+
+
+def test_intermediates_are_stored_by_column(spark):
+    rows = history_df(spark, [history_row(1, "P", None, ts(1), None), history_row(2, "P", "A", ts(2), "in")])
+    kept = store.materialize(rows)
+    assert kept.schema == rows.schema and bag(tuple(r) for r in kept.collect()) == bag(tuple(r) for r in rows.collect())
+    assert all(f.endswith(".parquet") for f in kept.inputFiles()) and kept.inputFiles()
