@@ -318,9 +318,12 @@ def latest_state_upkeep(spark: SparkSession, base_dir: str) -> DataFrame:
     state = LatestState(spark, store.new_table_dir(spark, "latest-state"), schemas.MEMBERSHIP)
     state.rebuild(history)
     watched_df = watched(spark, base_dir)
-    facts = credit_facts(pages, watched_df, runs)
+    # stored by run, so that each run reads its own landings only
+    facts, facts_path = landing_credits(pages, watched_df, runs), store.new_table_dir(spark, "landing-credits")
+    store.create_from(facts, facts_path, "run_ts")
     for run in run_list(runs):
-        append_membership_run(spark, pages, watched_df, path, run, facts=facts, state=state)
+        landed = store.read_run(spark, facts_path, facts.schema, run)
+        append_membership_run(spark, pages, watched_df, path, run, facts=landed, state=state)
     return state.read().rows.drop("id")
 
 

@@ -174,3 +174,18 @@ def test_a_new_run_reads_no_older_run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "read_store", lambda *_: pytest.fail("the stored history was read"))
     rows = daily.append_membership_run(spark, pages_df(spark, [members_page(ts(2), "P", ["B"])]), watch, path, ts(2), state=state)
     assert sorted((r.id, r.artist_id, r.status) for r in rows.collect()) == [(8, "A", "out"), (9, "B", "in")]
+
+
+def test_upkeep_gives_each_run_its_own_landings_only(spark, tmp_path, monkeypatch):
+    tables = {
+        "landed_pages": pages_df(spark, [members_page(ts(d), "P", ["A", f"B{d}"]) for d in (1, 2, 3)]),
+        "membership_history": history_df(spark, [history_row(1, "P", "A", ts(1, 1), "in")]),
+        "watch_lines": watch_df(spark, ["P"]),
+        "landing_manifest": spark.createDataFrame([(ts(d), "x", ts(d)) for d in (1, 2, 3)], schemas.LANDING_MANIFEST),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    seen = []
+    monkeypatch.setattr(daily, "append_membership_run", lambda *args, facts, **_: seen.append((args[4], daily.run_list(facts))))
+    daily.latest_state_upkeep(spark, str(tmp_path))
+    assert seen == [(run_micros(ts(d)), [run_micros(ts(d))]) for d in (1, 2, 3)]
