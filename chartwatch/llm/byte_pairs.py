@@ -25,9 +25,11 @@ from chartwatch.llm.pieces import Splitter
 from chartwatch.llm.words import cut, slices, take_runs
 
 #: Texts whose new pieces are merged together, in bytes. More means fewer passes over the ranks and more memory.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Pieces whose ids a Python worker keeps before it starts afresh; bounds memory, never results.
 KEPT_PIECES = 1 << 18
+#: Positions whose pairs are looked up together when the merges begin; bounds the working memory.
+INDEXED_AT_ONCE = 1 << 17
 _NONE = np.iinfo(np.int64).max
 
 
@@ -82,7 +84,8 @@ def replay_merges(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary)
                 heapq.heappush(queue, r)
             places[r].append(at[first:last])
 
-    index(np.arange(n))
+    for start in range(0, n, INDEXED_AT_ONCE):
+        index(np.arange(start, min(n, start + INDEXED_AT_ONCE)))
     while queue:
         r = heapq.heappop(queue)
         found = places.pop(r)

@@ -131,28 +131,41 @@ def _gradients(net: Network, rows: np.ndarray, first: np.ndarray, labels: np.nda
     return grads
 
 
+def _word_counts(texts: pa.Array, labels: np.ndarray, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted hashes of all words, and in how many texts and how many toxic texts each is.
+
+    Counts are added up slice by slice, so memory follows the distinct words and not the length of the texts.
+    """
+    words, counts = np.zeros(0, np.uint64), np.zeros((2, 0), np.int64)
+    for row, data, offsets in cut(*text_bytes(texts), SLICE):
+        hashes, first = hasher(data, offsets)
+        distinct = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
+        toxic = np.repeat(labels[row : row + len(distinct)] > 0, [len(d) for d in distinct])
+        found, which = np.unique(np.concatenate(distinct), return_inverse=True)
+        merged = np.union1d(words, found)
+        total = np.zeros((2, len(merged)), np.int64)
+        total[:, np.searchsorted(merged, words)] = counts
+        total[:, np.searchsorted(merged, found)] += [np.bincount(which, minlength=len(found)), np.bincount(which[toxic], minlength=len(found))]
+        words, counts = merged, total
+    return words, *counts
+
+
 def train(texts: pa.Array, labels: np.ndarray, epochs: int = 4, batch: int = 64, rate: float = 0.005, seed: int = 0) -> Network:
     """Fit the network to texts and their 0/1 labels; the same input gives the same network."""
-    hasher, rng, read = WordHasher(), np.random.default_rng(seed), []
-    for _, data, offsets in cut(*text_bytes(texts), SLICE):
-        words, first = hasher(data, offsets)
-        read += [words[a:b] for a, b in zip(first[:-1], first[1:])]
-    distinct = [np.unique(words) for words in read]
-    words, which = np.unique(np.concatenate(distinct), return_inverse=True)
-    seen = np.bincount(which, minlength=len(words))
-    toxic = np.bincount(which, np.repeat(labels, [len(d) for d in distinct]), len(words))
+    hasher, rng = WordHasher(), np.random.default_rng(seed)
+    words, seen, toxic = _word_counts(texts, labels, hasher)
     common = np.sort(np.argsort(-seen, kind="stable")[: ROWS - 1])
     common = common[seen[common] >= LEAST_TEXTS]
     share = labels.mean()
     surplus = (toxic - seen * share) / np.sqrt(seen * share * (1 - share))
-    words = words[common]
-    net = Network.fresh(words, np.clip(surplus[common] / 5, -1, 4), seed)
+    net = Network.fresh(words[common], np.clip(surplus[common] / 5, -1, 4), seed)
     net.tracing = True
-    if len(words):
-        places = [np.minimum(np.searchsorted(words, w), len(words) - 1) for w in read]
-        read = [np.where(words[at] == w, at + 1, 0) for at, w in zip(places, read)]
-    else:
-        read = [np.zeros(len(w), np.int64) for w in read]
+    # texts are hashed a second time, so that only the small row numbers of all their words are kept
+    read = []
+    for _, data, offsets in cut(*text_bytes(texts), SLICE):
+        rows, first = net.rows(data, offsets, hasher)
+        rows = rows.astype(np.int32)
+        read += [rows[a:b] for a, b in zip(first[:-1], first[1:])]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in net.parameters()]
     step = 0
     for epoch in range(epochs):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
+from base64 import b64encode
 from collections import Counter
 
 import duckdb
@@ -14,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartwatch.llm import exact_dedup, line_dedup, mixing, near_duplicates, nearest, secret_scan, sharding, toxicity
-from chartwatch.llm.byte_pairs import decode, encode
+from chartwatch.llm.byte_pairs import Vocabulary, decode, encode, replay_merges
 from chartwatch.llm.storage import scratch_path
 from chartwatch.llm.token_counts import count_tokens
 from chartwatch.llm.words import WordHasher, text_bytes
@@ -256,6 +258,31 @@ def test_training_reads_whole_texts():
     assert toxic >= 0.5 > clean
 
 
+def peak_memory(run) -> int:
+    """Bytes that a call holds at most beyond what was held before it."""
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_training_keeps_a_few_bytes_a_word():
+    texts = pa.array([f"w{i % 7} common words {i % 2} " * 5_000 for i in range(100)])
+    labels = np.arange(100, dtype=np.float32) % 2
+    assert peak_memory(lambda: toxicity.train(texts, labels, epochs=1, batch=1)) < 18 * 4 * 5_000 * 100
+
+
+def test_merging_looks_pairs_up_in_bounded_runs():
+    tokens = [*(bytes([b]) for b in range(256)), b"ab", b"cd", b"abcd"]
+    vocabulary = Vocabulary(b"\n".join(b64encode(t) + b" %d" % k for k, t in enumerate(tokens)))
+    data = np.frombuffer(b"abcdxyab" * (1 << 17), np.uint8)
+    ids, first = replay_merges(data, np.arange(0, len(data) + 1, 8), vocabulary)
+    assert ids.reshape(-1, 4).tolist() == [[258, 120, 121, 256]] * (1 << 17) and first[-1] == len(ids)
+    assert peak_memory(lambda: replay_merges(data, np.arange(0, len(data) + 1, 8), vocabulary)) < 75 * len(data)
+
+
 def test_thresholds_rest_on_all_clean_labels_and_whole_texts(spark, documents, monkeypatch):
     # made-up insults among made-up words; in the language xx one of them is harmless and comes late in long texts
     monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 300)
