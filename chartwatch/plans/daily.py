@@ -119,9 +119,9 @@ def run_daily(spark: SparkSession, pages: DataFrame, watched_df: DataFrame, fetc
 
 
 def ensure_store(spark: SparkSession, path: str, seed: DataFrame) -> str:
-    """Create a store table from ``seed`` rows on first use."""
+    """Create a store table from ``seed`` rows on first use. They are copied where they are read, without a shuffle by run."""
     if not store.exists(spark, path):
-        store.create_from(seed, path)
+        store.add_rows(seed, path)
     return path
 
 
@@ -140,7 +140,10 @@ def credit_facts(pages: DataFrame, watched_df: DataFrame, runs: DataFrame) -> Da
 def landing_credits(pages: DataFrame, watched_df: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows of ``credit_facts``, not yet computed."""
     landed = pages.join(F.broadcast(runs.select("run_ts").distinct()), "run_ts", "left_semi")
-    resolved = landing_ops.resolve_pages(landed, watched_df, "artists")
+    copies = landing_ops.latest_copies(landed, watched_df, "artists")
+    # a page moves with each of its artists once, however many tracks credit them
+    once = copies.withColumn("artists", F.array(F.array_distinct(F.flatten(F.array_compact("artists")))))
+    resolved = once.join(landing_ops.landing_facts(copies), landing_ops.LANDING_KEY)
     credit_rows = (landing_ops.artist_credits(resolved)
                    .select("playlist_id", "playlist_name", "artist_id", "artist_name", "run_ts", "complete")
                    .distinct().withColumn("member", F.lit(True)))
@@ -246,7 +249,7 @@ def files_to_history(spark: SparkSession, pages_path: str, fetches_path: str, wa
         fetches, pages = read_artist_fetches_json(spark, fetches_path), read_landed_pages_json(spark, pages_path)
     facts, stamps = credit_facts(pages, watched_df, runs), run_list(runs)
     others = lambda path, schema: store.read_store(spark, path, schema).join(
-        runs, F.col("date") == F.col("run_ts"), "left_anti")
+        F.broadcast(runs), F.col("date") == F.col("run_ts"), "left_anti")
     write_runs(popularity_from_facts(facts, fetches, runs), popularity_path, stamps, ["date"] + ID_ORDER_POPULARITY,
                store.max_id(others(popularity_path, schemas.POPULARITY)), schemas.POPULARITY_COLUMNS)
     history = others(membership_path, schemas.MEMBERSHIP)

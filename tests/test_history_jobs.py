@@ -130,6 +130,22 @@ def test_restored_rows_of_many_dates_share_files_and_a_later_write_of_their_run_
     assert [(r.id, r.artist_id) for r in rows] == [(99, "C")] and _stored(spark, path).count() == 61
 
 
+def test_a_copied_history_follows_its_rows_and_a_run_replaces_its_own(spark, tmp_path):
+    path = f"{tmp_path}/membership"
+    history = history_df(spark, [history_row(m, "P", "A", ts(1, 5, m), "in") for m in range(60)]).coalesce(1)
+    daily.ensure_store(spark, path, history)
+    assert len([*(tmp_path / "membership").rglob("*.parquet")]) == 1
+    assert spark_rows(_stored(spark, path)) == spark_rows(history)
+    store.write_run(history_df(spark, [history_row(99, "P", "C", ts(1, 5, 7), "in")]), path, ts(1, 5, 7))
+    assert {r.id for r in _stored(spark, path).collect()} == {*range(60), 99} - {7}
+
+
+def test_landing_credits_keep_null_tracks_and_artists_apart(spark):
+    page = members_page(ts(1), "P", ["A", "A", "B", None])
+    rows = daily.landing_credits(pages_df(spark, [page]), watched_ids(watch_df(spark, ["P"])), store.run_frame(spark, [ts(1)])).collect()
+    assert sorted((str(r.artist_id), r.member) for r in rows) == [("A", True), ("B", True), ("None", False), ("None", True)]
+
+
 def test_timeline_carries_readings_forward_and_lift_uses_both_ends(spark):
     readings = spark.createDataFrame([(1, "A", "a", ts(1), 10), (2, "A", "a", ts(1), 12), (3, "A", "a", ts(2), None),
                                       (4, "A", "a", ts(3, 1), 20), (5, "B", "b", ts(4), None)], schemas.POPULARITY)
